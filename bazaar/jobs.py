@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.plans import analytics
+from bazaar.operators import cleanse, keys
+from bazaar.plans import analytics, dimensions, facts, history, profiling
 from bazaar.plans.conform import Mart
+from bazaar.settings import new_work_dir
 from bazaar.sources.raw import RawTables
 
 
@@ -67,3 +69,178 @@ def orders_above_category_avg(spark: SparkSession, source_dir: str) -> DataFrame
 def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs bought together in more than five delivered orders."""
     return analytics.basket_pairs(mart(spark, source_dir))
+
+
+# -- profiling and validation ----------------------------------------------
+def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of every raw table, read with its declared schema."""
+    return profiling.staging_row_counts(RawTables(spark, source_dir))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total and non-NULL rows per column of orders, customers and products."""
+    return profiling.null_profile(RawTables(spark, source_dir))
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order, customer and product ids held by more than one raw row."""
+    return profiling.duplicate_keys(RawTables(spark, source_dir))
+
+
+def date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest purchase and review creation times."""
+    return profiling.date_range(RawTables(spark, source_dir))
+
+
+def numeric_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extremes of product weight and line freight."""
+    return profiling.numeric_range(RawTables(spark, source_dir))
+
+
+def check_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking the non-negative rules on money and capacity."""
+    return profiling.check_violations(RawTables(spark, source_dir))
+
+
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated and NULL natural keys."""
+    return profiling.key_violations(RawTables(spark, source_dir))
+
+
+def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References without a parent row."""
+    return profiling.orphan_keys(RawTables(spark, source_dir))
+
+
+def validate_and_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule failures per table; clean and quarantined rows are written to a fresh folder."""
+    out = new_work_dir(spark, "quarantine")
+    return profiling.validate_and_quarantine(RawTables(spark, source_dir), out)
+
+
+# -- cleansing, dimensions and facts ---------------------------------------
+def exact_median_weight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median product weight and the integer used to fill missing weights."""
+    return cleanse.exact_median(RawTables(spark, source_dir)["products"], "product_weight_g")
+
+
+def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with missing category and weight filled."""
+    return cleanse.clean_products(RawTables(spark, source_dir)["products"])
+
+
+def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable keys 1..n for the distinct customers."""
+    people = mart(spark, source_dir).customers.select("customer_id")
+    return keys.assign_keys(people, ["customer_id"], "customer_key")
+
+
+def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: one current version per customer."""
+    return dimensions.dim_customer(mart(spark, source_dir))
+
+
+def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension from cleaned products, with category keys."""
+    return dimensions.dim_product(mart(spark, source_dir))
+
+
+def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller dimension with location keys."""
+    return dimensions.dim_seller(mart(spark, source_dir))
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar of purchase dates."""
+    return dimensions.dim_date(mart(spark, source_dir))
+
+
+def dim_date_dense(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-free calendar over every date role."""
+    return dimensions.dim_date_dense(mart(spark, source_dir))
+
+
+def dim_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One location per zip prefix plus the unknown location."""
+    return dimensions.dim_geolocation(mart(spark, source_dir))
+
+
+def dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category dimension with the unknown member."""
+    return dimensions.dim_category(mart(spark, source_dir))
+
+
+def dim_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versioned warehouse dimension."""
+    return dimensions.dim_warehouse(mart(spark, source_dir))
+
+
+def products_with_english_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with their English category name or NULL."""
+    return dimensions.products_with_english_category(mart(spark, source_dir))
+
+
+def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact with calendar-resolved role dates."""
+    return facts.fact_orders(mart(spark, source_dir))
+
+
+def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-line fact."""
+    return facts.fact_order_items(mart(spark, source_dir))
+
+
+def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment fact."""
+    return facts.fact_payments(mart(spark, source_dir))
+
+
+def fact_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review fact."""
+    return facts.fact_reviews(mart(spark, source_dir))
+
+
+def fact_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment fact."""
+    return facts.fact_shipments(mart(spark, source_dir))
+
+
+def flat_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-generation orders with plain dates."""
+    return facts.flat_orders(mart(spark, source_dir))
+
+
+def flat_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-generation lines keeping the raw order id."""
+    return facts.flat_order_items(mart(spark, source_dir))
+
+
+def flat_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-generation payments."""
+    return facts.flat_payments(mart(spark, source_dir))
+
+
+def flat_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-generation reviews."""
+    return facts.flat_reviews(mart(spark, source_dir))
+
+
+# -- customer history -------------------------------------------------------
+def customer_scd2_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer change feed applied as Type 2 history."""
+    return history.customer_versions(history.customer_merge(mart(spark, source_dir)).history)
+
+
+def customer_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of every customer change row."""
+    return history.customer_change_report(mart(spark, source_dir))
+
+
+def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version of every customer after the change feed."""
+    return history.current_customers(mart(spark, source_dir))
+
+
+def customers_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer attributes as they were on the lookup day."""
+    return history.customers_as_of(mart(spark, source_dir))

@@ -6,7 +6,21 @@ fails the load instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 RAW_DDL = {
     "shop_orders": (
@@ -93,5 +107,29 @@ WAREHOUSE_DDL = {
 }
 
 
+_SIMPLE_TYPES = {
+    "string": StringType(), "int": IntegerType(), "bigint": LongType(), "double": DoubleType(),
+    "date": DateType(), "timestamp_ntz": TimestampNTZType(), "boolean": BooleanType(),
+}
+
+
+def _data_type(text: str) -> DataType:
+    m = re.fullmatch(r"decimal\((\d+),(\d+)\)", text)
+    return DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE_TYPES[text]
+
+
+def ddl_columns(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a flat DDL string such as 'a string, b decimal(10,2)'."""
+    return [tuple(part.strip().split(" ", 1)) for part in re.split(r",\s+(?![^()]*\))", ddl)]
+
+
+def ddl_schema(ddl: str) -> StructType:
+    return StructType([StructField(n, _data_type(t), True) for n, t in ddl_columns(ddl)])
+
+
+def raw_columns(name: str) -> list[str]:
+    return [n for n, _ in ddl_columns(RAW_DDL[name])]
+
+
 def raw_schema(name: str) -> StructType:
-    return StructType.fromDDL(RAW_DDL[name])
+    return ddl_schema(RAW_DDL[name])
