@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import cleanse, keys
-from bazaar.plans import analytics, dimensions, facts, history, profiling
+from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, profiling
 from bazaar.plans.conform import Mart
 from bazaar.settings import new_work_dir
 from bazaar.sources.raw import RawTables
@@ -244,3 +244,108 @@ def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def customers_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer attributes as they were on the lookup day."""
     return history.customers_as_of(mart(spark, source_dir))
+
+
+# -- dashboard datasets -------------------------------------------------------
+def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered revenue per English category."""
+    return dashboard.category_revenue(mart(spark, source_dir))
+
+
+def geo_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered revenue per seller location."""
+    return dashboard.geo_revenue(mart(spark, source_dir))
+
+
+def shipping_cost_vs_time_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean shipping cost and transit time per warehouse."""
+    return dashboard.shipping_cost_vs_time_by_warehouse(mart(spark, source_dir))
+
+
+def shipping_cost_vs_time_by_lane(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean shipping cost and transit time per warehouse and customer state."""
+    return dashboard.shipping_cost_vs_time_by_lane(mart(spark, source_dir))
+
+
+def payment_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment value and counts per method and purchase month."""
+    return dashboard.payment_trends(mart(spark, source_dir))
+
+
+DASHBOARD_YEARS = (2023,)
+
+
+def dashboard_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four dashboard datasets for purchases of one year, stacked."""
+    return dashboard.dashboard_slice(mart(spark, source_dir), years=DASHBOARD_YEARS)
+
+
+# -- further insights ---------------------------------------------------------
+def sales_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and average order value per day, week and month."""
+    return insights.sales_by_period(mart(spark, source_dir))
+
+
+def category_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month revenue growth per category."""
+    return insights.category_revenue_growth(mart(spark, source_dir))
+
+
+def carrier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time share, transit time and cost per carrier."""
+    return insights.carrier_performance(mart(spark, source_dir))
+
+
+def churn_and_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn and repeat-purchase rates per state."""
+    return insights.churn_and_repeat_rate(mart(spark, source_dir))
+
+
+def monthly_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery time and late share per purchase month."""
+    return insights.monthly_delivery_performance(mart(spark, source_dir))
+
+
+def review_score_vs_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review scores by lateness bucket."""
+    return insights.review_score_vs_delay(mart(spark, source_dir))
+
+
+def also_bought_top5(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five co-bought products per product."""
+    return insights.also_bought_top5(mart(spark, source_dir))
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product sets in at least six delivered baskets."""
+    return insights.frequent_itemsets(mart(spark, source_dir))
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-to-one product association rules."""
+    return insights.association_rules(mart(spark, source_dir))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's units per product from a linear trend."""
+    return insights.demand_forecast(mart(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary segments of buying persons."""
+    return insights.customer_segments(mart(spark, source_dir))
+
+
+def customer_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five new products per person from co-bought products."""
+    return insights.customer_recommendations(mart(spark, source_dir))
+
+
+def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month and state."""
+    return insights.approx_monthly_buyers(mart(spark, source_dir))
+
+
+def approx_transit_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate transit-time percentiles per carrier."""
+    return insights.approx_transit_quantiles(mart(spark, source_dir))
