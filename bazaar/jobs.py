@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import cleanse, keys
-from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, profiling
+from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, profiling, warehouse
 from bazaar.plans.conform import Mart
 from bazaar.settings import new_work_dir
 from bazaar.sources.raw import RawTables
+from bazaar.sources.store import TableStore
 
 
 def mart(spark: SparkSession, source_dir: str) -> Mart:
@@ -349,3 +350,46 @@ def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_transit_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate transit-time percentiles per carrier."""
     return insights.approx_transit_quantiles(mart(spark, source_dir))
+
+
+# -- warehouse build, storage and maintenance ----------------------------------
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, validate and publish the twelve warehouse tables; report their row counts."""
+    store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    return warehouse.publish_star(mart(spark, source_dir), store)
+
+
+def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star, then export raw and warehouse tables as headed CSV folders."""
+    root = new_work_dir(spark, "export")
+    store = TableStore(spark, root + "/warehouse")
+    m = mart(spark, source_dir)
+    warehouse.publish_star(m, store)
+    return warehouse.export_csv(m, store, root + "/csv")
+
+
+def refresh_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recompute and publish the stored monthly sales aggregate; return the stored table."""
+    store = TableStore(spark, new_work_dir(spark, "aggregates"))
+    return warehouse.refresh_monthly_sales(mart(spark, source_dir), store)
+
+
+def write_clustered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store line and shipment facts bucketed and sorted by order id; report stored rows."""
+    root = new_work_dir(spark, "clustered")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    suffix = root.rsplit("-", 1)[-1]
+    return warehouse.write_clustered_facts(mart(spark, source_dir), root, buckets, suffix)
+
+
+def write_partitioned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store orders by status and customer history by current flag; rows per partition."""
+    return warehouse.write_partitioned_tables(mart(spark, source_dir), new_work_dir(spark, "partitioned"))
+
+
+def migrate_snowflake_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star, then migrate products and sellers to snowflaked keys; report coverage."""
+    store = TableStore(spark, new_work_dir(spark, "snowflake"))
+    m = mart(spark, source_dir)
+    warehouse.publish_star(m, store)
+    return warehouse.migrate_snowflake_keys(m, store, backup_suffix=TableStore.new_version())
