@@ -16,6 +16,7 @@ from bazaar.plans.conform import Mart
 from bazaar.settings import new_work_dir
 from bazaar.sources.raw import RawTables
 from bazaar.sources.store import TableStore
+from bazaar.streaming import customer_changes, monthly_sales, order_ingest
 
 
 def mart(spark: SparkSession, source_dir: str) -> Mart:
@@ -393,3 +394,28 @@ def migrate_snowflake_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     m = mart(spark, source_dir)
     warehouse.publish_star(m, store)
     return warehouse.migrate_snowflake_keys(m, store, backup_suffix=TableStore.new_version())
+
+
+# -- streaming ------------------------------------------------------------------
+def stream_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream orders and lines from the raw folder into the order-line fact."""
+    raw = RawTables(spark, source_dir)
+    work = new_work_dir(spark, "stream-order-ingest")
+    return order_ingest.ingest_order_lines(spark, source_dir, raw["customers"], raw["products"],
+                                           raw["sellers"], f"{work}/fact", f"{work}/checkpoint")
+
+
+def stream_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the customer change feed into Type 2 history."""
+    raw = RawTables(spark, source_dir)
+    work = new_work_dir(spark, "stream-customer-changes")
+    return customer_changes.stream_customer_changes(spark, source_dir, raw["customers"], f"{work}/store",
+                                                    f"{work}/checkpoint")
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain monthly sales by region from streaming orders and lines."""
+    raw = RawTables(spark, source_dir)
+    work = new_work_dir(spark, "stream-monthly-sales")
+    return monthly_sales.stream_monthly_sales(spark, source_dir, raw["customers"], raw["products"],
+                                              raw["sellers"], work)
