@@ -158,7 +158,7 @@ def scd2_merge(history: DataFrame, changes: DataFrame, key: str, tracked: Sequen
     def has_null(df):
         return F.greatest(*[F.col(c).isNull() for c in tracked], F.lit(False))
 
-    changes = changes.dropDuplicates([seq])
+    changes = changes.distinct()  # rows equal in seq are copies
     rejected_null = changes.where(F.col(key).isNull()).select(
         F.col(key), F.col(seq), F.lit("rejected").alias("outcome"), F.lit("null_key").alias("reason"))
     changes = changes.where(F.col(key).isNotNull())

@@ -2,9 +2,9 @@
 
 Rules shared by the warehouse loads and the analytic queries:
 
-* exact repeated rows count once.  Rows equal in a table's natural key are
-  copies, so deduplicating on the natural key is the same as ``distinct`` and
-  keeps the shuffle on the key the next join needs;
+* exact repeated rows count once (``distinct``, a hash aggregation; rows
+  equal in a table's natural key are copies, so this also leaves one row per
+  key);
 * an order is loaded only if its customer_id is a known customer;
 * an order line is loaded only if its order is loaded and its product and
   seller exist;
@@ -31,8 +31,14 @@ DELIVERED = "delivered"
 
 
 def unique_rows(df: DataFrame, table: str) -> DataFrame:
-    """Exact repeats once: drop copies by the table's natural key."""
-    return df.dropDuplicates(list(NATURAL_KEYS[table]))
+    """Exact repeats once.
+
+    ``distinct`` groups on whole rows with a hash aggregation; deduplicating on
+    the natural key would give the same rows but plans a sort aggregation.
+    """
+    if table not in NATURAL_KEYS:
+        raise KeyError(table)
+    return df.distinct()
 
 
 class Mart:
@@ -81,9 +87,10 @@ class Mart:
                  .join(self.products.select("product_id"), "product_id", "left_semi")
                  .join(self.sellers.select("seller_id"), "seller_id", "left_semi"))
         joined = items.join(self.orders, "order_id")
-        # The join leaves rows clustered by order_id, which already satisfies
-        # this deduplication: no further shuffle.
-        return joined.dropDuplicates(["order_id", "order_item_id"])
+        # Order columns depend on order_id only, so whole-row distinct drops
+        # exactly the repeated lines.  A shuffled join leaves rows clustered by
+        # order_id, which already satisfies this aggregation: no extra shuffle.
+        return joined.distinct()
 
     @cached_property
     def payments(self) -> DataFrame:

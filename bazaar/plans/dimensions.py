@@ -54,7 +54,7 @@ def lookup_key(df: DataFrame, dim: DataFrame, on_left: str, on_dim: str, key: st
 
 def dim_product(mart: Mart, load_date: _dt.date = LOAD_DATE, category: DataFrame | None = None) -> DataFrame:
     """Cleaned products, one current version per id, with the category key."""
-    cleaned = clean_products(mart.raw["products"]).dropDuplicates(["product_id"])
+    cleaned = clean_products(mart.raw["products"]).distinct()
     keyed = scd2_init(assign_keys(cleaned, ["product_id"], "product_key"), load_date)
     category = category if category is not None else dim_category(mart)
     with_cat = lookup_key(keyed, category, "product_category_name", "product_category_name",

@@ -85,7 +85,7 @@ def warehouse_versions(history: DataFrame) -> DataFrame:
 
 # -- products -------------------------------------------------------------
 def product_history_start(mart: Mart, load_date: _dt.date = LOAD_DATE) -> DataFrame:
-    cleaned = clean_products(mart.raw["products"]).dropDuplicates(["product_id"])
+    cleaned = clean_products(mart.raw["products"]).distinct()
     return scd2_history(cleaned, load_date)
 
 

@@ -48,7 +48,7 @@ def monthly_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame, pro
     kept = (lines.join(unique_rows(products, "products").select("product_id"), "product_id", "left_semi")
             .join(unique_rows(sellers, "sellers").select("seller_id"), "seller_id", "left_semi")
             .join(loaded.select("order_id", "order_purchase_timestamp", "customer_state"), "order_id")
-            .dropDuplicates(["order_id", "order_item_id"]))
+            .distinct())
     per_order = kept.groupBy("order_id", "order_purchase_timestamp", "customer_state").agg(
         F.sum("price").alias("_sales"))
     ts = F.col("order_purchase_timestamp")
