@@ -18,15 +18,11 @@ from pyspark.sql import functions as F
 from bazaar.functions import div_round, pct_round, seconds_between
 from bazaar.operators.baskets import order_baskets, pair_counts
 from bazaar.operators.keys import top_fraction
-from bazaar.plans.conform import DELIVERED, Mart, purchase_calendar
+from bazaar.plans.conform import Mart, purchase_calendar
 from bazaar.plans.sql_parts import div_round_sql, pct_round_sql, with_loaded
 from bazaar.settings import CHURN_AS_OF, CHURN_DAYS
 
 
-def _delivered(df: DataFrame) -> DataFrame:
-    return df.where(F.col("order_status") == DELIVERED)
-
-
 # --------------------------------------------------------------------------
 def monthly_sales_by_region(mart: Mart) -> DataFrame:
     """Delivered sales and distinct orders per purchase (year, month) and state.
@@ -34,7 +30,7 @@ def monthly_sales_by_region(mart: Mart) -> DataFrame:
     Lines are summed per order first (they are already clustered by order after
     the order join), so the final aggregate shuffles one row per order.
     """
-    per_order = (_delivered(mart.lines)
+    per_order = (mart.delivered_lines
                  .groupBy("order_id", "order_purchase_timestamp", "customer_state")
                  .agg(F.sum("price").alias("order_sales")))
     return (per_order
@@ -63,7 +59,7 @@ def customer_churn(mart: Mart, as_of: _dt.date = CHURN_AS_OF, days: int = CHURN_
     A customer is a (unique id, city, state) triple; churned when more than
     ``days`` days passed between its last delivered purchase and ``as_of``.
     """
-    per_customer = (_delivered(mart.orders)
+    per_customer = (mart.delivered_orders
                     .groupBy("customer_unique_id", "customer_city", "customer_state")
                     .agg(F.max(F.to_date("order_purchase_timestamp")).alias("last_order"),
                          F.count(F.lit(1)).alias("orders")))
@@ -124,7 +120,7 @@ FROM agg JOIN w USING (warehouse_id)
 # --------------------------------------------------------------------------
 def _delivered_shipments(mart: Mart, calendar_only: bool) -> DataFrame:
     """Loaded shipments of delivered orders, with the order's estimate and state."""
-    orders = _delivered(mart.orders).select(
+    orders = mart.delivered_orders.select(
         "order_id", "customer_state",
         F.to_date("order_estimated_delivery_date").alias("estimated_date"))
     if calendar_only:
@@ -201,7 +197,7 @@ SELECT customer_id, customer_city, total_spend FROM r WHERE pos <= CEIL(n / 10.0
 
 def top_lifetime_value(mart: Mart, tiles: int = 10) -> DataFrame:
     """The top ``1/tiles`` of customer ids by delivered price plus freight, with order counts."""
-    per_order = (_delivered(mart.lines)
+    per_order = (mart.delivered_lines
                  .groupBy("order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state")
                  .agg(F.sum(_line_total()).alias("_value")))
     per_customer = (per_order
@@ -228,7 +224,7 @@ FROM r WHERE pos <= CEIL(n / 10.0)
 def rolling_product_sales(mart: Mart, rows: int = 7) -> DataFrame:
     """Daily delivered revenue per product with the mean over its last ``rows`` selling days."""
     english = mart.product_english(untranslated_as_unknown=False)
-    daily = (_delivered(mart.lines)
+    daily = (mart.delivered_lines
              .groupBy("product_id", F.to_date("order_purchase_timestamp").alias("full_date"))
              .agg(F.sum("price").cast("decimal(20,2)").alias("daily_revenue"),
                   F.count_distinct("order_id").alias("daily_orders"))
@@ -296,7 +292,7 @@ def orders_above_category_avg(mart: Mart) -> DataFrame:
     totals are one row per category and joined back by broadcast.
     """
     english = mart.product_english(untranslated_as_unknown=False)
-    per_pair = (_delivered(mart.lines).join(english, "product_id")
+    per_pair = (mart.delivered_lines.join(english, "product_id")
                 .groupBy("order_id", "english")
                 .agg(F.sum("price").cast("decimal(20,2)").alias("order_value"),
                      F.count("price").alias("_n")))
@@ -323,7 +319,7 @@ WHERE order_value * cn > cs
 # --------------------------------------------------------------------------
 def basket_pairs(mart: Mart, more_than: int = 5) -> DataFrame:
     """Product pairs (a < b) in more than ``more_than`` delivered orders, ranked per a."""
-    baskets = order_baskets(_delivered(mart.lines))
+    baskets = order_baskets(mart.delivered_lines)
     pairs = pair_counts(baskets, min_count=more_than + 1)
     per_a = Window.partitionBy("product_a").orderBy(F.col("co_occurrence_count").desc())
     return pairs.withColumn("rank", F.rank().over(per_a))

@@ -2,9 +2,10 @@
 
 Rules shared by the warehouse loads and the analytic queries:
 
-* exact repeated rows count once (``distinct``, a hash aggregation; rows
-  equal in a table's natural key are copies, so this also leaves one row per
-  key);
+* exact repeated rows count once.  Rows equal in a table's natural key are
+  copies, so deduplicating on the key gives the same rows as ``distinct``;
+  unlike ``distinct`` it lets Catalyst prune every column a query does not
+  use down to the Parquet scan;
 * an order is loaded only if its customer_id is a known customer;
 * an order line is loaded only if its order is loaded and its product and
   seller exist;
@@ -31,14 +32,8 @@ DELIVERED = "delivered"
 
 
 def unique_rows(df: DataFrame, table: str) -> DataFrame:
-    """Exact repeats once.
-
-    ``distinct`` groups on whole rows with a hash aggregation; deduplicating on
-    the natural key would give the same rows but plans a sort aggregation.
-    """
-    if table not in NATURAL_KEYS:
-        raise KeyError(table)
-    return df.distinct()
+    """Exact repeats once: one row per natural key (rows equal in it are copies)."""
+    return df.dropDuplicates(list(NATURAL_KEYS[table]))
 
 
 class Mart:
@@ -72,25 +67,44 @@ class Mart:
         return F.broadcast(unique_rows(self.raw["warehouses"], "warehouses"))
 
     # -- facts ----------------------------------------------------------
-    @cached_property
-    def orders(self) -> DataFrame:
-        """Loaded orders with the attributes of their customer."""
-        orders = unique_rows(self.raw["shop_orders"], "shop_orders")
+    def _orders(self, status: str | None) -> DataFrame:
+        raw = self.raw["shop_orders"]
+        if status is not None:
+            # Copies are identical, so filtering before deduplication keeps the
+            # same rows and lets the filter reach the Parquet scan.
+            raw = raw.where(F.col("order_status") == status)
         people = self.customers.select(
             "customer_id", "customer_unique_id", "customer_city", "customer_state")
-        return orders.join(people, "customer_id")
+        return unique_rows(raw, "shop_orders").join(people, "customer_id")
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """Loaded order lines with the columns of their order."""
+    def _lines(self, orders: DataFrame) -> DataFrame:
         items = (self.raw["order_items"]
                  .join(self.products.select("product_id"), "product_id", "left_semi")
                  .join(self.sellers.select("seller_id"), "seller_id", "left_semi"))
-        joined = items.join(self.orders, "order_id")
-        # Order columns depend on order_id only, so whole-row distinct drops
-        # exactly the repeated lines.  A shuffled join leaves rows clustered by
-        # order_id, which already satisfies this aggregation: no extra shuffle.
-        return joined.distinct()
+        joined = items.join(orders, "order_id")
+        # A shuffled join leaves rows clustered by order_id, which already
+        # satisfies this deduplication: no extra shuffle.
+        return joined.dropDuplicates(["order_id", "order_item_id"])
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """Loaded orders of any status with the attributes of their customer."""
+        return self._orders(None)
+
+    @cached_property
+    def delivered_orders(self) -> DataFrame:
+        """Loaded orders with status 'delivered'."""
+        return self._orders(DELIVERED)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Loaded order lines with the columns of their order."""
+        return self._lines(self.orders)
+
+    @cached_property
+    def delivered_lines(self) -> DataFrame:
+        """Loaded lines of delivered orders."""
+        return self._lines(self.delivered_orders)
 
     @cached_property
     def payments(self) -> DataFrame:

@@ -14,19 +14,15 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import div_round, pct_round
 from bazaar.operators import baskets as bk
-from bazaar.plans.conform import DELIVERED, Mart
+from bazaar.plans.conform import Mart
 from bazaar.plans.dashboard import mean_seconds, micros_between
 from bazaar.plans.sql_parts import div_round_sql, pct_round_sql, with_loaded
 from bazaar.settings import CHURN_AS_OF, CHURN_DAYS
 
 
-def _delivered(df: DataFrame) -> DataFrame:
-    return df.where(F.col("order_status") == DELIVERED)
-
-
 def _order_revenue(mart: Mart) -> DataFrame:
     """Delivered orders with at least one line: (order_id, purchase timestamp, revenue)."""
-    return (_delivered(mart.lines).groupBy("order_id", "order_purchase_timestamp")
+    return (mart.delivered_lines.groupBy("order_id", "order_purchase_timestamp")
             .agg(F.sum("price").alias("revenue")))
 
 
@@ -67,7 +63,7 @@ def category_revenue_growth(mart: Mart) -> DataFrame:
     """
     english = mart.product_english(untranslated_as_unknown=True)
     month = F.to_date(F.date_trunc("month", F.col("order_purchase_timestamp")))
-    monthly = (_delivered(mart.lines).join(english, "product_id")
+    monthly = (mart.delivered_lines.join(english, "product_id")
                .groupBy("english", month.alias("month_start")).agg(F.sum("price").alias("revenue")))
     bounds = monthly.agg(F.min("month_start"), F.max("month_start")).first()
     if bounds[0] is None:
@@ -114,7 +110,7 @@ def _carrier():
 
 def carrier_performance(mart: Mart) -> DataFrame:
     """On-time share, mean transit and mean cost per carrier, for delivered orders."""
-    orders = _delivered(mart.orders).select(
+    orders = mart.delivered_orders.select(
         "order_id", F.to_date("order_estimated_delivery_date").alias("estimated_date"))
     ships = mart.shipments.join(orders, "order_id")
     on_time = F.coalesce(F.col("delivery_date") <= F.col("estimated_date").cast("timestamp_ntz"), F.lit(False))
@@ -140,7 +136,7 @@ FROM s JOIN o USING (order_id) WHERE o.order_status = 'delivered' GROUP BY 1
 # --------------------------------------------------------------------------
 def churn_and_repeat_rate(mart: Mart, as_of: _dt.date = CHURN_AS_OF, days: int = CHURN_DAYS) -> DataFrame:
     """Share of churned and of repeat customers per state (customer = unique id, city, state)."""
-    per_customer = (_delivered(mart.orders)
+    per_customer = (mart.delivered_orders
                     .groupBy("customer_unique_id", "customer_city", "customer_state")
                     .agg(F.max(F.to_date("order_purchase_timestamp")).alias("last_order"),
                          F.count(F.lit(1)).alias("orders")))
@@ -166,7 +162,7 @@ FROM pc GROUP BY 1
 # --------------------------------------------------------------------------
 def monthly_delivery_performance(mart: Mart) -> DataFrame:
     """Per purchase month: delivered orders, mean delivery days and share delivered late."""
-    orders = _delivered(mart.orders).where(F.col("order_delivered_customer_date").isNotNull())
+    orders = mart.delivered_orders.where(F.col("order_delivered_customer_date").isNotNull())
     took = micros_between("order_purchase_timestamp", "order_delivered_customer_date")
     late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
     month = F.to_date(F.date_trunc("month", F.col("order_purchase_timestamp")))
@@ -191,7 +187,7 @@ FROM o WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT
 # --------------------------------------------------------------------------
 def review_score_vs_delay(mart: Mart) -> DataFrame:
     """Mean review score and share of low scores per lateness bucket."""
-    orders = (_delivered(mart.orders).where(F.col("order_delivered_customer_date").isNotNull())
+    orders = (mart.delivered_orders.where(F.col("order_delivered_customer_date").isNotNull())
               .select("order_id", F.datediff(F.to_date("order_delivered_customer_date"),
                                              F.to_date("order_estimated_delivery_date")).alias("delay")))
     d = F.col("delay")
@@ -220,7 +216,7 @@ FROM d GROUP BY 1
 
 # --------------------------------------------------------------------------
 def _baskets(mart: Mart) -> DataFrame:
-    return bk.order_baskets(_delivered(mart.lines))
+    return bk.order_baskets(mart.delivered_lines)
 
 
 def also_bought_top5(mart: Mart, k: int = 5, min_shared: int = 2) -> DataFrame:
@@ -267,7 +263,7 @@ FROM p JOIN sup sa ON sa.product_id = antecedent JOIN sup sb ON sb.product_id =
 def customer_recommendations(mart: Mart, k: int = 5) -> DataFrame:
     """Up to ``k`` products per person they never bought, scored by co-occurrence."""
     baskets = _baskets(mart)
-    owners = _delivered(mart.lines).select(F.col("customer_unique_id").alias("owner"),
+    owners = mart.delivered_lines.select(F.col("customer_unique_id").alias("owner"),
                                            F.col("product_id").alias("item"))
     return bk.recommendations(baskets, owners, k).select(
         F.col("owner").alias("customer_unique_id"), "position", "product_id", "score")
@@ -301,7 +297,7 @@ def demand_forecast(mart: Mart, start: _dt.date = FORECAST_START, months: int =
     """
     t = F.months_between(F.date_trunc("month", F.col("order_purchase_timestamp")),
                          F.lit(start).cast("timestamp")).cast("int")
-    lines = _delivered(mart.lines).select("product_id", t.alias("t"))
+    lines = mart.delivered_lines.select("product_id", t.alias("t"))
     in_window = (F.col("t") >= 0) & (F.col("t") < months)
     sums = lines.groupBy("product_id").agg(
         F.sum(F.when(in_window, 1).otherwise(0)).cast("double").alias("sy"),
@@ -344,7 +340,7 @@ def customer_segments(mart: Mart, as_of: _dt.date = CHURN_AS_OF) -> DataFrame:
     Quintile cut points come from ``percentile_approx`` (one aggregate row);
     every person is then scored against them in parallel.
     """
-    per_order = (_delivered(mart.lines)
+    per_order = (mart.delivered_lines
                  .groupBy("customer_unique_id", "order_id", "order_purchase_timestamp")
                  .agg(F.sum(F.coalesce(F.col("price"), F.lit(0)) + F.coalesce(F.col("freight_value"), F.lit(0)))
                       .alias("_value")))
@@ -375,7 +371,7 @@ def customer_segments(mart: Mart, as_of: _dt.date = CHURN_AS_OF) -> DataFrame:
 # --------------------------------------------------------------------------
 def approx_monthly_buyers(mart: Mart, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buying persons per purchase month and state."""
-    orders = _delivered(mart.lines).select("order_purchase_timestamp", "customer_state", "customer_unique_id")
+    orders = mart.delivered_lines.select("order_purchase_timestamp", "customer_state", "customer_unique_id")
     ts = F.col("order_purchase_timestamp")
     return (orders.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"), "customer_state")
             .agg(F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("buyers_estimate")))
@@ -383,7 +379,7 @@ def approx_monthly_buyers(mart: Mart, rsd: float = 0.01) -> DataFrame:
 
 def approx_transit_quantiles(mart: Mart, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile transit seconds per carrier."""
-    orders = _delivered(mart.orders).select("order_id")
+    orders = mart.delivered_orders.select("order_id")
     transit = (micros_between("ship_date", "delivery_date").cast("double") / F.lit(1e6))
     values = (mart.shipments.join(orders, "order_id")
               .select(_carrier().alias("carrier"), transit.alias("v")).where(F.col("v").isNotNull()))
