@@ -44,12 +44,19 @@ def dim_category(mart: Mart) -> DataFrame:
 def lookup_key(df: DataFrame, dim: DataFrame, on_left: str, on_dim: str, key: str,
                unknown_value: str) -> DataFrame:
     """Add ``key`` from ``dim`` by exact match of ``on_left`` to ``on_dim``; rows
-    without a match point to the dimension row whose ``on_dim`` is ``unknown_value``."""
+    without a match point to the dimension row whose ``on_dim`` is ``unknown_value``.
+
+    ``on_dim`` identifies a dimension row, so the fallback side is the single
+    unknown member and is broadcast.
+    """
     found = dim.select(F.col(on_dim).alias("_lk"), F.col(key).alias("_found"))
-    unknown_key = dim.where(F.col(on_dim) == unknown_value).agg(F.min(key)).first()[0]
+    member = F.broadcast(dim.where(F.col(on_dim) == unknown_value)
+                         .select(F.lit(unknown_value).alias("_uk"), F.col(key).alias("_unknown")))
     return (df.join(found, F.col(on_left) == F.col("_lk"), "left")
-            .withColumn(key, F.coalesce(F.col("_found"), F.lit(unknown_key)).cast("bigint"))
-            .drop("_lk", "_found"))
+            .withColumn("_uk", F.lit(unknown_value))
+            .join(member, "_uk", "left")
+            .withColumn(key, F.coalesce(F.col("_found"), F.col("_unknown")).cast("bigint"))
+            .drop("_lk", "_found", "_uk", "_unknown"))
 
 
 def dim_product(mart: Mart, load_date: _dt.date = LOAD_DATE, category: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ incrementally and migrate dimensions to snowflaked lookups.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,8 +85,9 @@ def publish_star(mart: Mart, store: TableStore) -> DataFrame:
     report = profiling.check_violations(mart.raw).unionByName(
         profiling.key_violations(mart.raw).select(
             "table_name", "column_name", (F.col("repeated_values") + F.col("null_rows")).alias("violations")))
-    store.write("_profile", report, version)
-    paths = {name: store.write(name, df, version) for name, df in build_star(mart).items()}
+    tables = dict(build_star(mart), _profile=report)
+    paths = store.write_all(tables, version)
+    paths.pop("_profile")
     stored = {name: mart.spark.read.parquet(path) for name, path in paths.items()}
     if star_violations(stored).limit(1).count() > 0:
         raise ValidationFailed(f"star version {version} has orphan keys; not published")
@@ -101,10 +104,14 @@ def export_csv(mart: Mart, store: TableStore, out_dir: str) -> DataFrame:
     tables = {name: mart.raw[name] for name in BUILD_TABLES}
     for name in STAR_TABLES:
         tables[name] = store.read(name)
-    counts = {}
-    for name, df in tables.items():
-        write_csv(df, f"{out_dir}/{name}")
-        counts[name] = read_csv(mart.spark, f"{out_dir}/{name}", df.schema)
+
+    def export(name: str) -> DataFrame:
+        write_csv(tables[name], f"{out_dir}/{name}")
+        return read_csv(mart.spark, f"{out_dir}/{name}", tables[name].schema)
+
+    # Independent tables: written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = dict(zip(tables, pool.map(export, tables)))
     return q.row_counts(counts)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,20 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def write_all(self, tables: dict[str, DataFrame], version: str, partition_by=None) -> dict[str, str]:
+        """Write several tables of one version as concurrent Spark jobs."""
+        partition_by = partition_by or {}
+        workers = max(1, min(len(tables), 8))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = {name: pool.submit(self.write, name, df, version, partition_by.get(name))
+                       for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def publish(self, tables: dict[str, DataFrame], version: str | None = None, partition_by=None,
                 batch: str | None = None) -> str:
         """Write every table, then publish them together in one append."""
         version = version or self.new_version()
-        paths = {name: self.write(name, df, version, (partition_by or {}).get(name))
-                 for name, df in tables.items()}
+        paths = self.write_all(tables, version, partition_by)
         self.commit(version, paths, batch)
         return version
 
