@@ -35,10 +35,11 @@ def assign_keys(df: DataFrame, order_by, key_name: str, start: int = 0,
                 buckets: int = KEY_BUCKETS) -> DataFrame:
     """Add ``key_name`` = start + 1 .. start + n; ``order_by`` must identify a row."""
     order_cols = _cols(order_by)
-    bucket = F.pmod(F.xxhash64(*order_cols), F.lit(buckets))
-    numbered = df.withColumn("_kb", bucket).withColumn(
+    bucketed = df.withColumn("_kb", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
+    numbered = bucketed.withColumn(
         "_kr", F.row_number().over(Window.partitionBy("_kb").orderBy(*order_cols)))
-    counts = numbered.groupBy("_kb").agg(F.max("_kr").alias("_kn"))
+    # Counted with map-side partial aggregation, independently of the numbering.
+    counts = bucketed.groupBy("_kb").agg(F.count(F.lit(1)).alias("_kn"))
     # At most `buckets` rows: a running total over them is a bounded one-task step.
     running = Window.orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_kb", F.coalesce(F.sum("_kn").over(running), F.lit(0)).alias("_ko"))
