@@ -419,3 +419,13 @@ def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-monthly-sales")
     return monthly_sales.stream_monthly_sales(spark, source_dir, raw["customers"], raw["products"],
                                               raw["sellers"], work)
+
+
+def preview_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products with the smallest ids and their categories."""
+    return dimensions.preview_products(mart(spark, source_dir))
+
+
+def preview_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five sellers with the smallest ids and their locations."""
+    return dimensions.preview_sellers(mart(spark, source_dir))

@@ -17,7 +17,7 @@ from bazaar.functions import day_name_padded
 from bazaar.operators.cleanse import clean_products
 from bazaar.operators.keys import assign_keys
 from bazaar.operators.scd import scd2_init
-from bazaar.plans.conform import UNKNOWN, Mart, purchase_calendar
+from bazaar.plans.conform import UNKNOWN, Mart, purchase_calendar, zip_points
 from bazaar.settings import LOAD_DATE
 
 
@@ -248,3 +248,54 @@ SELECT p.product_id, p.src AS product_category_name, t.product_category_name_eng
 FROM (SELECT DISTINCT product_id, COALESCE(product_category_name, 'unknown') AS src FROM products) p
 LEFT JOIN (SELECT DISTINCT * FROM category_translation) t ON t.product_category_name = p.src
 """
+
+
+# -- previews -------------------------------------------------------------------
+def preview_products(mart: Mart, n: int = 10) -> DataFrame:
+    """The ``n`` smallest product ids with source and English category.
+
+    A NULL category reads as 'unknown', which maps to 'unknown'; other
+    untranslated names get NULL.  ``orderBy(...).limit(n)`` runs as a top-n per
+    partition followed by one merge of at most n rows per partition.
+    """
+    source = F.coalesce(F.col("product_category_name"), F.lit(UNKNOWN))
+    first = (mart.products.select("product_id", source.alias("product_category_name"))
+             .orderBy("product_id").limit(n))
+    english = F.coalesce(F.col("product_category_name_english"),
+                         F.when(F.col("product_category_name") == UNKNOWN, F.lit(UNKNOWN)))
+    return first.join(mart.translation, "product_category_name", "left").select(
+        "product_id", "product_category_name", english.alias("product_category_name_english"))
+
+
+PREVIEW_PRODUCTS_SQL = """
+SELECT p.product_id, p.src AS product_category_name,
+       COALESCE(t.product_category_name_english, CASE WHEN p.src = 'unknown' THEN 'unknown' END)
+         AS product_category_name_english
+FROM (SELECT DISTINCT product_id, COALESCE(product_category_name, 'unknown') AS src FROM products
+      ORDER BY product_id LIMIT 10) p
+LEFT JOIN (SELECT DISTINCT * FROM category_translation) t ON t.product_category_name = p.src
+"""
+
+
+def preview_sellers(mart: Mart, n: int = 5) -> DataFrame:
+    """The ``n`` smallest seller ids with their zip's location (0, 0 when the zip has no point)."""
+    first = mart.sellers.orderBy("seller_id").limit(n)
+    points = zip_points(mart)
+    located = first.join(points, F.col("seller_zip_code_prefix") == F.col("zip"), "left")
+    zero = F.lit(0).cast("decimal(10,6)")
+    return located.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
+                          F.coalesce(F.col("latitude"), zero).alias("latitude"),
+                          F.coalesce(F.col("longitude"), zero).alias("longitude"))
+
+
+PREVIEW_SELLERS_SQL = """
+WITH zp AS (
+  SELECT geolocation_zip_code_prefix AS zip,
+         MIN((geolocation_lat, geolocation_lng, geolocation_city, geolocation_state)) AS p
+  FROM geolocation GROUP BY 1
+)
+SELECT s.seller_id, s.seller_zip_code_prefix, s.seller_city, s.seller_state,
+       COALESCE(CAST(ROUND(CAST(CAST(p[1] AS VARCHAR) AS DECIMAL(30,12)), 6) AS DECIMAL(10,6)), 0) AS latitude,
+       COALESCE(CAST(ROUND(CAST(CAST(p[2] AS VARCHAR) AS DECIMAL(30,12)), 6) AS DECIMAL(10,6)), 0) AS longitude
+FROM (SELECT DISTINCT * FROM sellers ORDER BY seller_id LIMIT 5) s LEFT JOIN zp ON zp.zip = s.seller_zip_code_prefix
+"""
