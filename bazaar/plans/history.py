@@ -17,8 +17,9 @@ from bazaar.operators.cleanse import clean_products
 from bazaar.operators.scd import MergeResult, scd2_as_of, scd2_current, scd2_history, scd2_merge
 from bazaar.plans.conform import Mart
 from bazaar.plans.dimensions import dim_category, lookup_key
-from bazaar.settings import CUSTOMERS_AS_OF, LOAD_DATE
 from bazaar.plans.conform import UNKNOWN
+from bazaar.settings import CUSTOMERS_AS_OF, LOAD_DATE
+from bazaar.sources.store import TableStore
 
 CUSTOMER_VERSION_COLUMNS = (
     "customer_id", "version", "customer_unique_id", "customer_city", "customer_state",
@@ -49,6 +50,12 @@ def customer_merge(mart: Mart) -> MergeResult:
     return apply_customer_changes(customer_history_start(mart), mart.raw["customer_updates"])
 
 
+def publish_history(store: TableStore, name: str, result: MergeResult, batch: str | None = None) -> DataFrame:
+    """Publish the new history and the change outcomes (rejections with their reason) together."""
+    store.publish({name: result.history, f"{name}_changes": result.outcomes}, batch=batch)
+    return store.read(name)
+
+
 def customer_versions(history: DataFrame) -> DataFrame:
     return history.select(*CUSTOMER_VERSION_COLUMNS)
 

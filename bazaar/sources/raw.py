@@ -29,10 +29,11 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table and fail if its schema is not the declared one."""
-    df = spark.read.parquet(table_path(source_dir, name))
-    check_schema(df.schema, raw_schema(name), name)
-    return df
+    """Read one raw table with its declared schema, after checking the file's own."""
+    path = table_path(source_dir, name)
+    declared = raw_schema(name)
+    check_schema(spark.read.parquet(path).schema, declared, name)
+    return spark.read.schema(declared).parquet(path)
 
 
 class RawTables:
