@@ -27,12 +27,11 @@ from bazaar.settings import CHURN_AS_OF, CHURN_DAYS
 def monthly_sales_by_region(mart: Mart) -> DataFrame:
     """Delivered sales and distinct orders per purchase (year, month) and state.
 
-    Lines are summed per order first (they are already clustered by order after
-    the order join), so the final aggregate shuffles one row per order.
+    Lines are summed per order before they meet the orders, so every join and
+    the final aggregate carry one row per order.
     """
-    per_order = (mart.delivered_lines
-                 .groupBy("order_id", "order_purchase_timestamp", "customer_state")
-                 .agg(F.sum("price").alias("order_sales")))
+    orders = mart.delivered_orders.select("order_id", "order_purchase_timestamp", "customer_state")
+    per_order = mart.per_order(orders, F.sum("price").alias("order_sales"))
     return (per_order
             .groupBy(F.year("order_purchase_timestamp").alias("year"),
                      F.month("order_purchase_timestamp").alias("month"),
@@ -180,8 +179,10 @@ def _line_total():
 
 def top_spenders(mart: Mart, tiles: int = 10) -> DataFrame:
     """The top ``1/tiles`` of customer ids by price plus freight over all statuses."""
-    per_customer = (mart.lines.groupBy("customer_id", "customer_city")
-                    .agg(F.sum(_line_total()).cast("decimal(20,2)").alias("total_spend")))
+    orders = mart.orders.select("order_id", "customer_id", "customer_city")
+    per_order = mart.per_order(orders, F.sum(_line_total()).alias("_value"))
+    per_customer = (per_order.groupBy("customer_id", "customer_city")
+                    .agg(F.sum("_value").cast("decimal(20,2)").alias("total_spend")))
     return top_fraction(per_customer,
                         [F.col("total_spend").desc_nulls_first(), F.col("customer_id").asc()], tiles)
 
@@ -197,9 +198,9 @@ SELECT customer_id, customer_city, total_spend FROM r WHERE pos <= CEIL(n / 10.0
 
 def top_lifetime_value(mart: Mart, tiles: int = 10) -> DataFrame:
     """The top ``1/tiles`` of customer ids by delivered price plus freight, with order counts."""
-    per_order = (mart.delivered_lines
-                 .groupBy("order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state")
-                 .agg(F.sum(_line_total()).alias("_value")))
+    orders = mart.delivered_orders.select(
+        "order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state")
+    per_order = mart.per_order(orders, F.sum(_line_total()).alias("_value"))
     per_customer = (per_order
                     .groupBy("customer_id", "customer_unique_id", "customer_city", "customer_state")
                     .agg(F.sum("_value").cast("decimal(20,2)").alias("lifetime_value"),
@@ -224,10 +225,11 @@ FROM r WHERE pos <= CEIL(n / 10.0)
 def rolling_product_sales(mart: Mart, rows: int = 7) -> DataFrame:
     """Daily delivered revenue per product with the mean over its last ``rows`` selling days."""
     english = mart.product_english(untranslated_as_unknown=False)
-    daily = (mart.delivered_lines
-             .groupBy("product_id", F.to_date("order_purchase_timestamp").alias("full_date"))
-             .agg(F.sum("price").cast("decimal(20,2)").alias("daily_revenue"),
-                  F.count_distinct("order_id").alias("daily_orders"))
+    orders = mart.delivered_orders.select("order_id", F.to_date("order_purchase_timestamp").alias("full_date"))
+    per_order_product = mart.per_order(orders, F.sum("price").alias("_rev"), by=("product_id",))
+    daily = (per_order_product.groupBy("product_id", "full_date")
+             .agg(F.sum("_rev").cast("decimal(20,2)").alias("daily_revenue"),
+                  F.count(F.lit(1)).alias("daily_orders"))
              .join(english, "product_id"))
     frame = Window.partitionBy("product_id").orderBy("full_date").rowsBetween(-(rows - 1), 0)
     return daily.select(
@@ -265,7 +267,8 @@ def product_shipping_time(mart: Mart) -> DataFrame:
     per_order_ship = (mart.shipments.groupBy("order_id")
                       .agg(F.sum(transit.cast("decimal(38,0)")).alias("_micros"),
                            F.count(transit).alias("_timed"), F.count(F.lit(1)).alias("_ships")))
-    per_order_product = mart.lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    per_order_product = (mart.items_of(mart.orders).groupBy("order_id", "product_id")
+                         .agg(F.count(F.lit(1)).alias("_lines")))
     weighted = (per_order_product.join(per_order_ship, "order_id")
                 .groupBy("product_id")
                 .agg(F.sum(F.col("_lines") * F.col("_micros")).alias("_micros"),
@@ -292,10 +295,13 @@ def orders_above_category_avg(mart: Mart) -> DataFrame:
     totals are one row per category and joined back by broadcast.
     """
     english = mart.product_english(untranslated_as_unknown=False)
-    per_pair = (mart.delivered_lines.join(english, "product_id")
+    per_order_product = mart.per_order(
+        mart.delivered_orders.select("order_id"),
+        F.sum("price").alias("_sum"), F.count("price").alias("_cnt"), by=("product_id",))
+    per_pair = (per_order_product.join(english, "product_id")
                 .groupBy("order_id", "english")
-                .agg(F.sum("price").cast("decimal(20,2)").alias("order_value"),
-                     F.count("price").alias("_n")))
+                .agg(F.sum("_sum").cast("decimal(20,2)").alias("order_value"),
+                     F.sum("_cnt").alias("_n")))
     # One row per English category (a fixed list): safe to broadcast.
     per_category = F.broadcast(per_pair.groupBy("english")
                                .agg(F.sum("order_value").alias("_cat_sum"), F.sum("_n").alias("_cat_n")))
@@ -319,7 +325,7 @@ WHERE order_value * cn > cs
 # --------------------------------------------------------------------------
 def basket_pairs(mart: Mart, more_than: int = 5) -> DataFrame:
     """Product pairs (a < b) in more than ``more_than`` delivered orders, ranked per a."""
-    baskets = order_baskets(mart.delivered_lines)
+    baskets = order_baskets(mart.items_of(mart.delivered_orders))
     pairs = pair_counts(baskets, min_count=more_than + 1)
     per_a = Window.partitionBy("product_a").orderBy(F.col("co_occurrence_count").desc())
     return pairs.withColumn("rank", F.rank().over(per_a))

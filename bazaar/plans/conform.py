@@ -77,15 +77,6 @@ class Mart:
             "customer_id", "customer_unique_id", "customer_city", "customer_state")
         return unique_rows(raw, "shop_orders").join(people, "customer_id")
 
-    def _lines(self, orders: DataFrame) -> DataFrame:
-        items = (self.raw["order_items"]
-                 .join(self.products.select("product_id"), "product_id", "left_semi")
-                 .join(self.sellers.select("seller_id"), "seller_id", "left_semi"))
-        joined = items.join(orders, "order_id")
-        # A shuffled join leaves rows clustered by order_id, which already
-        # satisfies this deduplication: no extra shuffle.
-        return joined.dropDuplicates(["order_id", "order_item_id"])
-
     @cached_property
     def orders(self) -> DataFrame:
         """Loaded orders of any status with the attributes of their customer."""
@@ -96,15 +87,39 @@ class Mart:
         """Loaded orders with status 'delivered'."""
         return self._orders(DELIVERED)
 
+    @cached_property
+    def items(self) -> DataFrame:
+        """Distinct order lines whose product and seller exist; the order is not checked yet.
+
+        Repeated lines are dropped first, with a map-side partial aggregation,
+        so even a line copied very many times shrinks to one row per task
+        before any shuffle.
+        """
+        return (unique_rows(self.raw["order_items"], "order_items")
+                .join(self.products.select("product_id"), "product_id", "left_semi")
+                .join(self.sellers.select("seller_id"), "seller_id", "left_semi"))
+
+    def items_of(self, orders: DataFrame) -> DataFrame:
+        """Items of the given orders (a semi join on order_id)."""
+        return self.items.join(orders.select("order_id"), "order_id", "left_semi")
+
     @cached_property
     def lines(self) -> DataFrame:
         """Loaded order lines with the columns of their order."""
-        return self._lines(self.orders)
+        return self.items.join(self.orders, "order_id")
 
     @cached_property
     def delivered_lines(self) -> DataFrame:
-        """Loaded lines of delivered orders."""
-        return self._lines(self.delivered_orders)
+        """Loaded lines of delivered orders with the columns of their order."""
+        return self.items.join(self.delivered_orders, "order_id")
+
+    def per_order(self, orders: DataFrame, *aggs, by: tuple = ()) -> DataFrame:
+        """Aggregate items per (order_id, *by) first, then attach the given orders' columns.
+
+        Lines meet order attributes one row per order (or per order and key),
+        so a very large order is reduced map-side before any join.
+        """
+        return self.items.groupBy("order_id", *by).agg(*aggs).join(orders, "order_id")
 
     @cached_property
     def payments(self) -> DataFrame:

@@ -57,7 +57,8 @@ FROM o
 
 def fact_order_items(mart: Mart) -> DataFrame:
     """Loaded order lines with price and freight as given."""
-    lines = mart.lines.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    lines = mart.items_of(mart.orders).select(
+        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     return assign_keys(lines, ["order_id", "order_item_id"], "order_item_key").select(
         "order_item_key", "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
 

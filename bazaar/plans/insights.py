@@ -22,8 +22,8 @@ from bazaar.settings import CHURN_AS_OF, CHURN_DAYS
 
 def _order_revenue(mart: Mart) -> DataFrame:
     """Delivered orders with at least one line: (order_id, purchase timestamp, revenue)."""
-    return (mart.delivered_lines.groupBy("order_id", "order_purchase_timestamp")
-            .agg(F.sum("price").alias("revenue")))
+    return mart.per_order(mart.delivered_orders.select("order_id", "order_purchase_timestamp"),
+                          F.sum("price").alias("revenue"))
 
 
 # --------------------------------------------------------------------------
@@ -63,8 +63,10 @@ def category_revenue_growth(mart: Mart) -> DataFrame:
     """
     english = mart.product_english(untranslated_as_unknown=True)
     month = F.to_date(F.date_trunc("month", F.col("order_purchase_timestamp")))
-    monthly = (mart.delivered_lines.join(english, "product_id")
-               .groupBy("english", month.alias("month_start")).agg(F.sum("price").alias("revenue")))
+    per_order = (mart.items.join(english, "product_id").groupBy("order_id", "english")
+                 .agg(F.sum("price").alias("_rev"))
+                 .join(mart.delivered_orders.select("order_id", "order_purchase_timestamp"), "order_id"))
+    monthly = per_order.groupBy("english", month.alias("month_start")).agg(F.sum("_rev").alias("revenue"))
     bounds = monthly.agg(F.min("month_start"), F.max("month_start")).first()
     if bounds[0] is None:
         return monthly.select(F.col("english").alias("product_category_name_english"), "month_start",
@@ -216,7 +218,7 @@ FROM d GROUP BY 1
 
 # --------------------------------------------------------------------------
 def _baskets(mart: Mart) -> DataFrame:
-    return bk.order_baskets(mart.delivered_lines)
+    return bk.order_baskets(mart.items_of(mart.delivered_orders))
 
 
 def also_bought_top5(mart: Mart, k: int = 5, min_shared: int = 2) -> DataFrame:
@@ -263,8 +265,9 @@ FROM p JOIN sup sa ON sa.product_id = antecedent JOIN sup sb ON sb.product_id =
 def customer_recommendations(mart: Mart, k: int = 5) -> DataFrame:
     """Up to ``k`` products per person they never bought, scored by co-occurrence."""
     baskets = _baskets(mart)
-    owners = mart.delivered_lines.select(F.col("customer_unique_id").alias("owner"),
-                                           F.col("product_id").alias("item"))
+    people = mart.delivered_orders.select(F.col("order_id").alias("basket"),
+                                          F.col("customer_unique_id").alias("owner"))
+    owners = baskets.join(people, "basket").select("owner", "item")
     return bk.recommendations(baskets, owners, k).select(
         F.col("owner").alias("customer_unique_id"), "position", "product_id", "score")
 
@@ -297,11 +300,12 @@ def demand_forecast(mart: Mart, start: _dt.date = FORECAST_START, months: int =
     """
     t = F.months_between(F.date_trunc("month", F.col("order_purchase_timestamp")),
                          F.lit(start).cast("timestamp")).cast("int")
-    lines = mart.delivered_lines.select("product_id", t.alias("t"))
+    per_order = mart.per_order(mart.delivered_orders.select("order_id", t.alias("t")),
+                               F.count(F.lit(1)).alias("_units"), by=("product_id",))
     in_window = (F.col("t") >= 0) & (F.col("t") < months)
-    sums = lines.groupBy("product_id").agg(
-        F.sum(F.when(in_window, 1).otherwise(0)).cast("double").alias("sy"),
-        F.sum(F.when(in_window, F.col("t")).otherwise(0)).cast("double").alias("sty"))
+    sums = per_order.groupBy("product_id").agg(
+        F.sum(F.when(in_window, F.col("_units")).otherwise(0)).cast("double").alias("sy"),
+        F.sum(F.when(in_window, F.col("t") * F.col("_units")).otherwise(0)).cast("double").alias("sty"))
     t_mean = (months - 1) / 2.0
     sxx = months * (months * months - 1) / 12.0
     slope = (F.col("sty") - F.lit(t_mean) * F.col("sy")) / F.lit(sxx)
@@ -340,10 +344,10 @@ def customer_segments(mart: Mart, as_of: _dt.date = CHURN_AS_OF) -> DataFrame:
     Quintile cut points come from ``percentile_approx`` (one aggregate row);
     every person is then scored against them in parallel.
     """
-    per_order = (mart.delivered_lines
-                 .groupBy("customer_unique_id", "order_id", "order_purchase_timestamp")
-                 .agg(F.sum(F.coalesce(F.col("price"), F.lit(0)) + F.coalesce(F.col("freight_value"), F.lit(0)))
-                      .alias("_value")))
+    value = F.coalesce(F.col("price"), F.lit(0)) + F.coalesce(F.col("freight_value"), F.lit(0))
+    per_order = mart.per_order(
+        mart.delivered_orders.select("order_id", "customer_unique_id", "order_purchase_timestamp"),
+        F.sum(value).alias("_value"))
     people = (per_order.groupBy("customer_unique_id")
               .agg(F.datediff(F.lit(as_of), F.max(F.to_date("order_purchase_timestamp"))).alias("recency_days"),
                    F.count(F.lit(1)).alias("frequency"),
@@ -371,7 +375,9 @@ def customer_segments(mart: Mart, as_of: _dt.date = CHURN_AS_OF) -> DataFrame:
 # --------------------------------------------------------------------------
 def approx_monthly_buyers(mart: Mart, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buying persons per purchase month and state."""
-    orders = mart.delivered_lines.select("order_purchase_timestamp", "customer_state", "customer_unique_id")
+    with_lines = mart.items.select("order_id").distinct()
+    orders = mart.delivered_orders.join(with_lines, "order_id", "left_semi").select(
+        "order_purchase_timestamp", "customer_state", "customer_unique_id")
     ts = F.col("order_purchase_timestamp")
     return (orders.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"), "customer_state")
             .agg(F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("buyers_estimate")))
