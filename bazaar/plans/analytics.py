@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions import div_round, pct_round, seconds_between
+from bazaar.functions import div_round, pct_round
 from bazaar.operators.baskets import order_baskets, pair_counts
 from bazaar.operators.keys import top_fraction
 from bazaar.plans.conform import Mart, purchase_calendar
@@ -344,5 +344,5 @@ FROM p
 __all__ = [
     "monthly_sales_by_region", "customer_churn", "warehouse_cost_rank", "warehouse_efficiency",
     "top_spenders", "top_lifetime_value", "rolling_product_sales", "product_shipping_time",
-    "orders_above_category_avg", "basket_pairs", "seconds_between",
+    "orders_above_category_avg", "basket_pairs",
 ]

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bazaar.operators.cleanse import clean_products
 from bazaar.operators.scd import MergeResult, scd2_as_of, scd2_current, scd2_history, scd2_merge

@@ -92,6 +92,18 @@ class TableStore:
         path = self.current_path(name)
         return self.spark.read.parquet(path) if path else None
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the current version of every published table as a temporary view,
+        so the star can be queried with ``spark.sql``."""
+        pubs = self.publications()
+        if pubs is None:
+            return []
+        names = sorted(r.table_name for r in pubs.select("table_name").distinct().collect()
+                       if not r.table_name.startswith("_"))
+        for name in names:
+            self.read(name).createOrReplaceTempView(prefix + name)
+        return [prefix + n for n in names]
+
     def batch_published(self, batch: str) -> bool:
         pubs = self.publications()
         return pubs is not None and pubs.where(F.col("batch") == batch).limit(1).count() > 0

@@ -71,3 +71,10 @@ def test_store_publishes_together_and_skips_replayed_batches(spark):
     store.publish({"a": spark.createDataFrame([(2,)], "x int")})
     assert [r.x for r in store.read("a").collect()] == [2]
     assert [r.x for r in store.read("b").collect()] == [1]
+
+
+def test_published_tables_as_sql_views(spark):
+    store = TableStore(spark, scratch())
+    store.publish({"dim_a": spark.createDataFrame([(1,), (2,)], "x int")})
+    assert store.register_views("mart_") == ["mart_dim_a"]
+    assert spark.sql("SELECT SUM(x) AS s FROM mart_dim_a").first().s == 3
