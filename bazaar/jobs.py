@@ -431,3 +431,8 @@ def preview_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def preview_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five sellers with the smallest ids and their locations."""
     return dimensions.preview_sellers(mart(spark, source_dir))
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered revenue, orders, review score and late share per seller."""
+    return insights.seller_scorecard(mart(spark, source_dir))

@@ -393,3 +393,47 @@ def approx_transit_quantiles(mart: Mart, accuracy: int = 10000) -> DataFrame:
     return (values.groupBy("carrier").agg(F.count(F.lit(1)).alias("shipments"), q.alias("q"))
             .select("carrier", "shipments", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+# --------------------------------------------------------------------------
+def seller_scorecard(mart: Mart) -> DataFrame:
+    """Per seller: delivered revenue, orders and lines, mean review score of those
+    orders and the share of them delivered after the estimate.
+
+    Lines are reduced per (seller, order) and reviews per order before the
+    joins, so a seller holding a large share of all lines is reduced map-side.
+    """
+    orders = mart.delivered_orders.select(
+        "order_id",
+        F.when(F.col("order_delivered_customer_date").isNotNull(),
+               F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date"))
+        .alias("_late"))
+    per_seller_order = mart.per_order(orders, F.sum("price").alias("_rev"), F.count(F.lit(1)).alias("_lines"),
+                                      by=("seller_id",))
+    reviews = mart.reviews.groupBy("order_id").agg(F.sum("review_score").alias("_score"),
+                                                   F.count(F.lit(1)).alias("_reviews"))
+    return (per_seller_order.join(reviews, "order_id", "left")
+            .groupBy("seller_id")
+            .agg(F.sum("_rev").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("orders"),
+                 F.sum("_lines").alias("lines"), F.sum("_score").alias("_score"),
+                 F.sum("_reviews").alias("_reviews"), F.count_if(F.col("_late")).alias("_late"),
+                 F.count("_late").alias("_timed"))
+            .select("seller_id", "revenue", "orders", "lines",
+                    div_round("_score", "_reviews").alias("avg_review_score"),
+                    pct_round("_late", "_timed").alias("late_pct")))
+
+
+SELLER_SCORECARD_SQL = with_loaded(f"""
+, so AS (SELECT seller_id, order_id, SUM(price) AS rev, COUNT(*) AS n FROM lo
+         WHERE order_status = 'delivered' GROUP BY ALL),
+rv AS (SELECT order_id, SUM(review_score) AS sc, COUNT(*) AS nr
+       FROM (SELECT DISTINCT * FROM order_reviews) GROUP BY 1),
+od AS (SELECT order_id, CASE WHEN order_delivered_customer_date IS NOT NULL THEN
+              CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE) END AS late
+       FROM o WHERE order_status = 'delivered')
+SELECT seller_id, CAST(SUM(rev) AS DECIMAL(20,2)) AS revenue, COUNT(*) AS orders, SUM(n) AS lines,
+       {div_round_sql('SUM(sc)', 'SUM(nr)')} AS avg_review_score,
+       {pct_round_sql('COUNT(*) FILTER (WHERE late)', 'COUNT(late)')} AS late_pct
+FROM so JOIN od USING (order_id) LEFT JOIN rv USING (order_id)
+GROUP BY 1
+""")
