@@ -128,7 +128,7 @@ def _given(scale):
     return list(start.values()), changes
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.1"])
 def test_customer_feed_matches_sequential_model(spark, scale):
     start, changes = _given(scale)
     want_rows, want_outcomes = sequential(start, changes, ["city", "state"], ["uid", "city", "state"])
