@@ -153,3 +153,20 @@ def test_current_and_as_of(spark):
             assert r.customer_id in as_of
     brute = scd2_as_of(history.withColumnRenamed("customer_id", "k"), "k", day).count()
     assert brute == len(as_of)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_current_and_as_of_match_the_model(spark, scale):
+    start, changes = _given(scale)
+    rows, _ = sequential(start, changes, ["city", "state"], ["uid", "city", "state"])
+    want_current = sorted((k, uid, city, state, s) for k, v, uid, city, state, s, e, cur in rows if cur)
+    got_current = sorted(tuple(r) for r in jobs.current_customers(spark, data_dir(scale)).collect())
+    assert got_current == want_current
+    day = D(2024, 6, 1)
+    best = {}
+    for k, v, uid, city, state, s, e, cur in rows:
+        if s <= day and (e is None or day < e) and (k not in best or v > best[k][0]):
+            best[k] = (v, uid, city, state)
+    want_as_of = sorted((k, uid, city, state) for k, (v, uid, city, state) in best.items())
+    got_as_of = sorted(tuple(r) for r in jobs.customers_as_of(spark, data_dir(scale)).collect())
+    assert got_as_of == want_as_of

@@ -71,3 +71,52 @@ def test_migration_twice_on_one_store(spark):
     assert first == second
     assert store.read("dim_category").where(F.col("product_category_name") == "unknown").count() == 1
     assert {r.seller_id: r.seller_key for r in store.read("dim_seller").collect()} == keys_before
+
+
+def test_clustered_facts_read_back_whole(spark):
+    import tempfile
+
+    from bazaar.plans import facts
+    from bazaar.sources.store import write_clustered
+
+    m = jobs.mart(spark, data_dir(SRC))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    original = facts.fact_shipments(m)
+    stored = write_clustered(original, "clustered_check_" + root.rsplit("-", 1)[-1].lower(),
+                             root + "/t", "order_id", 4)
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+    assert rows(stored.select(*original.columns)) == rows(original)
+
+
+def test_csv_export_round_trip_of_the_star(spark):
+    import tempfile
+
+    from bazaar.plans import warehouse
+    from bazaar.sources.csv import read_csv
+    from bazaar.sources.store import TableStore
+
+    m = jobs.mart(spark, data_dir(SRC))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = TableStore(spark, root + "/w")
+    warehouse.publish_star(m, store)
+    warehouse.export_csv(m, store, root + "/csv")
+    for name in ("dim_date", "dim_customer", "dim_geolocation", "fact_reviews", "order_reviews", "customers"):
+        source = store.read(name) if name.startswith(("dim_", "fact_")) else m.raw[name]
+        back = read_csv(spark, f"{root}/csv/{name}", source.schema)
+        assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0, name
+
+
+def test_order_batches_merge_idempotently(spark):
+    import tempfile
+
+    from bazaar.plans import warehouse
+    from bazaar.sources.store import TableStore
+
+    raw = jobs.mart(spark, data_dir(SRC)).raw
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first = warehouse.load_order_batch(store, "b", raw["shop_orders"], raw["customers"])
+    keys = sorted(map(tuple, first.select("order_id", "order_key").collect()))
+    again = warehouse.load_order_batch(store, "b", raw["shop_orders"], raw["customers"])
+    assert sorted(map(tuple, again.select("order_id", "order_key").collect())) == keys
+    assert warehouse.merge_order_batch(first, raw["shop_orders"], raw["customers"]).count() == 0
