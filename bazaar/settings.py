@@ -39,10 +39,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """Session with the settings the jobs are written for."""
-    builder = SparkSession.builder.master(master).appName("bazaar")
+    """Session with the settings the jobs are written for.
+
+    ``master`` is left to ``spark-submit`` when not given.
+    """
+    builder = SparkSession.builder.appName("bazaar")
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
