@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result.
 
-    spark-submit --py-files bazaar.zip -m bazaar JOB SOURCE_DIR OUTPUT_DIR
+    spark-submit --py-files bazaar.zip bazaar/__main__.py JOB SOURCE_DIR OUTPUT_DIR
     python -m bazaar JOB SOURCE_DIR OUTPUT_DIR [--master local[8]]
 
 ``JOB`` is any function of :mod:`bazaar.jobs` (``python -m bazaar --list``
