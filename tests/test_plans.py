@@ -44,3 +44,17 @@ def test_customer_windows_are_partitioned(spark):
     text = formatted(jobs.rolling_product_sales(spark, data_dir("sf0.001")))
     assert "partitionBy" not in text or "product_id" in text
     assert "SinglePartition" not in text
+
+
+def test_partitioned_orders_prune_on_status(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from bazaar.sources.store import write_partitioned
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/fact_orders"
+    stored = write_partitioned(jobs.fact_orders(spark, data_dir("sf0.001")), folder, "order_status")
+    text = formatted(stored.where(F.col("order_status") == "delivered"))
+    assert "PartitionFilters: [isnotnull(order_status" in text and "delivered" in text.split("PartitionFilters")[1]
+
