@@ -89,3 +89,19 @@ def test_dashboard_slice_is_consistent_with_filters(spark):
     _, rows = duckdb_rows(sql, src)
     assert float(total) == float(rows[0][0])
     con.close()
+
+
+def test_category_slice_reaches_child_rows_without_multiplying(spark):
+    from bazaar.plans import dashboard
+
+    src = data_dir("sf0.01")
+    m = jobs.mart(spark, src)
+    full = {r.product_category_name_english: r for r in dashboard.category_revenue(m).collect()}
+    name = max(full, key=lambda k: full[k].order_count)
+    cut = dashboard.Slice(m, categories=[name])
+    sliced = dashboard.category_revenue(m, cut).collect()
+    assert [(r.product_category_name_english, r.revenue, r.order_count, r.line_count) for r in sliced] == \
+        [(name, full[name].revenue, full[name].order_count, full[name].line_count)]
+    pays = dashboard.payment_trends(m, cut).agg(F.sum("order_count")).first()[0]
+    orders_with_pay = cut.payments().select("order_id", "payment_type").distinct().count()
+    assert pays == orders_with_pay
