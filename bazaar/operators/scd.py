@@ -152,11 +152,9 @@ def scd2_merge(history: DataFrame, changes: DataFrame, key: str, tracked: Sequen
     delta_attrs = [c for c in attributes if c in changes.columns]
     attr_schema = StructType([history.schema[c] for c in attributes])
 
-    def fingerprint(df):
-        return F.to_json(F.struct(*[F.col(c) for c in tracked]), {"ignoreNullFields": "false"})
-
-    def has_null(df):
-        return F.greatest(*[F.col(c).isNull() for c in tracked], F.lit(False))
+    # Tracked values as one exact text (NULL kept as null) and whether any is NULL.
+    fingerprint = F.to_json(F.struct(*[F.col(c) for c in tracked]), {"ignoreNullFields": "false"})
+    has_null = F.greatest(*[F.col(c).isNull() for c in tracked], F.lit(False))
 
     changes = changes.distinct()  # rows equal in seq are copies
     rejected_null = changes.where(F.col(key).isNull()).select(
@@ -171,14 +169,14 @@ def scd2_merge(history: DataFrame, changes: DataFrame, key: str, tracked: Sequen
                      F.lit(-(1 << 62)).cast("bigint").alias("ord"),
                      F.col("effective_start_date").alias("dt"),
                      F.col("version").alias("ver"), F.col("source_seq").alias("src_seq"),
-                     F.col("_max_seq").alias("max_seq"), fingerprint(current).alias("fp"),
-                     has_null(current).alias("has_null"),
+                     F.col("_max_seq").alias("max_seq"), fingerprint.alias("fp"),
+                     has_null.alias("has_null"),
                      F.to_json(F.struct(*attributes), {"ignoreNullFields": "false"}).alias("payload")))
     events = changes.select(
         F.col(key).alias("k"), F.lit(False).alias("is_state"), F.col(seq).cast("bigint").alias("ord"),
         F.col(effective).cast("date").alias("dt"), F.lit(-1).alias("ver"),
         F.lit(None).cast("bigint").alias("src_seq"), F.lit(None).cast("bigint").alias("max_seq"),
-        fingerprint(changes).alias("fp"), has_null(changes).alias("has_null"),
+        fingerprint.alias("fp"), has_null.alias("has_null"),
         F.to_json(F.struct(*delta_attrs), {"ignoreNullFields": "false"}).alias("payload"))
 
     key_type = history.schema[key].dataType.simpleString()
