@@ -29,15 +29,15 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table; its schema must be exactly the declared one.
+    """Read one raw table with its declared schema.
 
-    The file's own schema is compared with the declared schema and any
-    difference in names or types fails the read, so the returned DataFrame
-    always has the declared schema and nothing is coerced.
+    The file's own schema is compared with the declared one first; any
+    difference in names or types fails the read instead of being coerced.
     """
-    df = spark.read.parquet(table_path(source_dir, name))
-    check_schema(df.schema, raw_schema(name), name)
-    return df
+    path = table_path(source_dir, name)
+    declared = raw_schema(name)
+    check_schema(spark.read.parquet(path).schema, declared, name)
+    return spark.read.schema(declared).parquet(path)
 
 
 class RawTables:
