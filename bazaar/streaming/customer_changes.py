@@ -5,6 +5,9 @@ Each micro-batch is merged into the current published history with
 tagged with the batch id.  A replayed batch finds its tag and does nothing;
 changes already applied (seq not above a key's applied seq) are skipped by the
 merge itself, so the final history does not depend on batch boundaries.
+
+Change files must arrive in seq order (a file stream takes files in
+modification-time order); within a micro-batch changes are sorted by seq.
 """
 
 from __future__ import annotations

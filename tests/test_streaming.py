@@ -23,6 +23,9 @@ def land(folder, table, source, parts, upto):
         path = os.path.join(folder, f"{table}-{i:03d}.parquet")
         if not os.path.exists(path):
             pq.write_table(rows.slice(i * step, step), path)
+            # Streams take files in modification-time order: make arrival order explicit.
+            stamp = 1_700_000_000 + i
+            os.utime(path, (stamp, stamp))
 
 
 def sorted_rows(df):
