@@ -38,6 +38,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bazaar.settings import ensure_checkpoint_dir
+
 HISTORY_COLUMNS = ("version", "effective_start_date", "effective_end_date", "is_current", "source_seq")
 
 
@@ -180,9 +182,14 @@ def scd2_merge(history: DataFrame, changes: DataFrame, key: str, tracked: Sequen
         F.to_json(F.struct(*delta_attrs), {"ignoreNullFields": "false"}).alias("payload"))
 
     key_type = history.schema[key].dataType.simpleString()
+    # The scan feeds both the new history and the outcomes: checkpoint it once
+    # (in the shared checkpoint folder) so it is neither run twice nor rerun
+    # from the raw changes after a lost executor.
+    ensure_checkpoint_dir(history.sparkSession)
     scanned = (state.unionByName(events)
                .repartition("k").sortWithinPartitions("k", "ord")
-               .mapInPandas(lambda it: _scan(it, null_safe), _SCAN_SCHEMA.format(ktype=key_type)))
+               .mapInPandas(lambda it: _scan(it, null_safe), _SCAN_SCHEMA.format(ktype=key_type))
+               .checkpoint(eager=True))
 
     parsed = F.from_json("payload", attr_schema)
     new_versions = (scanned.where(F.col("kind") == "version")
