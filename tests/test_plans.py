@@ -40,9 +40,10 @@ def test_analytics_have_no_python_and_no_cartesian_product(spark):
             assert banned not in text, (name, banned)
 
 
-def test_customer_windows_are_partitioned(spark):
-    text = formatted(jobs.rolling_product_sales(spark, data_dir("sf0.001")))
-    assert "partitionBy" not in text or "product_id" in text
+def test_product_windows_are_partitioned(spark):
+    text = plan(jobs.rolling_product_sales(spark, data_dir("sf0.001")))
+    window = [line for line in text.splitlines() if "Window [" in line]
+    assert window and all(line.split("], [")[-2].startswith("product_id") for line in window)
     assert "SinglePartition" not in text
 
 
