@@ -71,3 +71,20 @@ def test_fact_keys_distinct(spark):
         key = [c for c in df.columns if c.endswith("_key")][0]
         stats = df.agg(F.count(key).alias("n"), F.count_distinct(key).alias("d"), F.count("*").alias("rows")).first()
         assert stats.n == stats.d == stats.rows, name
+
+
+def test_keys_do_not_depend_on_partitioning_randomised(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(ids=st.sets(st.text(min_size=0, max_size=4), min_size=1, max_size=60),
+           parts=st.integers(1, 7), buckets=st.sampled_from([1, 2, 5, 1 << 16]))
+    def check(ids, parts, buckets):
+        df = spark.createDataFrame([(i,) for i in sorted(ids)], "nid string")
+        one = _keys(assign_keys(df.coalesce(1), ["nid"], "k", buckets=buckets).select("nid", "k"), "k")
+        many = _keys(assign_keys(df.repartition(parts), ["nid"], "k", buckets=buckets).select("nid", "k"), "k")
+        assert one == many
+        assert sorted(one.values()) == list(range(1, len(ids) + 1))
+
+    check()
