@@ -15,6 +15,7 @@ import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,9 +76,9 @@ class TableStore:
     def publications(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/{PUBLICATIONS}")
-        except Exception as exc:  # no publication yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return None  # nothing published yet
             raise
 
     def current_path(self, name: str) -> str | None:
