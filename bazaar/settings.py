@@ -2,9 +2,9 @@
 
 Jobs that must store intermediate tables (published versions, stream
 checkpoints, sorted checkpoints for global positions) write below one shared
-folder.  On a cluster that folder is the one named by ``spark.checkpoint.dir``;
-it is read from the session and only filled in when unset, from the
-session's warehouse folder, which is shared storage on a cluster as well.
+folder: the one the session's ``spark.checkpoint.dir`` names.  Local sessions
+without that setting use a folder in their warehouse; on a cluster it is
+required, because executors do not see each other's disks.
 """
 
 from __future__ import annotations
@@ -58,22 +58,18 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
     return spark
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for stored tables and checkpoints of this session."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_bazaar"
-        spark.conf.set("spark.checkpoint.dir", configured)
-    return configured.rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_bazaar"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: reuse the cluster's folder if set."""
+    """Make ``DataFrame.checkpoint`` usable: keep the session's folder if it has one."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(work_root(spark) + "/rdd-checkpoints")
