@@ -21,6 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.settings import ensure_checkpoint_dir
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("secret", "account", "name")
 # Possessive quantifiers and run starts keep each search linear in the text's length.
@@ -72,8 +74,8 @@ def is_valid(kind: str, value: Column) -> Column:
 
 def spans_of(kind: str, found: str, between: str) -> Column:
     """Matches of a kind with their places, from the matches and the texts between them."""
-    pieces = F.transform(F.col(found), lambda value, at: F.struct(
-        value.alias("value"), F.get(F.col(between), at).alias("gap")))
+    pieces = F.zip_with(F.col(found), F.slice(between, 1, F.size(found)), lambda value, gap: F.struct(
+        value.alias("value"), gap.alias("gap")))
     nothing = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string,before:string>>)")
 
     def add(state: Column, piece: Column) -> Column:
@@ -192,16 +194,17 @@ def accepted_features(docs: DataFrame) -> list[str]:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Add ``personal_data`` to every document: an array of ``kind, start, end, value``.
+    """Personal data of every row: ``doc_id`` and ``personal_data``, an array of ``kind, start, end, value``.
 
     Places count characters from 0, ends are exclusive.  Spans are ordered by
-    kind (e-mail, ip, card, phone, then secret, account, name), then place.  A NULL or empty text has none.
-    Rows are judged one by one, so repeated rows and missing ids do not matter; only a column
-    of the same name is replaced.
+    kind (email, ip, card, phone, then secret, account, name), then place.  A
+    NULL or empty text has none.  Rows are judged one by one, so repeated rows stay repeated and
+    ids may be missing; other columns are ignored.
     """
-    found = with_candidates(docs.drop("personal_data"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    found = with_candidates(docs.select("doc_id", "text")).drop("text").checkpoint()
     accepted = accepted_features(found)
     added = F.filter("_added", lambda span: features(span).isin(*accepted)) if accepted else F.slice("_added", 1, 0)
     spans = F.transform(F.concat("_base", added), lambda span: F.struct(
         *[span[name].alias(name) for name in ("kind", "start", "end", "value")]))
-    return found.withColumn("personal_data", spans).drop("_base", "_added")
+    return found.select("doc_id", spans.alias("personal_data"))
