@@ -32,7 +32,8 @@ def _relink(links: DataFrame, larger: bool) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Component of every linked node: columns ``node`` and ``component`` (its smallest node).
+    """Component of every linked node: columns ``node`` and ``component``, its smallest node,
+    which has no row of its own.
 
     ``links`` has two columns of one sortable type; direction, repeats and
     links of a node to itself do not matter, links with a NULL are ignored.

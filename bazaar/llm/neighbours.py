@@ -1,7 +1,8 @@
 """Approximate nearest neighbours through a neighbour graph.
 
-Every vector starts with its nearest neighbours inside a random block of
-bounded size.  NN-descent then improves the graph: neighbours of a vector are likely
+Every vector first joins the cells of its nearest pivots, a bounded number of
+sampled vectors, and is linked to its nearest neighbours there; large cells are split at random.
+NN-descent then improves the graph: neighbours of a vector are likely
 neighbours of each other, so each round joins every vector's neighbours (in
 both directions) with their vectors, compares them with each other, and
 keeps the nearest ones found for each.  A query starts at its own place in the graph and
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 from bazaar.settings import ensure_checkpoint_dir
 
 DEGREE = 24  # links of each vector
-BLOCK = 2_000  # vectors compared with each other for the first graph
+BLOCK = 4_500  # vectors of one cell compared with each other for the first graph
+PIVOTS = 1_024  # pivots at most
+CELLS = 6  # cells that each vector joins
 CENTRES = 500  # vectors whose neighbourhoods are compared in one group
 PROPOSALS = 8  # new neighbours that one neighbourhood proposes to a vector
-ROUNDS = 4
+ROUNDS = 2
 HOPS = 3
-BEAM = 24  # vectors that a query follows in one hop
+BEAM = 128  # vectors that a query follows in one hop
 
 LINKS = "node long, near long, distance float"
 
@@ -36,8 +39,10 @@ def stacked(vectors: pd.Series) -> np.ndarray:
 
 
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances of every vector to every other; the same both ways round."""
-    return np.stack([((others - vector) ** 2).sum(1) for vector in vectors])
+    """Squared distances of every vector to every other."""
+    products = vectors @ others.T
+    lengths = (vectors ** 2).sum(1)[:, None] + (others ** 2).sum(1)
+    return np.maximum(lengths - 2 * products, 0, out=products)
 
 
 def is_usable(vector: Column) -> Column:
@@ -58,26 +63,46 @@ def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
             .withColumn("vector", packed("embedding")))
 
 
+def cells(nodes: DataFrame, count: int) -> DataFrame:
+    """Rows ``cell, part, node, vector``: each node in its nearest pivots' cells, in parts of bounded size."""
+    wanted = min(PIVOTS, max(1, CELLS * count // (BLOCK * 2 // 3)))
+    pivots = nodes.orderBy(F.xxhash64("node"), "node").limit(wanted).select("vector").collect()
+    shared = nodes.sparkSession.sparkContext.broadcast([bytes(row.vector) for row in pivots])
+
+    @F.pandas_udf("array<int>")
+    def nearest_pivots(vectors: pd.Series) -> pd.Series:
+        distances = squared_distances(stacked(vectors), stacked(pd.Series(shared.value)))
+        return pd.Series(list(np.argsort(distances, axis=1)[:, :CELLS].astype(np.int32)))
+
+    joined = nodes.select("node", "vector", F.explode(nearest_pivots("vector")).alias("cell")).checkpoint()
+    parts = joined.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    return (joined.join(F.broadcast(parts), "cell")
+            .select("cell", F.pmod(F.xxhash64("node", "cell"), "parts").alias("part"), "node", "vector"))
+
+
 def first_graph(nodes: DataFrame, count: int, degree: int) -> DataFrame:
-    """Link every node to its nearest ones within a random block."""
+    """Link every node to its nearest ones within its cells."""
     def link(block: pd.DataFrame) -> pd.DataFrame:
         ids, vectors = block["node"].to_numpy(), stacked(block["vector"])
         kept = min(degree, len(ids) - 1)
         if kept < 1:
             return pd.DataFrame({"node": [], "near": [], "distance": []}).astype("int64")
         parts = []
-        for start in range(0, len(ids), 100):
-            distances = squared_distances(vectors[start:start + 100], vectors)
+        for start in range(0, len(ids), 500):
+            distances = squared_distances(vectors[start:start + 500], vectors)
             rows = np.arange(len(distances))
             distances[rows, rows + start] = np.inf
             near = np.argpartition(distances, kept - 1, axis=1)[:, :kept]
-            parts.append(pd.DataFrame({"node": np.repeat(ids[start:start + 100], kept), "near": ids[near.ravel()],
+            parts.append(pd.DataFrame({"node": np.repeat(ids[start:start + 500], kept), "near": ids[near.ravel()],
                                        "distance": np.take_along_axis(distances, near, 1).ravel()}))
         return pd.concat(parts)
 
-    blocks = max(1, -(-count // BLOCK))
-    return (nodes.select("node", "vector", F.pmod(F.xxhash64("node"), F.lit(blocks)).alias("block"))
-            .groupBy("block").applyInPandas(link, LINKS))
+    if count <= BLOCK:
+        dealt = nodes.select(F.lit(0).alias("cell"), F.lit(0).alias("part"), "node", "vector")
+    else:
+        dealt = cells(nodes, count)
+    links = dealt.groupBy("cell", "part").applyInPandas(link, LINKS)
+    return nearest_links(links.groupBy("node", "near").agg(F.min("distance").alias("distance")), "node", degree)
 
 
 def nearest_links(links: DataFrame, by: str, degree: int) -> DataFrame:
@@ -123,13 +148,9 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS
     count = nodes.count()
     links = first_graph(nodes, count, degree).checkpoint()
     if count <= BLOCK:
-        return links  # one block has compared all pairs
-    length = links.agg(F.sum("distance")).first()[0]
+        return links  # all pairs have been compared
     for _ in range(rounds):
         links = descend(links, nodes, count, degree).checkpoint()
-        before, length = length, links.agg(F.sum("distance")).first()[0]
-        if length > 0.999 * before:
-            break
     return links
 
 

@@ -48,6 +48,8 @@ def apply_changes(store: TableStore, batch: str, tokenizer: str, inserted: DataF
     documents are all deleted are left out.  Tables without rows change
     nothing but still record the batch.  A store takes one batch at a time.
     """
+    if inserted is None and deleted is None:
+        raise ValueError("a batch inserts documents, deletes documents, or both")
     if not store.batch_published(batch):
         parts = [store.read(TABLE)]
         if inserted is not None:
@@ -56,8 +58,6 @@ def apply_changes(store: TableStore, batch: str, tokenizer: str, inserted: DataF
             counts = token_counts(deleted, tokenizer, folder)
             parts.append(counts.withColumns({name: -F.col(name) for name in SUMS}))
         parts = [part for part in parts if part is not None]
-        if not parts:
-            raise ValueError("a batch inserts documents, deletes documents, or both")
         changed = parts[0]
         for part in parts[1:]:
             changed = changed.unionByName(part)
