@@ -80,7 +80,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 2.
 
     The temperature is the one with the best likelihood.  Predictions are
     rejected below the score that ``kept_share`` of the right ones reach, and
-    never at one half or above.
+    never at one half or at one and a half times chance.
     """
     languages = tuple(sorted(set(labels)))
     truth = np.array([languages.index(label) for label in labels])
@@ -114,7 +114,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 2.
                       key=lambda t: -np.log(softmax(raw / t)[rows, truth[held]] + 1e-12).sum())
     chances = softmax(raw / temperature)
     right = chances.max(1)[chances.argmax(1) == truth[held]]
-    least = min(0.5, float(np.quantile(right, 1 - kept_share))) if len(right) else 0.0
+    least = min(0.5, 1.5 / len(languages), float(np.quantile(right, 1 - kept_share))) if len(right) else 0.0
     return LanguageModel(languages, model.scores, model.bias, temperature, least)
 
 
