@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import cleanse, keys
-from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, profiling, warehouse
+from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, operations, profiling, warehouse
 from bazaar.plans.conform import Mart
 from bazaar.settings import new_work_dir
 from bazaar.sources.raw import RawTables
@@ -250,6 +250,12 @@ def customers_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.customers_as_of(mart(spark, source_dir))
 
 
+def customer_second_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of every change of two deliveries, applied to one published customer history."""
+    store = TableStore(spark, new_work_dir(spark, "customer-deliveries"))
+    return history.customer_second_delivery(mart(spark, source_dir), store)
+
+
 # -- dashboard datasets -------------------------------------------------------
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered revenue per English category."""
@@ -436,3 +442,34 @@ def preview_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered revenue, orders, review score and late share per seller."""
     return insights.seller_scorecard(mart(spark, source_dir))
+
+
+# -- operations ---------------------------------------------------------------
+def carrier_lane_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time share and transit time per carrier and customer state."""
+    return operations.carrier_lane_performance(mart(spark, source_dir))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments differ from the price and freight of their lines."""
+    return operations.payment_reconciliation(mart(spark, source_dir))
+
+
+def overdue_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open orders past their promised day, with the carrier holding them."""
+    return operations.overdue_orders(mart(spark, source_dir))
+
+
+def delivery_bottlenecks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours per customer state and stage between purchase and delivery."""
+    return operations.delivery_bottlenecks(mart(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returning customers and revenue by month of first purchase."""
+    return operations.cohort_retention(mart(spark, source_dir))
+
+
+def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight and delivery time by distance between seller and customer."""
+    return operations.freight_by_distance(mart(spark, source_dir))

@@ -14,29 +14,27 @@ attributes>, seq, <effective date>``.  Each change, per key in ``seq`` order:
   a new version opens that day with the change's values; attributes the change
   table lacks are carried forward from the version it replaces.
 
-Whether a change is rejected depends on which earlier changes were accepted,
-so each key's changes are applied in order.  Spark hash-partitions the
-current versions and changes by key and sorts them by (key, seq); a small scan
-then walks each partition in Arrow batches, holding only the state of the key
-it is on.  Everything else (deduplication, payload packing, assembling the
-new table) stays in Spark.  Keys the change table does not touch pass through
-without entering the scan.
-
-A change whose ``seq`` is not above the ``source_seq`` of the key's versions has
-already been applied and is skipped, so replaying a batch adds no versions.
+Every change gets an outcome, in whatever order it arrives.  ``seq`` orders the
+changes of one delivery; to run a delivery again safely, pass the outcomes that
+are already stored for it as ``applied``.
+
+Most keys receive their changes in date order.  None of these can be
+rejected, so comparing each change with the one before it decides everything,
+in window functions.  Only for keys with a change dated before an earlier one does
+the outcome depend on which changes were accepted; a small scan walks those keys'
+changes in order, in Arrow batches, and returns the rejected ones.  Keys the
+change table does not touch pass through.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bazaar.settings import ensure_checkpoint_dir
 
@@ -79,129 +77,89 @@ def scd2_as_of(history: DataFrame, key: str, as_of: _dt.date) -> DataFrame:
 @dataclass
 class MergeResult:
     history: DataFrame   # the complete new history table
-    outcomes: DataFrame  # one row per change: key, seq, outcome, reason
-
-
-_SCAN_SCHEMA = ("k {ktype}, ord bigint, kind string, outcome string, reason string, "
-                "version int, effective_start_date date, effective_end_date date, is_current boolean, "
-                "source_seq bigint, payload string")
-
-
-def _scan(rows: Iterator[pd.DataFrame], null_safe: bool) -> Iterator[pd.DataFrame]:
-    """Walk (key, order)-sorted events; emit version rows and per-change outcomes."""
-    key = object()
-    cur = None      # dict for the key's open version
-    last_seq = None
-
-    def flush(out):
-        if cur is not None:
-            out.append(dict(k=key, ord=cur["order"], kind="version", outcome=None, reason=None,
-                            version=cur["version"], effective_start_date=cur["start"],
-                            effective_end_date=None, is_current=True, source_seq=cur["seq"],
-                            payload=cur["payload"]))
-
-    for batch in rows:
-        out: list[dict] = []
-        for r in batch.itertuples(index=False):
-            if r.k != key:
-                flush(out)
-                key, cur, last_seq = r.k, None, None
-            if r.is_state:
-                cur = dict(order=r.ord, version=int(r.ver), start=r.dt, fp=r.fp,
-                           has_null=bool(r.has_null), payload=r.payload,
-                           seq=None if pd.isna(r.src_seq) else int(r.src_seq))
-                last_seq = r.max_seq if not pd.isna(r.max_seq) else None
-                continue
-            if last_seq is not None and r.ord <= last_seq:
-                continue  # applied by an earlier batch
-            outcome = dict(k=key, ord=r.ord, kind="outcome", reason=None, version=-1,
-                           effective_start_date=None, effective_end_date=None, is_current=None,
-                           source_seq=None, payload=None)
-            if cur is None:
-                outcome["outcome"] = "new"
-                cur = dict(order=r.ord, version=1, start=r.dt, fp=r.fp,
-                           has_null=bool(r.has_null), payload=r.payload, seq=int(r.ord))
-            elif r.dt < cur["start"]:
-                outcome["outcome"], outcome["reason"] = "rejected", "before_current_start"
-            else:
-                same = r.fp == cur["fp"] and (null_safe or not (r.has_null or cur["has_null"]))
-                if same:
-                    outcome["outcome"] = "unchanged"
-                else:
-                    outcome["outcome"] = "changed"
-                    out.append(dict(k=key, ord=cur["order"], kind="version", outcome=None,
-                                    reason=None, version=cur["version"],
-                                    effective_start_date=cur["start"], effective_end_date=r.dt,
-                                    is_current=False, source_seq=cur["seq"], payload=cur["payload"]))
-                    payload = json.loads(cur["payload"])
-                    payload.update(json.loads(r.payload))
-                    cur = dict(order=r.ord, version=cur["version"] + 1, start=r.dt, fp=r.fp,
-                               has_null=bool(r.has_null), payload=json.dumps(payload),
-                               seq=int(r.ord))
-            out.append(outcome)
-        if out:
-            yield pd.DataFrame(out)
-    last: list[dict] = []
-    flush(last)
-    if last:
-        yield pd.DataFrame(last)
+    outcomes: DataFrame  # one row per change: key, seq, outcome, reason, version after it
+
+
+def _rejections(batches: Iterator[pd.DataFrame], null_safe: bool) -> Iterator[pd.DataFrame]:
+    """Changes dated before the version that is current when they arrive, from rows sorted by key and order."""
+    key, start, values, has_null = None, None, None, False
+    for batch in batches:
+        rejected = []
+        for row in batch.itertuples(index=False):
+            if row.k != key:
+                key, start = row.k, None
+            if start is not None and row.dt < start:
+                rejected.append((row.k, row.ord))
+            elif start is None or row.fp != values or not (null_safe or not (row.has_null or has_null)):
+                start, values, has_null = row.dt, row.fp, row.has_null
+        yield pd.DataFrame(rejected, columns=["k", "ord"])
 
 
 def scd2_merge(history: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str],
-               seq: str = "seq", effective: str = "effective_date", null_safe: bool = True) -> MergeResult:
+               seq: str = "seq", effective: str = "effective_date", null_safe: bool = True,
+               applied: DataFrame | None = None) -> MergeResult:
     """Apply ``changes`` to ``history`` (see the module documentation)."""
     attributes = [c for c in history.columns if c not in (key, *HISTORY_COLUMNS)]
-    delta_attrs = [c for c in attributes if c in changes.columns]
-    attr_schema = StructType([history.schema[c] for c in attributes])
-
     # Tracked values as one exact text (NULL kept as null) and whether any is NULL.
     fingerprint = F.to_json(F.struct(*[F.col(c) for c in tracked]), {"ignoreNullFields": "false"})
     has_null = F.greatest(*[F.col(c).isNull() for c in tracked], F.lit(False))
 
     changes = changes.distinct()  # rows equal in seq are copies
-    rejected_null = changes.where(F.col(key).isNull()).select(
-        F.col(key), F.col(seq), F.lit("rejected").alias("outcome"), F.lit("null_key").alias("reason"))
+    if applied is not None:
+        changes = changes.join(applied.select(seq).distinct(), seq, "left_anti")
+    without_key = changes.where(F.col(key).isNull()).select(
+        F.col(key), F.col(seq).cast("bigint").alias(seq), F.lit("rejected").alias("outcome"),
+        F.lit("null_key").alias("reason"), F.lit(None).cast("int").alias("version"))
     changes = changes.where(F.col(key).isNotNull())
     touched = changes.select(key).distinct()
 
-    current = history.where(F.col("is_current"))
-    applied = history.groupBy(key).agg(F.max("source_seq").alias("_max_seq"))
-    state = (current.join(touched, key, "left_semi").join(applied, key, "left")
-             .select(F.col(key).alias("k"), F.lit(True).alias("is_state"),
-                     F.lit(-(1 << 62)).cast("bigint").alias("ord"),
-                     F.col("effective_start_date").alias("dt"),
-                     F.col("version").alias("ver"), F.col("source_seq").alias("src_seq"),
-                     F.col("_max_seq").alias("max_seq"), fingerprint.alias("fp"),
-                     has_null.alias("has_null"),
-                     F.to_json(F.struct(*attributes), {"ignoreNullFields": "false"}).alias("payload")))
+    state = (history.where(F.col("is_current")).join(touched, key, "left_semi")
+             .select(F.col(key).alias("k"), F.lit(0).alias("turn"), F.lit(0).cast("bigint").alias("ord"),
+                     F.col("effective_start_date").alias("dt"), F.col("version").alias("base"), "source_seq",
+                     fingerprint.alias("fp"), has_null.alias("has_null"), *attributes))
     events = changes.select(
-        F.col(key).alias("k"), F.lit(False).alias("is_state"), F.col(seq).cast("bigint").alias("ord"),
-        F.col(effective).cast("date").alias("dt"), F.lit(-1).alias("ver"),
-        F.lit(None).cast("bigint").alias("src_seq"), F.lit(None).cast("bigint").alias("max_seq"),
-        fingerprint.alias("fp"), has_null.alias("has_null"),
-        F.to_json(F.struct(*delta_attrs), {"ignoreNullFields": "false"}).alias("payload"))
+        F.col(key).alias("k"), F.lit(1).alias("turn"), F.col(seq).cast("bigint").alias("ord"),
+        F.col(effective).cast("date").alias("dt"), F.lit(None).cast("int").alias("base"),
+        F.col(seq).cast("bigint").alias("source_seq"), fingerprint.alias("fp"), has_null.alias("has_null"),
+        *[c for c in attributes if c in changes.columns])
+    ordered = Window.partitionBy("k").orderBy("turn", "ord")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    ensure_checkpoint_dir(history.sparkSession)
+    lined_up = (state.unionByName(events, allowMissingColumns=True)
+                .withColumn("late", F.coalesce(F.col("dt") < F.max("dt").over(before), F.lit(False))).checkpoint())
 
     key_type = history.schema[key].dataType.simpleString()
-    # The scan feeds both the new history and the outcomes: checkpoint it once
-    # (in the shared checkpoint folder) so it is neither run twice nor rerun
-    # from the raw changes after a lost executor.
-    ensure_checkpoint_dir(history.sparkSession)
-    scanned = (state.unionByName(events)
-               .repartition("k").sortWithinPartitions("k", "ord")
-               .mapInPandas(lambda it: _scan(it, null_safe), _SCAN_SCHEMA.format(ktype=key_type))
-               .checkpoint(eager=True))
-
-    parsed = F.from_json("payload", attr_schema)
-    new_versions = (scanned.where(F.col("kind") == "version")
-                    .select(F.col("k").alias(key), "version", parsed.alias("_p"),
-                            "effective_start_date", "effective_end_date", "is_current", "source_seq")
-                    .select(key, "version", *[F.col("_p." + c).alias(c) for c in attributes],
-                            "effective_start_date", "effective_end_date", "is_current", "source_seq"))
+    rejected = (lined_up.join(lined_up.where("late").select("k").distinct(), "k", "left_semi")
+                .select("k", "turn", "ord", "dt", "fp", "has_null")
+                .repartition("k").sortWithinPartitions("k", "turn", "ord").drop("turn")
+                .mapInPandas(lambda rows: _rejections(rows, null_safe), f"k {key_type}, ord bigint")
+                .withColumns({"turn": F.lit(1), "is_rejected": F.lit(True)}))
+
+    # The last accepted row before each change holds the current version's tracked values.
+    accepted = F.when(F.col("is_rejected").isNull(), F.struct("fp", "has_null"))
+    same = (F.col("current.fp") == F.col("fp")) & (
+        F.lit(null_safe) | ~(F.col("has_null") | F.col("current.has_null")))
+    outcome = (F.when(F.col("turn") == 0, F.lit("state")).when(F.col("is_rejected"), "rejected")
+               .when(F.col("current").isNull(), "new").when(same, "unchanged").otherwise("changed"))
+    opens = F.col("outcome").isin("new", "changed")
+    carried = {c: F.first(c).over(so_far) for c in attributes if c not in changes.columns}
+    judged = (lined_up.join(rejected, ["k", "turn", "ord"], "left")
+              .withColumn("current", F.last(accepted, ignorenulls=True).over(before))
+              .withColumn("outcome", outcome)
+              .withColumns({"version": (F.coalesce(F.first("base").over(so_far), F.lit(0))
+                                        + F.sum(opens.cast("int")).over(so_far)).cast("int"), **carried})
+              .checkpoint())
+
+    end = F.lead("dt").over(Window.partitionBy("k").orderBy("version"))
+    versions = (judged.where(opens | (F.col("turn") == 0))
+                .withColumns({"effective_start_date": F.col("dt"), "effective_end_date": end})
+                .withColumn("is_current", F.col("effective_end_date").isNull())
+                .withColumnRenamed("k", key))
     kept = history.join(touched, key, "left_anti").unionByName(
         history.where(~F.col("is_current")).join(touched, key, "left_semi"))
     columns = history.columns
-    new_history = kept.select(*columns).unionByName(new_versions.select(*columns))
-    outcomes = (scanned.where(F.col("kind") == "outcome")
-                .select(F.col("k").alias(key), F.col("ord").alias(seq), "outcome", "reason")
-                .unionByName(rejected_null))
-    return MergeResult(new_history, outcomes)
+    outcomes = judged.where("turn = 1").select(
+        F.col("k").alias(key), F.col("ord").alias(seq), "outcome",
+        F.when(F.col("is_rejected"), "before_current_start").alias("reason"), "version")
+    return MergeResult(kept.select(*columns).unionByName(versions.select(*columns)), outcomes.unionByName(without_key))

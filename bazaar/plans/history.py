@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bazaar.operators.cleanse import clean_products
 from bazaar.operators.scd import MergeResult, scd2_as_of, scd2_current, scd2_history, scd2_merge
@@ -38,11 +39,11 @@ def customer_history_start(mart: Mart, load_date: _dt.date = LOAD_DATE) -> DataF
     return scd2_history(people, load_date)
 
 
-def apply_customer_changes(history: DataFrame, updates: DataFrame) -> MergeResult:
+def apply_customer_changes(history: DataFrame, updates: DataFrame, applied: DataFrame | None = None) -> MergeResult:
     """City and state are tracked; a new unique id alone is not a change."""
     changes = updates.select("customer_id", "customer_unique_id", "customer_city", "customer_state",
                              "seq", "effective_date")
-    return scd2_merge(history, changes, "customer_id", ["customer_city", "customer_state"])
+    return scd2_merge(history, changes, "customer_id", ["customer_city", "customer_state"], applied=applied)
 
 
 def customer_merge(mart: Mart) -> MergeResult:
@@ -50,11 +51,30 @@ def customer_merge(mart: Mart) -> MergeResult:
 
 
 def publish_history(store: TableStore, name: str, result: MergeResult, batch: str | None = None) -> DataFrame:
-    """Publish the new history and the change outcomes (rejections with their reason) together."""
+    """Publish the new history and the change outcomes (rejections with their reason) together.
+
+    ``store.read_all(f"{name}_changes")`` returns the outcomes of all batches.
+    """
     store.publish({name: result.history, f"{name}_changes": result.outcomes}, batch=batch)
     return store.read(name)
 
 
+def customer_second_delivery(mart: Mart, store: TableStore) -> DataFrame:
+    """Apply two deliveries of customer changes one after the other; the outcome of every change of both.
+
+    Each delivery has its own seq numbers.  The history is published after
+    each; a delivery that was published before is not applied again.
+    """
+    deliveries = {1: "customer_updates", 2: "customer_corrections"}
+    for number, name in deliveries.items():
+        if not store.batch_published(name):
+            history = store.read("dim_customer") or customer_history_start(mart)
+            merged = apply_customer_changes(history, mart.raw[name])
+            outcomes = merged.outcomes.withColumn("delivery", F.lit(number))
+            publish_history(store, "dim_customer", MergeResult(merged.history, outcomes), batch=name)
+    return store.read_all("dim_customer_changes").select("delivery", "seq", "customer_id", "outcome", "version")
+
+
 def customer_versions(history: DataFrame) -> DataFrame:
     return history.select(*CUSTOMER_VERSION_COLUMNS)
 
@@ -108,6 +128,3 @@ def product_versions_with_category(mart: Mart, history: DataFrame) -> DataFrame:
     """Product versions with their category key resolved afresh by source name."""
     return lookup_key(history, dim_category(mart), "product_category_name", "product_category_name",
                       "category_key", UNKNOWN)
-
-
-

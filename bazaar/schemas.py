@@ -66,6 +66,10 @@ RAW_DDL = {
         "customer_id string, customer_unique_id string, customer_city string, customer_state string, "
         "seq bigint, effective_date date"
     ),
+    "customer_corrections": (
+        "customer_id string, customer_unique_id string, customer_city string, customer_state string, "
+        "seq bigint, effective_date date"
+    ),
 }
 
 # The eleven tables a warehouse build reads (the change feed is applied later).
@@ -88,6 +92,7 @@ NATURAL_KEYS = {
     "warehouses": ("warehouse_id",),
     "shipments": ("shipment_id",),
     "customer_updates": ("seq",),
+    "customer_corrections": ("seq",),
 }
 
 PRODUCT_ATTRIBUTES = (

@@ -93,6 +93,13 @@ class TableStore:
         path = self.current_path(name)
         return self.spark.read.parquet(path) if path else None
 
+    def read_all(self, name: str) -> DataFrame | None:
+        """Rows of every published version of ``name``: a log to which each publication adds."""
+        pubs = self.publications()
+        paths = [] if pubs is None else [
+            r.path for r in pubs.where(F.col("table_name") == name).select("path").distinct().collect()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def register_views(self, prefix: str = "") -> list[str]:
         """Register the current version of every published table as a temporary view,
         so the star can be queried with ``spark.sql``."""
@@ -126,12 +133,16 @@ def write_clustered(df: DataFrame, table: str, path: str, key: str, buckets: int
     without a shuffle, and the sort inside each file lets Parquet row-group
     statistics skip data for lookups by key.
     """
-    (df.write.mode("errorifexists").option("path", path)
+    # Dealt out as the buckets are, each bucket is written by one task into one file.
+    (df.repartition(buckets, key).write.mode("errorifexists").option("path", path)
      .bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(table))
     return df.sparkSession.table(table)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
-    """Store ``df`` partitioned by ``column`` so filters on it read only matching folders."""
+    """Store ``df`` partitioned by ``column`` so filters on it read only matching folders.
+
+    The returned table has the columns and types of ``df``.
+    """
     df.write.mode("errorifexists").partitionBy(column).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -2,12 +2,13 @@
 
 Each micro-batch is merged into the current published history with
 :func:`bazaar.operators.scd.scd2_merge` and published as a new table version
-tagged with the batch id.  A replayed batch finds its tag and does nothing;
-changes already applied (seq not above a key's applied seq) are skipped by the
-merge itself, so the final history does not depend on batch boundaries.
+tagged with the batch id.  A replayed batch finds its tag and does nothing, and
+changes repeated across batches are skipped by their stored outcomes.  The
+outcomes of all batches stay readable as one log.
 
-Change files must arrive in seq order (a file stream takes files in
+Files should arrive in seq order (a file stream takes files in
 modification-time order); within a micro-batch changes are sorted by seq.
+A change that arrives later is judged against the history of that time.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from bazaar.sources.store import TableStore
 from bazaar.streaming.sources import run_available, table_stream
 
 HISTORY = "dim_customer"
+OUTCOMES = "change_outcomes"
 
 
 def ensure_start(store: TableStore, customers: DataFrame) -> None:
@@ -36,8 +38,8 @@ def apply_batch(store: TableStore, changes: DataFrame, batch_id: int) -> None:
     if store.batch_published(tag):
         return
     current = store.read(HISTORY)
-    merged = apply_customer_changes(current, changes)
-    store.publish({HISTORY: merged.history, "change_outcomes": merged.outcomes}, batch=tag)
+    merged = apply_customer_changes(current, changes, store.read_all(OUTCOMES))
+    store.publish({HISTORY: merged.history, OUTCOMES: merged.outcomes}, batch=tag)
 
 
 def stream_customer_changes(spark: SparkSession, landing_dir: str, customers: DataFrame, store_dir: str,

@@ -12,7 +12,7 @@ from bazaar import jobs
 from tests.oracle import assert_same, data_dir
 
 MODULES = ["bazaar.plans.analytics", "bazaar.plans.profiling", "bazaar.plans.dimensions",
-           "bazaar.plans.facts", "bazaar.plans.dashboard", "bazaar.plans.insights",
+           "bazaar.plans.facts", "bazaar.plans.dashboard", "bazaar.plans.insights", "bazaar.plans.operations",
            "bazaar.plans.warehouse", "bazaar.streaming.order_ingest", "bazaar.streaming.monthly_sales"]
 
 

@@ -113,8 +113,22 @@ def test_replaying_a_batch_adds_no_versions(spark):
     delta = spark.createDataFrame(
         [(c["k"], c["city"], c["state"], c["uid"], c["seq"], c["eff"]) for c in CHANGES],
         "k string, city string, state string, uid string, seq bigint, eff date")
-    again = scd2_merge(first.history, delta, "k", ["city", "state"], effective="eff").history
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.history.collect()))
+    again = scd2_merge(first.history, delta, "k", ["city", "state"], effective="eff", applied=first.outcomes)
+    assert sorted(map(tuple, again.history.collect())) == sorted(map(tuple, first.history.collect()))
+    assert again.outcomes.count() == 0
+
+
+def test_every_change_of_later_batches_gets_an_outcome(spark):
+    big = 2 ** 53
+    first = [dict(k="c1", city="B", state="X", uid="u1", seq=big + 3, eff=D(2024, 1, 5))]
+    later = [("c1", "C", "X", "u1", big + 4, D(2024, 1, 6)), ("c1", "D", "X", "u1", 1, D(2024, 1, 7)),
+             ("c1", "E", "X", "u1", 2, D(2024, 1, 1)), ("c9", "F", "X", "u1", big + 3, D(2024, 1, 1))]
+    _, _, result = run_merge(spark, START, first, ["city", "state"], ATTRS)
+    delta = spark.createDataFrame(later, "k string, city string, state string, uid string, seq bigint, eff date")
+    again = scd2_merge(result.history, delta, "k", ["city", "state"], effective="eff")
+    found = {(r.k, r.seq): (r.outcome, r.version) for r in again.outcomes.collect()}
+    assert found == {("c1", 1): ("changed", 3), ("c1", 2): ("rejected", 3), ("c1", big + 4): ("rejected", 3),
+                     ("c9", big + 3): ("new", 1)}
 
 
 def _given(scale):
@@ -170,3 +184,27 @@ def test_current_and_as_of_match_the_model(spark, scale):
     want_as_of = sorted((k, uid, city, state) for k, (v, uid, city, state) in best.items())
     got_as_of = sorted(tuple(r) for r in jobs.customers_as_of(spark, data_dir(scale)).collect())
     assert got_as_of == want_as_of
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_two_deliveries_match_a_plain_loop(spark, scale):
+    start, first = _given(scale)
+    rows = pq.read_table(f"{data_dir(scale)}/customer_corrections.parquet").to_pylist()
+    second = [dict(k=u["customer_id"], city=u["customer_city"], state=u["customer_state"], seq=u["seq"],
+                   eff=u["effective_date"]) for u in rows]
+    current = {s["k"]: (D(2021, 9, 1), s["city"], s["state"], 1) for s in start}
+    expected = {}
+    for delivery, changes in ((1, first), (2, second)):
+        for c in sorted({c["seq"]: c for c in changes}.values(), key=lambda c: c["seq"]):
+            day, city, state, version = current.get(c["k"], (None, None, None, 0))
+            if version and c["eff"] < day:
+                outcome = "rejected"
+            elif version and (city, state) == (c["city"], c["state"]):
+                outcome = "unchanged"
+            else:
+                outcome, version = ("changed" if version else "new"), version + 1
+                current[c["k"]] = (c["eff"], c["city"], c["state"], version)
+            expected[delivery, c["seq"]] = (c["k"], outcome, version)
+    found = jobs.customer_second_delivery(spark, data_dir(scale)).collect()
+    assert {(r.delivery, r.seq): (r.customer_id, r.outcome, r.version) for r in found} == expected
+    assert len(found) == len(expected)

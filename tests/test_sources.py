@@ -1,15 +1,19 @@
 """Typed reads, CSV round trips and versioned publishing."""
 
+import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from bazaar.operators.scd import scd2_current, scd2_history
 from bazaar.schemas import ddl_schema
+from bazaar.settings import new_work_dir
 from bazaar.sources.csv import read_csv, write_csv
 from bazaar.sources.raw import SchemaMismatch, read_raw
-from bazaar.sources.store import TableStore
+from bazaar.sources.store import TableStore, write_clustered, write_partitioned
 from tests.oracle import data_dir
 
 
@@ -78,3 +82,24 @@ def test_published_tables_as_sql_views(spark):
     store.publish({"dim_a": spark.createDataFrame([(1,), (2,)], "x int")})
     assert store.register_views("mart_") == ["mart_dim_a"]
     assert spark.sql("SELECT SUM(x) AS s FROM mart_dim_a").first().s == 3
+
+
+def test_stored_layouts_read_back_as_written(spark):
+    history = scd2_history(spark.createDataFrame([("a", "01"), ("b", None)], "k string, zip string"), dt.date(2024, 1, 1))
+    folder = new_work_dir(spark, "layouts")
+    for column in ("is_current", "zip"):
+        stored = write_partitioned(history, f"{folder}/{column}", column)
+        assert stored.dtypes == history.dtypes
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, history.collect()))
+        assert scd2_current(stored).count() == 2
+    rows = spark.range(1000).repartition(7)
+    clustered = write_clustered(rows, f"clustered_{uuid.uuid4().hex}", f"{folder}/clustered", "id", 4)
+    assert clustered.count() == 1000 and len(clustered.inputFiles()) <= 4
+
+
+def test_a_log_keeps_every_publication(spark):
+    store = TableStore(spark, new_work_dir(spark, "log"))
+    assert store.read_all("log") is None
+    for number in (1, 2):
+        store.publish({"log": spark.range(number)})
+    assert store.read_all("log").count() == 3
