@@ -1,5 +1,5 @@
 """Column expressions shared by the jobs; all built-in, JVM-side functions."""
 
-from bazaar.functions.exprs import day_name_padded, div_round, pct_round, seconds_between
+from bazaar.functions.exprs import day_name_padded, div_round, pct_round
 
-__all__ = ["day_name_padded", "div_round", "pct_round", "seconds_between"]
+__all__ = ["day_name_padded", "div_round", "pct_round"]

@@ -32,11 +32,6 @@ def pct_round(part, whole, places: int = 2) -> Column:
     return div_round(_col(part).cast("decimal(20,0)") * F.lit(100), whole, places)
 
 
-def seconds_between(start, end) -> Column:
-    """``end - start`` in seconds as a double, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(1e6)
-
-
 def day_name_padded(date_col) -> Column:
     """English day name right-padded with spaces to nine characters ('Sunday   ')."""
     return F.rpad(F.date_format(_col(date_col), "EEEE"), 9, " ")

@@ -108,11 +108,6 @@ class Mart:
         """Loaded order lines with the columns of their order."""
         return self.items.join(self.orders, "order_id")
 
-    @cached_property
-    def delivered_lines(self) -> DataFrame:
-        """Loaded lines of delivered orders with the columns of their order."""
-        return self.items.join(self.delivered_orders, "order_id")
-
     def per_order(self, orders: DataFrame, *aggs, by: tuple = ()) -> DataFrame:
         """Aggregate items per (order_id, *by) first, then attach the given orders' columns.
 

@@ -95,23 +95,6 @@ NATURAL_KEYS = {
     "customer_corrections": ("seq",),
 }
 
-PRODUCT_ATTRIBUTES = (
-    "product_name_length", "product_description_length", "product_photos_qty",
-    "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
-)
-
-WAREHOUSE_DDL = {
-    "dim_customer": (
-        "customer_key bigint, customer_id string, customer_unique_id string, customer_city string, "
-        "customer_state string, effective_start_date date, effective_end_date date, is_current boolean"
-    ),
-    "dim_date": (
-        "date_key bigint, full_date date, year int, quarter int, month int, day int, "
-        "day_of_week string, is_weekend boolean"
-    ),
-}
-
-
 _SIMPLE_TYPES = {
     "string": StringType(), "int": IntegerType(), "bigint": LongType(), "double": DoubleType(),
     "date": DateType(), "timestamp_ntz": TimestampNTZType(), "boolean": BooleanType(),

@@ -16,8 +16,6 @@ from pyspark.sql import SparkSession
 
 # Load date that opens every first dimension version.
 LOAD_DATE = _dt.date(2021, 9, 1)
-# Day on which the stand-in change batches of warehouses and products apply.
-BATCH_DATE = _dt.date(2024, 9, 1)
 # Reference day of churn reports.
 CHURN_AS_OF = _dt.date(2024, 9, 1)
 # Days without a delivered order after which a customer counts as churned.
