@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import cleanse, keys
-from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, operations, profiling, warehouse
+from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, operations, profiling, reports, warehouse
 from bazaar.plans.conform import Mart
 from bazaar.settings import new_work_dir
 from bazaar.sources.raw import RawTables
@@ -256,6 +256,12 @@ def customer_second_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.customer_second_delivery(mart(spark, source_dir), store)
 
 
+def orders_by_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with the address their customer had when buying."""
+    store = TableStore(spark, new_work_dir(spark, "customer-versions"))
+    return history.orders_by_customer_version(mart(spark, source_dir), store)
+
+
 # -- dashboard datasets -------------------------------------------------------
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered revenue per English category."""
@@ -368,6 +374,13 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.publish_star(mart(spark, source_dir), store)
 
 
+def warehouse_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star, then answer the ten analytic questions from it and store the answers."""
+    store = TableStore(spark, new_work_dir(spark, "reports"))
+    warehouse.publish_star(mart(spark, source_dir), store)
+    return reports.warehouse_reports(store)
+
+
 def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star, then export raw and warehouse tables as headed CSV folders."""
     root = new_work_dir(spark, "export")
@@ -396,6 +409,11 @@ def write_partitioned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.write_partitioned_tables(mart(spark, source_dir), new_work_dir(spark, "partitioned"))
 
 
+def write_partitioned_orders_pruning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store orders by status and report which files a delivered-only read opens."""
+    return warehouse.delivered_read_report(mart(spark, source_dir), new_work_dir(spark, "pruning"))
+
+
 def migrate_snowflake_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star, then migrate products and sellers to snowflaked keys; report coverage."""
     store = TableStore(spark, new_work_dir(spark, "snowflake"))

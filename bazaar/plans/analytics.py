@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import div_round, pct_round
 from bazaar.operators.baskets import order_baskets, pair_counts
 from bazaar.operators.keys import top_fraction
-from bazaar.plans.conform import Mart, purchase_calendar
+from bazaar.plans.conform import Mart
 from bazaar.plans.sql_parts import div_round_sql, pct_round_sql, with_loaded
 from bazaar.settings import CHURN_AS_OF, CHURN_DAYS
 
@@ -123,8 +123,7 @@ def _delivered_shipments(mart: Mart, calendar_only: bool) -> DataFrame:
         "order_id", "customer_state",
         F.to_date("order_estimated_delivery_date").alias("estimated_date"))
     if calendar_only:
-        calendar = F.broadcast(purchase_calendar(mart.raw["shop_orders"]))
-        orders = orders.join(calendar.withColumnRenamed("full_date", "estimated_date"),
+        orders = orders.join(mart.calendar.withColumnRenamed("full_date", "estimated_date"),
                              "estimated_date", "left_semi")
     return mart.shipments.join(orders, "order_id")
 

@@ -87,6 +87,24 @@ class Mart:
         """Loaded orders with status 'delivered'."""
         return self._orders(DELIVERED)
 
+    @cached_property
+    def order_ids(self) -> DataFrame:
+        """(order_id) of the loaded orders."""
+        return self.orders.select("order_id")
+
+    def on_loaded_orders(self, orders: DataFrame) -> Mart:
+        """The same raw tables, with the loaded orders taken from an order fact that is already stored."""
+        mart = Mart(self.raw)
+        mart.order_ids = orders.select("order_id")
+        return mart
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """Distinct purchase dates over all raw order rows, any status or customer."""
+        # One row per day of the order history: safe to broadcast.
+        return F.broadcast(self.raw["shop_orders"]
+                           .select(F.to_date("order_purchase_timestamp").alias("full_date")).distinct())
+
     @cached_property
     def items(self) -> DataFrame:
         """Distinct order lines whose product and seller exist; the order is not checked yet.
@@ -119,19 +137,19 @@ class Mart:
     @cached_property
     def payments(self) -> DataFrame:
         return unique_rows(self.raw["order_payments"], "order_payments").join(
-            self.orders.select("order_id"), "order_id", "left_semi")
+            self.order_ids, "order_id", "left_semi")
 
     @cached_property
     def reviews(self) -> DataFrame:
         return unique_rows(self.raw["order_reviews"], "order_reviews").join(
-            self.orders.select("order_id"), "order_id", "left_semi")
+            self.order_ids, "order_id", "left_semi")
 
     @cached_property
     def shipments(self) -> DataFrame:
         """Loaded shipments: order loaded, warehouse known."""
         return (unique_rows(self.raw["shipments"], "shipments")
                 .join(self.warehouses.select("warehouse_id"), "warehouse_id", "left_semi")
-                .join(self.orders.select("order_id"), "order_id", "left_semi"))
+                .join(self.order_ids, "order_id", "left_semi"))
 
     # -- derived lookups ------------------------------------------------
     def product_english(self, untranslated_as_unknown: bool) -> DataFrame:
@@ -152,11 +170,6 @@ class Mart:
         return joined.select("product_id", name.alias("english")).where(F.col("english").isNotNull())
 
 
-def purchase_calendar(orders_raw: DataFrame) -> DataFrame:
-    """Distinct purchase dates over all raw order rows, any status or customer."""
-    return orders_raw.select(F.to_date("order_purchase_timestamp").alias("full_date")).distinct()
-
-
 def zip_points(mart: Mart) -> DataFrame:
     """Per zip prefix its smallest (lat, lng, city, state) point, coordinates to six places."""
     point = F.min(F.struct("geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"))

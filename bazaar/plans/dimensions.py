@@ -17,7 +17,7 @@ from bazaar.functions import day_name_padded
 from bazaar.operators.cleanse import clean_products
 from bazaar.operators.keys import assign_keys
 from bazaar.operators.scd import scd2_init
-from bazaar.plans.conform import UNKNOWN, Mart, purchase_calendar, zip_points
+from bazaar.plans.conform import UNKNOWN, Mart, zip_points
 from bazaar.settings import LOAD_DATE
 
 
@@ -119,7 +119,7 @@ def calendar_attributes(dates: DataFrame) -> DataFrame:
 
 def dim_date(mart: Mart) -> DataFrame:
     """Calendar of the days on which orders were purchased (any status)."""
-    return calendar_attributes(purchase_calendar(mart.raw["shop_orders"]))
+    return calendar_attributes(mart.calendar)
 
 
 def dim_date_dense(mart: Mart) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.operators.keys import assign_keys
-from bazaar.plans.conform import Mart, purchase_calendar, unique_rows
+from bazaar.plans.conform import Mart, unique_rows
 from bazaar.plans.sql_parts import with_loaded
 
 ORDER_DATE_ROLES = {
@@ -37,9 +37,8 @@ def _resolve_roles(df: DataFrame, calendar: DataFrame, roles: dict[str, str]) ->
 
 def fact_orders(mart: Mart) -> DataFrame:
     """Loaded orders with the four role dates resolved against the calendar."""
-    calendar = purchase_calendar(mart.raw["shop_orders"])
     orders = mart.orders.select("order_id", "customer_id", "order_status", *ORDER_DATE_ROLES.values())
-    resolved = _resolve_roles(orders, calendar, ORDER_DATE_ROLES)
+    resolved = _resolve_roles(orders, mart.calendar, ORDER_DATE_ROLES)
     return assign_keys(resolved, ["order_id"], "order_key").select(
         "order_key", "order_id", "customer_id", "order_status", *ORDER_DATE_ROLES)
 
@@ -57,7 +56,7 @@ FROM o
 
 def fact_order_items(mart: Mart) -> DataFrame:
     """Loaded order lines with price and freight as given."""
-    lines = mart.items_of(mart.orders).select(
+    lines = mart.items_of(mart.order_ids).select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     return assign_keys(lines, ["order_id", "order_item_id"], "order_item_key").select(
         "order_item_key", "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
@@ -85,11 +84,10 @@ FROM order_payments WHERE order_id IN (SELECT order_id FROM o)
 
 def fact_reviews(mart: Mart) -> DataFrame:
     """Reviews of loaded orders; the creation date resolved against the calendar."""
-    calendar = purchase_calendar(mart.raw["shop_orders"])
     reviews = mart.reviews.select("review_id", "order_id", "review_score",
                                   F.col("review_comment_message").alias("review_comment"),
                                   "review_creation_date")
-    resolved = _resolve_roles(reviews, calendar, {"review_creation_date": "review_creation_date"})
+    resolved = _resolve_roles(reviews, mart.calendar, {"review_creation_date": "review_creation_date"})
     return assign_keys(resolved, ["review_id", "order_id"], "review_key").select(
         "review_key", "review_id", "order_id", "review_score", "review_comment", "review_creation_date")
 

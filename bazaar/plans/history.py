@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.operators.cleanse import clean_products
+from bazaar.operators.keys import append_keys, assign_keys
 from bazaar.operators.scd import MergeResult, scd2_as_of, scd2_current, scd2_history, scd2_merge
-from bazaar.plans.conform import Mart
+from bazaar.plans.conform import UNKNOWN, Mart, unique_rows
 from bazaar.plans.dimensions import dim_category, lookup_key
-from bazaar.plans.conform import UNKNOWN
 from bazaar.settings import CUSTOMERS_AS_OF, LOAD_DATE
 from bazaar.sources.store import TableStore
 
@@ -94,6 +94,35 @@ def customers_as_of(mart: Mart, as_of: _dt.date = CUSTOMERS_AS_OF) -> DataFrame:
         "customer_id", "customer_unique_id", "customer_city", "customer_state")
 
 
+def keyed_customer_versions(history: DataFrame, published: DataFrame | None = None) -> DataFrame:
+    """Customer versions with a ``customer_key`` of their own; a published version keeps its key."""
+    version = ["customer_id", "version"]
+    if published is None:
+        return assign_keys(history, version, "customer_key")
+    keys = published.select(*version, "customer_key")
+    return history.join(keys, version).unionByName(append_keys(keys, history, version, "customer_key"))
+
+
+def orders_by_customer_version(mart: Mart, store: TableStore) -> DataFrame:
+    """Each order with the version of its customer that was valid on the purchase date.
+
+    Versions follow each other without gaps, and the first one also covers
+    earlier purchases, so exactly one version of a known customer fits an order.
+    """
+    history = customer_merge(mart).history
+    store.publish({"dim_customer": keyed_customer_versions(history, store.read("dim_customer"))})
+    people = store.read("dim_customer")
+    current = scd2_current(people).select("customer_id", F.col("customer_state").alias("current_state"))
+    orders = unique_rows(mart.raw["shop_orders"], "shop_orders").select(
+        "order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+    day = F.col("purchase_date")
+    valid = (((F.col("version") == 1) | (F.col("effective_start_date") <= day))
+             & (F.col("effective_end_date").isNull() | (day < F.col("effective_end_date"))))
+    return orders.join(people, "customer_id").where(valid).join(current, "customer_id").select(
+        "order_id", "customer_key", "customer_id", "version", "purchase_date", "customer_city", "customer_state",
+        "current_state")
+
+
 # -- warehouses -----------------------------------------------------------
 def warehouse_history_start(mart: Mart, load_date: _dt.date = LOAD_DATE) -> DataFrame:
     rows = mart.raw["warehouses"].distinct()

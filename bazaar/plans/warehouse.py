@@ -1,10 +1,11 @@
 """Warehouse build, publication and maintenance jobs.
 
-``build_star`` derives the twelve warehouse tables from one set of raw
-tables; ``publish_star`` validates and publishes them together through a
-:class:`~bazaar.sources.store.TableStore`.  The other jobs export tables as
-CSV, keep a stored aggregate fresh, lay facts out for key joins, load orders
-incrementally and migrate dimensions to snowflaked lookups.
+``publish_star`` builds the twelve warehouse tables from one set of raw tables,
+and ``load_delivery`` adds to the published tables what they lack.  Both check
+the stored tables and publish them together through a
+:class:`~bazaar.sources.store.TableStore`, or not at all.  The other jobs export
+tables as CSV, keep a stored aggregate fresh, lay facts out for key joins, load
+orders incrementally and migrate dimensions to snowflaked lookups.
 """
 
 from __future__ import annotations
@@ -17,37 +18,28 @@ from pyspark.sql import functions as F
 from bazaar.operators import quality as q
 from bazaar.operators.keys import append_keys, assign_keys
 from bazaar.plans import analytics, dimensions, facts, profiling
-from bazaar.plans.conform import UNKNOWN, Mart, unique_rows
+from bazaar.plans.conform import DELIVERED, UNKNOWN, Mart, unique_rows
 from bazaar.plans.history import customer_merge, customer_versions
 from bazaar.schemas import BUILD_TABLES, raw_schema
 from bazaar.sources.csv import read_csv, write_csv
 from bazaar.sources.store import TableStore, write_clustered, write_partitioned
 
-STAR_TABLES = (
-    "dim_customer", "dim_product", "dim_seller", "dim_date", "dim_geolocation", "dim_category",
-    "dim_warehouse", "fact_orders", "fact_order_items", "fact_payments", "fact_reviews", "fact_shipments",
-)
-
-
-def build_star(mart: Mart) -> dict[str, DataFrame]:
-    """The twelve warehouse tables of one raw load."""
-    category = dimensions.dim_category(mart)
-    geolocation = dimensions.dim_geolocation(mart)
-    return {
-        "dim_customer": dimensions.dim_customer(mart),
-        "dim_product": dimensions.dim_product(mart, category=category),
-        "dim_seller": dimensions.dim_seller(mart, geolocation=geolocation),
-        "dim_date": dimensions.dim_date(mart),
-        "dim_geolocation": geolocation,
-        "dim_category": category,
-        "dim_warehouse": dimensions.dim_warehouse(mart),
-        "fact_orders": facts.fact_orders(mart),
-        "fact_order_items": facts.fact_order_items(mart),
-        "fact_payments": facts.fact_payments(mart),
-        "fact_reviews": facts.fact_reviews(mart),
-        "fact_shipments": facts.fact_shipments(mart),
-    }
-
+# Surrogate key and natural key of each warehouse table.
+STAR_KEYS = {
+    "dim_customer": ("customer_key", ["customer_id"]),
+    "dim_product": ("product_key", ["product_id"]),
+    "dim_seller": ("seller_key", ["seller_id"]),
+    "dim_date": ("date_key", ["full_date"]),
+    "dim_geolocation": ("geolocation_key", ["zip_code_prefix"]),
+    "dim_category": ("category_key", ["product_category_name"]),
+    "dim_warehouse": ("warehouse_key", ["warehouse_id"]),
+    "fact_orders": ("order_key", ["order_id"]),
+    "fact_order_items": ("order_item_key", ["order_id", "order_item_id"]),
+    "fact_payments": ("payment_key", ["order_id", "payment_sequential"]),
+    "fact_reviews": ("review_key", ["review_id", "order_id"]),
+    "fact_shipments": ("shipment_key", ["shipment_id"]),
+}
+STAR_TABLES = tuple(STAR_KEYS)
 
 # Foreign keys of the star: (fact, column, dimension, column).
 STAR_REFERENCES = (
@@ -61,7 +53,8 @@ STAR_REFERENCES = (
     ("fact_shipments", "warehouse_id", "dim_warehouse", "warehouse_id"),
     ("dim_product", "category_key", "dim_category", "category_key"),
     ("dim_seller", "geolocation_key", "dim_geolocation", "geolocation_key"),
-    ("fact_orders", "order_purchase_date", "dim_date", "full_date"),
+    *(("fact_orders", role, "dim_date", "full_date") for role in facts.ORDER_DATE_ROLES),
+    ("fact_reviews", "review_creation_date", "dim_date", "full_date"),
 )
 
 
@@ -70,29 +63,86 @@ class ValidationFailed(RuntimeError):
 
 
 def star_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan references of the stored star; empty when every key resolves."""
-    return q.union_all(q.orphan_keys(tables[c], c, cc, tables[p], pc) for c, cc, p, pc in STAR_REFERENCES)
-
-
-def publish_star(mart: Mart, store: TableStore) -> DataFrame:
-    """Profile the raw load, write the star, check its keys and publish it whole.
-
-    Returns (table_name, row_count) of the published tables.  Tables are
-    written to a new version first and checked from storage; the publication
-    happens only if no reference is broken.
+    """(table_name, rule) of orphan references and repeated keys; empty when the star is sound."""
+    orphans = [q.orphan_keys(tables[c], c, cc, tables[p], pc)
+               .select(F.lit(c).alias("table_name"), F.lit(f"orphan {cc}").alias("rule"))
+               for c, cc, p, pc in STAR_REFERENCES]
+    repeats = [tables[name].groupBy(*natural).count().where("count > 1")
+               .select(F.lit(name).alias("table_name"), F.lit("repeated key").alias("rule"))
+               for name, (_, natural) in STAR_KEYS.items()]
+    return q.union_all(orphans + repeats)
+
+
+def _load_star(mart: Mart, store: TableStore, stored: dict[str, list[str]], batch: str | None) -> DataFrame:
+    """Add the rows that the ``stored`` tables lack, check the whole tables and publish them.
+
+    Lookups come first, then the dimensions that point to them and the orders,
+    then the facts that need the loaded orders, so nothing is derived twice.
+    Returns (table_name, rows_added, rows_total).
     """
     version = store.new_version()
+    tables, paths, added = {}, {}, {}
+
+    def lacking(name: str, rows: DataFrame) -> DataFrame:
+        if not stored.get(name):
+            return rows
+        key, natural = STAR_KEYS[name]
+        old = mart.spark.read.parquet(*stored[name])
+        return append_keys(old, rows.drop(key), natural, key).select(*old.columns)
+
+    def add(rows: dict[str, DataFrame]) -> None:
+        for name, path in store.write_all({n: lacking(n, df) for n, df in rows.items()}, version).items():
+            added[name] = mart.spark.read.parquet(path)
+            old = stored.get(name, [])
+            # A part without rows would only lengthen the list of files to read.
+            paths[name] = old if old and added[name].isEmpty() else [*old, path]
+            tables[name] = mart.spark.read.parquet(*paths[name])
+
+    add({"dim_category": dimensions.dim_category(mart), "dim_geolocation": dimensions.dim_geolocation(mart)})
+    add({"dim_customer": dimensions.dim_customer(mart),
+         "dim_product": dimensions.dim_product(mart, category=tables["dim_category"]),
+         "dim_seller": dimensions.dim_seller(mart, geolocation=tables["dim_geolocation"]),
+         "dim_date": dimensions.dim_date(mart),
+         "dim_warehouse": dimensions.dim_warehouse(mart),
+         "fact_orders": facts.fact_orders(mart)})
+    loaded = mart.on_loaded_orders(tables["fact_orders"])
+    add({"fact_order_items": facts.fact_order_items(loaded), "fact_payments": facts.fact_payments(loaded),
+         "fact_reviews": facts.fact_reviews(loaded), "fact_shipments": facts.fact_shipments(loaded)})
+
+    if not star_violations(tables).isEmpty():
+        raise ValidationFailed(f"star version {version} has orphan or repeated keys; not published")
     report = profiling.check_violations(mart.raw).unionByName(
         profiling.key_violations(mart.raw).select(
             "table_name", "column_name", (F.col("repeated_values") + F.col("null_rows")).alias("violations")))
-    tables = dict(build_star(mart), _profile=report)
-    paths = store.write_all(tables, version)
-    paths.pop("_profile")
-    stored = {name: mart.spark.read.parquet(path) for name, path in paths.items()}
-    if star_violations(stored).limit(1).count() > 0:
-        raise ValidationFailed(f"star version {version} has orphan keys; not published")
-    store.commit(version, paths)
-    return q.row_counts({name: stored[name] for name in STAR_TABLES}).select("table_name", "row_count")
+    store.commit(version, {**paths, "load_report": [store.write("load_report", report, version)]}, batch)
+    return _growth(added, tables)
+
+
+def _growth(added: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
+    new = q.row_counts(added).select("table_name", F.col("row_count").alias("rows_added"))
+    total = q.row_counts(tables).select("table_name", F.col("row_count").alias("rows_total"))
+    return new.join(total, "table_name")
+
+
+def publish_star(mart: Mart, store: TableStore) -> DataFrame:
+    """Build the whole star, check its keys and publish it with a report on the raw load.
+
+    Returns (table_name, row_count) of the published tables.
+    """
+    return _load_star(mart, store, {}, None).select("table_name", F.col("rows_total").alias("row_count"))
+
+
+def load_delivery(mart: Mart, store: TableStore, delivery: str) -> DataFrame:
+    """Bring the published star up to date with the next delivery of the raw tables.
+
+    Published rows and their keys stay as they are; rows whose natural key is
+    new are appended with keys above the published ones.  A delivery that was
+    published before is not read again.  Returns (table_name, rows_added, rows_total).
+    """
+    if store.batch_published(delivery):
+        tables = {name: store.read(name) for name in STAR_TABLES}
+        return _growth({name: df.limit(0) for name, df in tables.items()}, tables)
+    return _load_star(mart, store, {name: store.current_paths(name) for name in STAR_TABLES}, delivery)
 
 
 # -- exports ------------------------------------------------------------------
@@ -148,6 +198,24 @@ def write_clustered_facts(mart: Mart, root: str, buckets: int, suffix: str) -> D
     return q.row_counts(stored)
 
 
+def delivered_read_report(mart: Mart, root: str) -> DataFrame:
+    """Which stored files a delivered-only read of the order fact opens.
+
+    Orders are stored by status.  A filter on the status picks folders and is not
+    applied to rows again, so the rows of the delivered-only read name every file it
+    opened.  Returns (order_status, stored_rows, stored_files, touched_files, touched_rows).
+    """
+    orders = write_partitioned(facts.fact_orders(mart), f"{root}/fact_orders", "order_status")
+    file = F.col("_metadata.file_path").alias("file")
+    stored = orders.select("order_status", file).groupBy("order_status", "file").agg(
+        F.count(F.lit(1)).alias("rows"))
+    opened = orders.where(F.col("order_status") == DELIVERED).select(file).distinct().withColumn("opened", F.lit(True))
+    return stored.join(opened, "file", "left").groupBy("order_status").agg(
+        F.sum("rows").alias("stored_rows"), F.count(F.lit(1)).alias("stored_files"),
+        F.count("opened").alias("touched_files"),
+        F.coalesce(F.sum(F.when(F.col("opened"), F.col("rows"))), F.lit(0)).alias("touched_rows"))
+
+
 def write_partitioned_tables(mart: Mart, root: str) -> DataFrame:
     """Store orders by status and customer history by current flag; count each partition."""
     orders = write_partitioned(facts.fact_orders(mart), f"{root}/fact_orders", "order_status")
@@ -181,11 +249,9 @@ def merge_order_batch(loaded: DataFrame | None, batch: DataFrame, customers: Dat
 def load_order_batch(store: TableStore, batch_name: str, batch: DataFrame, customers: DataFrame) -> DataFrame:
     """Append a batch to the published order table; a batch already published is skipped."""
     if not store.batch_published(batch_name):
-        loaded = store.read("orders_loaded")
-        added = merge_order_batch(loaded, batch, customers)
-        new = added if loaded is None else loaded.unionByName(added.select(*loaded.columns))
-        store.publish({"orders_loaded": new}, batch=batch_name)
-    return store.read("orders_loaded")
+        added = merge_order_batch(store.read("orders_loaded"), batch, customers)
+        store.append("orders_loaded", added.select("order_key", *ORDER_LOAD_COLUMNS), batch=batch_name)
+    return store.read("orders_loaded").select(*ORDER_LOAD_COLUMNS, "order_key")
 
 
 # -- snowflake migration ------------------------------------------------------------

@@ -1,9 +1,10 @@
 """Versioned table publishing on plain files.
 
 Every write goes to a fresh version folder that no reader uses yet.  A
-publication is one row per table appended to a small ``_publications``
-table in a single write; readers look up the newest publication and read the
-folders it names.  So a set of tables is published together or not at all,
+publication names the folders of each table, in rows appended to a small
+``_publications`` table in a single write; readers look up the newest
+publication and read the folders it names.  A table that grows keeps its earlier
+folders and gains one with the new rows.  So a set of tables is published together or not at all,
 a reader never sees a half-written version, and a rerun after a stop simply
 writes a new version: leftovers of the stopped run are never referenced.
 Nothing is updated in place and nothing is deleted.
@@ -61,12 +62,19 @@ class TableStore:
         """Write every table, then publish them together in one append."""
         version = version or self.new_version()
         paths = self.write_all(tables, version, partition_by)
-        self.commit(version, paths, batch)
+        self.commit(version, {name: [path] for name, path in paths.items()}, batch)
         return version
 
-    def commit(self, version: str, paths: dict[str, str], batch: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
+        """Publish ``name`` with ``rows`` added; only these are written."""
+        version = self.new_version()
+        earlier = self.current_paths(name)
+        self.commit(version, {name: [*earlier, self.write(name, rows, version)]}, batch)
+
+    def commit(self, version: str, paths: dict[str, list[str]], batch: str | None = None) -> None:
+        """Publish tables whose rows lie in the given folders."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(version, name, path, batch, now) for name, path in paths.items()]
+        rows = [(version, name, path, batch, now) for name, parts in paths.items() for path in parts]
         schema = "version string, table_name string, path string, batch string, published_at timestamp_ntz"
         # A handful of rows: one small file, appended in one job.
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
@@ -81,17 +89,19 @@ class TableStore:
                 return None  # nothing published yet
             raise
 
-    def current_path(self, name: str) -> str | None:
+    def current_paths(self, name: str) -> list[str]:
+        """Folders of the newest publication of ``name``; none if it was never published."""
         pubs = self.publications()
         if pubs is None:
-            return None
-        row = (pubs.where(F.col("table_name") == name)
-               .orderBy(F.col("published_at").desc(), F.col("version").desc()).first())
-        return row["path"] if row else None
+            return []
+        newest = (pubs.where(F.col("table_name") == name).groupBy("published_at", "version")
+                  .agg(F.sort_array(F.collect_list("path")).alias("paths"))
+                  .orderBy(F.col("published_at").desc(), F.col("version").desc()).first())
+        return newest["paths"] if newest else []
 
     def read(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+        paths = self.current_paths(name)
+        return self.spark.read.parquet(*paths) if paths else None
 
     def read_all(self, name: str) -> DataFrame | None:
         """Rows of every published version of ``name``: a log to which each publication adds."""

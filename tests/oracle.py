@@ -28,9 +28,11 @@ def duckdb_rows(sql: str, source_dir: str):
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, (decimal.Decimal, float)):
-        f = float(v)
-        return None if math.isnan(f) else round(f, 6)
+    if isinstance(v, float):
+        # Sums of doubles depend on their order in the last digits.
+        return None if math.isnan(v) else round(float(f"{v:.13g}"), 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

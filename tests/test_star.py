@@ -1,8 +1,15 @@
 """Keys between published tables point where they should."""
 
+import datetime as dt
+import tempfile
+
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar import jobs
+from bazaar.plans import dimensions, history, warehouse
+from bazaar.sources.store import TableStore
+from tests.builder import customer, line, order, product, write_source
 from tests.oracle import data_dir
 
 SRC = "odd"
@@ -57,11 +64,6 @@ def test_build_counts_equal_the_jobs(spark):
 
 
 def test_migration_twice_on_one_store(spark):
-    import tempfile
-
-    from bazaar.plans import warehouse
-    from bazaar.sources.store import TableStore
-
     m = jobs.mart(spark, data_dir(SRC))
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     warehouse.publish_star(m, store)
@@ -74,8 +76,6 @@ def test_migration_twice_on_one_store(spark):
 
 
 def test_clustered_facts_read_back_whole(spark):
-    import tempfile
-
     from bazaar.plans import facts
     from bazaar.sources.store import write_clustered
 
@@ -90,11 +90,7 @@ def test_clustered_facts_read_back_whole(spark):
 
 
 def test_csv_export_round_trip_of_the_star(spark):
-    import tempfile
-
-    from bazaar.plans import warehouse
     from bazaar.sources.csv import read_csv
-    from bazaar.sources.store import TableStore
 
     m = jobs.mart(spark, data_dir(SRC))
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -108,11 +104,6 @@ def test_csv_export_round_trip_of_the_star(spark):
 
 
 def test_order_batches_merge_idempotently(spark):
-    import tempfile
-
-    from bazaar.plans import warehouse
-    from bazaar.sources.store import TableStore
-
     raw = jobs.mart(spark, data_dir(SRC)).raw
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     first = warehouse.load_order_batch(store, "b", raw["shop_orders"], raw["customers"])
@@ -120,3 +111,82 @@ def test_order_batches_merge_idempotently(spark):
     again = warehouse.load_order_batch(store, "b", raw["shop_orders"], raw["customers"])
     assert sorted(map(tuple, again.select("order_id", "order_key").collect())) == keys
     assert warehouse.merge_order_batch(first, raw["shop_orders"], raw["customers"]).count() == 0
+
+
+def new_store(spark):
+    return TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def test_next_delivery_adds_what_is_missing_and_keeps_keys(spark):
+    seller = dict(seller_id="s1", seller_zip_code_prefix="01001", seller_city="city", seller_state="ST")
+    first = {"customers": [customer("c1")], "products": [product("p1")], "sellers": [seller],
+             "shop_orders": [order("o2", "c1")], "order_items": [line("o2", 1, "p1", 5)]}
+    second = {"customers": [customer("c1"), customer("c0")], "products": [product("p0"), product("p1")],
+              "sellers": [seller], "shop_orders": [order("o1", "c0"), order("o2", "c1")],
+              "order_items": [line("o1", 1, "p0", 7), line("o2", 1, "p1", 5), line("o2", 2, "p0", 7)]}
+    store = new_store(spark)
+    marts = [jobs.mart(spark, write_source(spark, tables)) for tables in (first, second)]
+
+    def load(mart, delivery):
+        return {r.table_name: (r.rows_added, r.rows_total)
+                for r in warehouse.load_delivery(mart, store, delivery).collect()}
+
+    def keys(name):
+        key, natural = warehouse.STAR_KEYS[name]
+        return {tuple(r)[1:]: r[key] for r in store.read(name).select(key, *natural).collect()}
+
+    assert load(marts[0], "monday")["fact_order_items"] == (1, 1)
+    published = {name: keys(name) for name in warehouse.STAR_TABLES}
+    added = load(marts[1], "tuesday")
+    assert (added["dim_customer"], added["fact_orders"], added["fact_order_items"]) == ((1, 2), (1, 2), (2, 3))
+    assert added["dim_seller"] == (0, 1)
+    for name, before in published.items():
+        after = keys(name)
+        assert before.items() <= after.items() and len(set(after.values())) == len(after)
+    folders = store.current_paths("fact_orders")
+    for repeat in ("tuesday", "tuesday again"):
+        assert {n for n, _ in load(marts[1], repeat).values()} == {0}
+        assert store.current_paths("fact_orders") == folders
+
+
+def test_star_with_broken_keys_is_not_published(spark, monkeypatch):
+    build = dimensions.dim_seller
+    monkeypatch.setattr(dimensions, "dim_seller", lambda mart, **lookups: build(mart, **lookups).limit(0))
+    store = new_store(spark)
+    with pytest.raises(warehouse.ValidationFailed):
+        warehouse.publish_star(jobs.mart(spark, data_dir(SRC)), store)
+    assert store.publications() is None
+
+
+def test_orders_keep_the_address_at_purchase(spark):
+    def move(seq, day, state, cid="c1"):
+        return dict(customer_id=cid, customer_unique_id=cid, customer_city="city", customer_state=state, seq=seq,
+                    effective_date=day)
+
+    days = {"before_all": dt.datetime(2020, 1, 1), "first": dt.datetime(2023, 3, 31, 23), "moved": dt.datetime(2023, 4, 1),
+            "last": dt.datetime(2024, 1, 1)}
+    source = write_source(spark, {
+        "customers": [customer("c1", state="AA")],
+        "shop_orders": [order(oid, "c1", bought=day) for oid, day in days.items()] * 2
+        + [order("new", "c2", bought=dt.datetime(2022, 1, 1)), order("nobody", "c3")],
+        # Two moves on one day: the first of them was never in force.
+        "customer_updates": [move(1, dt.date(2023, 4, 1), "BB"), move(2, dt.date(2023, 4, 1), "CC"),
+                             move(3, dt.date(2023, 12, 1), "DD"), move(4, dt.date(2023, 1, 1), "EE", "c2")]})
+    store, mart = new_store(spark), jobs.mart(spark, source)
+    rows = history.orders_by_customer_version(mart, store).collect()
+    assert {(r.order_id, r.version, r.customer_state, r.current_state) for r in rows} == {
+        ("before_all", 1, "AA", "DD"), ("first", 1, "AA", "DD"), ("moved", 3, "CC", "DD"), ("last", 4, "DD", "DD"),
+        ("new", 1, "EE", "EE")}
+    assert len(rows) == 5 and len({r.customer_key for r in rows}) == 4
+    again = history.orders_by_customer_version(mart, store).collect()
+    assert {(r.order_id, r.customer_key) for r in again} == {(r.order_id, r.customer_key) for r in rows}
+
+
+def test_delivered_read_opens_only_delivered_files(spark):
+    src = data_dir(SRC)
+    expected = {r.order_status: r["count"] for r in jobs.fact_orders(spark, src).groupBy("order_status").count().collect()}
+    report = jobs.write_partitioned_orders_pruning(spark, src).collect()
+    assert {r.order_status: r.stored_rows for r in report} == expected
+    for r in report:
+        opened = r.order_status == "delivered"
+        assert (r.touched_files, r.touched_rows) == ((r.stored_files, r.stored_rows) if opened else (0, 0))
