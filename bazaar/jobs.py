@@ -3,7 +3,8 @@
 Every job reads the raw tables it needs from ``source_dir`` (one
 ``<table>.parquet`` per raw table), runs its plan over the whole tables and
 returns the result as a DataFrame.  Jobs that store tables write them below
-the session's shared working folder (see :mod:`bazaar.settings`).
+the session's shared working folder, or continue from the folder that
+``spark.bazaar.store.dir`` names (see :mod:`bazaar.settings`).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.operators import cleanse, keys
 from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, operations, profiling, reports, warehouse
 from bazaar.plans.conform import Mart
-from bazaar.settings import new_work_dir
+from bazaar.settings import new_work_dir, store_dir
 from bazaar.sources.raw import RawTables
 from bazaar.sources.store import TableStore
 from bazaar.streaming import customer_changes, monthly_sales, order_ingest
@@ -252,13 +253,13 @@ def customers_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_second_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome of every change of two deliveries, applied to one published customer history."""
-    store = TableStore(spark, new_work_dir(spark, "customer-deliveries"))
+    store = TableStore(spark, store_dir(spark, "customer-deliveries"))
     return history.customer_second_delivery(mart(spark, source_dir), store)
 
 
 def orders_by_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders with the address their customer had when buying."""
-    store = TableStore(spark, new_work_dir(spark, "customer-versions"))
+    store = TableStore(spark, store_dir(spark, "customer-versions"))
     return history.orders_by_customer_version(mart(spark, source_dir), store)
 
 
@@ -370,7 +371,7 @@ def approx_transit_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- warehouse build, storage and maintenance ----------------------------------
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, validate and publish the twelve warehouse tables; report their row counts."""
-    store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    store = TableStore(spark, store_dir(spark, "warehouse"))
     return warehouse.publish_star(mart(spark, source_dir), store)
 
 
@@ -392,7 +393,7 @@ def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recompute and publish the stored monthly sales aggregate; return the stored table."""
-    store = TableStore(spark, new_work_dir(spark, "aggregates"))
+    store = TableStore(spark, store_dir(spark, "aggregates"))
     return warehouse.refresh_monthly_sales(mart(spark, source_dir), store)
 
 
@@ -426,7 +427,7 @@ def migrate_snowflake_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream orders and lines from the raw folder into the order-line fact."""
     raw = RawTables(spark, source_dir)
-    work = new_work_dir(spark, "stream-order-ingest")
+    work = store_dir(spark, "stream-order-ingest")
     return order_ingest.ingest_order_lines(spark, source_dir, raw["customers"], raw["products"],
                                            raw["sellers"], f"{work}/fact", f"{work}/checkpoint")
 
@@ -434,7 +435,7 @@ def stream_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the customer change feed into Type 2 history."""
     raw = RawTables(spark, source_dir)
-    work = new_work_dir(spark, "stream-customer-changes")
+    work = store_dir(spark, "stream-customer-changes")
     return customer_changes.stream_customer_changes(spark, source_dir, raw["customers"], f"{work}/store",
                                                     f"{work}/checkpoint")
 
@@ -442,7 +443,7 @@ def stream_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain monthly sales by region from streaming orders and lines."""
     raw = RawTables(spark, source_dir)
-    work = new_work_dir(spark, "stream-monthly-sales")
+    work = store_dir(spark, "stream-monthly-sales")
     return monthly_sales.stream_monthly_sales(spark, source_dir, raw["customers"], raw["products"],
                                               raw["sellers"], work)
 

@@ -77,3 +77,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def store_dir(spark: SparkSession, name: str) -> str:
+    """Folder in which a job keeps its published tables and stream progress.
+
+    With ``spark.bazaar.store.dir`` set, later runs continue from what is stored
+    below that folder; without it, every run starts with an empty store.
+    """
+    root = spark.conf.get("spark.bazaar.store.dir", None)
+    return f"{root.rstrip('/')}/{name}" if root else new_work_dir(spark, name)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from bazaar import jobs
 from bazaar.sources.raw import RawTables
+from bazaar.sources.store import TableStore
 from bazaar.streaming.customer_changes import stream_customer_changes
 from bazaar.streaming.monthly_sales import stream_monthly_sales
 from bazaar.streaming.order_ingest import ingest_order_lines
@@ -80,3 +81,20 @@ def test_monthly_sales_counts_late_rows(spark):
     got = stream_monthly_sales(spark, landing, raw["customers"], raw["products"], raw["sellers"], work, 1)
     want = jobs.monthly_sales_by_region(spark, source)
     assert sorted_rows(got.select(*want.columns)) == sorted_rows(want)
+
+
+def test_jobs_continue_from_a_fixed_store(spark):
+    source = data_dir("odd")
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.conf.set("spark.bazaar.store.dir", store)
+    try:
+        for job in (jobs.stream_order_ingest, jobs.stream_customer_changes, jobs.refresh_monthly_sales,
+                    jobs.customer_second_delivery):
+            first = sorted_rows(job(spark, source))
+            assert first and sorted_rows(job(spark, source)) == first, job.__name__
+    finally:
+        spark.conf.unset("spark.bazaar.store.dir")
+    versions = {name: TableStore(spark, f"{store}/{name}").publications().select("version").distinct().count()
+                for name in ("aggregates", "customer-deliveries")}
+    # The aggregate is refreshed by each run; both deliveries of changes were applied once.
+    assert versions == {"aggregates": 2, "customer-deliveries": 2}
