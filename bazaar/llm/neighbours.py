@@ -1,12 +1,14 @@
 """Approximate nearest neighbours through a neighbour graph.
 
-Every vector first joins the cells of its nearest pivots, a bounded number of
-sampled vectors, and is linked to its nearest neighbours there; large cells are split at random.
+Every vector first joins the cells of its nearest pivots and is linked to its
+nearest neighbours there.  Pivots are sampled vectors, as many as keep cells small;
+cells that still grow large are split at random.
 NN-descent then improves the graph: neighbours of a vector are likely
 neighbours of each other, so each round joins every vector's neighbours (in
 both directions) with their vectors, compares them with each other, and
 keeps the nearest ones found for each.  A query starts at its own place in the graph and
-greedily follows the links of the nearest vectors seen so far.
+greedily follows the links of the nearest vectors seen so far, until it has
+followed them all.
 
 Equal vectors are one node of the graph, so many copies of one vector neither
 crowd out other neighbours nor meet in one task.
@@ -23,13 +25,12 @@ from bazaar.settings import ensure_checkpoint_dir
 
 DEGREE = 24  # links of each vector
 BLOCK = 4_500  # vectors of one cell compared with each other for the first graph
-PIVOTS = 1_024  # pivots at most
 CELLS = 6  # cells that each vector joins
 CENTRES = 500  # vectors whose neighbourhoods are compared in one group
 PROPOSALS = 8  # new neighbours that one neighbourhood proposes to a vector
 ROUNDS = 2
-HOPS = 3
-BEAM = 128  # vectors that a query follows in one hop
+BEAM = 128  # nearest vectors seen so far whose links a query follows, at least
+COMPARED = 1 << 24  # distances to pivots that a task holds at a time
 
 LINKS = "node long, near long, distance float"
 
@@ -65,14 +66,16 @@ def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
 
 def cells(nodes: DataFrame, count: int) -> DataFrame:
     """Rows ``cell, part, node, vector``: each node in its nearest pivots' cells, in parts of bounded size."""
-    wanted = min(PIVOTS, max(1, CELLS * count // (BLOCK * 2 // 3)))
+    wanted = max(1, CELLS * count // (BLOCK * 2 // 3))
     pivots = nodes.orderBy(F.xxhash64("node"), "node").limit(wanted).select("vector").collect()
     shared = nodes.sparkSession.sparkContext.broadcast([bytes(row.vector) for row in pivots])
 
     @F.pandas_udf("array<int>")
     def nearest_pivots(vectors: pd.Series) -> pd.Series:
-        distances = squared_distances(stacked(vectors), stacked(pd.Series(shared.value)))
-        return pd.Series(list(np.argsort(distances, axis=1)[:, :CELLS].astype(np.int32)))
+        own, others = stacked(vectors), stacked(pd.Series(shared.value))
+        step, kept = max(1, COMPARED // len(others)), min(CELLS, len(others))
+        return pd.Series([row for start in range(0, len(own), step) for row in np.argpartition(
+            squared_distances(own[start:start + step], others), kept - 1, axis=1)[:, :kept].astype(np.int32)])
 
     joined = nodes.select("node", "vector", F.explode(nearest_pivots("vector")).alias("cell")).checkpoint()
     parts = joined.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
@@ -154,8 +157,12 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS
     return links
 
 
-def greedy_search(queries: DataFrame, nodes: DataFrame, links: DataFrame, wanted: int, hops: int = HOPS) -> DataFrame:
-    """Nearest nodes found for each query node: ``query, node, distance``, itself included."""
+def greedy_search(queries: DataFrame, nodes: DataFrame, links: DataFrame, wanted: int) -> DataFrame:
+    """Nearest nodes found for each query node: ``query, node, distance``, itself included.
+
+    Ends when every query has followed all of the nearest nodes it has seen.  How many
+    these are grows with the square root of the table, since larger tables hide more near nodes.
+    """
     @F.pandas_udf("float")
     def distance(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series(((stacked(left) - stacked(right)) ** 2).sum(1))
@@ -165,8 +172,11 @@ def greedy_search(queries: DataFrame, nodes: DataFrame, links: DataFrame, wanted
     asking = asked.join(places.withColumnsRenamed({"node": "query", "vector": "asked"}), "query")
     seen = asked.selectExpr("query", "query as node", "0f as distance", "false as followed")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "node"))
-    for _ in range(hops):
-        following = seen.where("not followed").withColumn("rank", rank).where(F.col("rank") <= BEAM)
+    beam = max(wanted, BEAM, round(nodes.count() ** 0.5))
+    while True:
+        following = seen.withColumn("rank", rank).where((F.col("rank") <= beam) & ~F.col("followed"))
+        if following.isEmpty():
+            break
         reached = (following.select("query", "node").join(links.select("node", "near"), "node")
                    .select("query", F.col("near").alias("node")).distinct()
                    .join(seen.select("query", "node"), ["query", "node"], "left_anti"))
@@ -176,7 +186,7 @@ def greedy_search(queries: DataFrame, nodes: DataFrame, links: DataFrame, wanted
         marked = seen.join(following.select("query", "node", F.lit(True).alias("now")), ["query", "node"], "left")
         marked = marked.select("query", "node", "distance", F.coalesce("now", "followed").alias("followed"))
         seen = (marked.union(measured).withColumn("rank", rank)
-                .where(F.col("rank") <= max(wanted, 2 * BEAM)).drop("rank").checkpoint())
+                .where(F.col("rank") <= 2 * beam).drop("rank").checkpoint())
     return seen.select("query", "node", "distance").withColumn("rank", rank).where(F.col("rank") <= wanted).drop("rank")
 
 

@@ -52,3 +52,20 @@ def test_graph_search_finds_nine_in_ten(spark, monkeypatch):
     found, expected = search(spark, rows, step=20), plain_neighbours(rows, 10, 20)
     hits = sum(len({i for _, i in found[q]} & {i for _, i in near}) for q, near in expected.items())
     assert hits >= 0.9 * 10 * len(expected)
+
+
+def test_search_ends_only_when_all_near_links_are_followed(spark):
+    places = [(n, np.array([n, 1], "<f4").tobytes()) for n in range(9)]
+    nodes = spark.createDataFrame([(n, bytearray(vector)) for n, vector in places], "node long, vector binary")
+    links = spark.createDataFrame([(n, n + 1, 1.0) for n in range(8)], neighbours.LINKS)
+    neighbours.ensure_checkpoint_dir(spark)
+    found = neighbours.greedy_search(nodes.where("node = 0"), nodes, links, 9)
+    assert sorted(row.node for row in found.collect()) == list(range(9))
+
+
+def test_cells_grow_in_number_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 12)
+    vectors = np.random.default_rng(3).normal(size=(2000, 4)).astype("<f4")
+    nodes = spark.createDataFrame([(n, bytearray(v.tobytes())) for n, v in enumerate(vectors)], "node long, vector binary")
+    neighbours.ensure_checkpoint_dir(spark)
+    assert neighbours.cells(nodes, 2000).select("cell").distinct().count() > 1200
