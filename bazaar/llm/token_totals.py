@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.tokens import load_encoding, tokenizer_folder
+from bazaar.llm.tokens import load_encoding, token_ids, tokenizer_folder
 from bazaar.sources.store import TableStore
 
 TABLE = "token_totals"
@@ -34,7 +34,7 @@ def token_counts(docs: DataFrame, tokenizer: str, folder: str | None = None) ->
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(folder, tokenizer)
         for batch in texts:
-            yield pd.Series([len(encoding.encode_ordinary(text or "")) for text in batch], dtype="int64")
+            yield pd.Series([len(token_ids(encoding, text)) for text in batch], dtype="int64")
 
     return (docs.select("source", "lang", F.lit(tokenizer).alias("tokenizer"), count("text").alias("tokens"))
             .groupBy(*KEYS).agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens")))

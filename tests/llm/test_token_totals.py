@@ -31,6 +31,7 @@ def as_dict(totals, tokenizer="byte_bpe_50k"):
 
 def test_totals_follow_changes_and_ignore_replays(store, documents):
     old = [(1, "one text", "en", "web"), (2, "ein Text", "de", "web"), (3, None, None, "books"), (4, "", "en", None),
+           (6, "a <|endoftext|> b", "en", "web"),
            (5, "word " * 30_000, "en", "web"), (5, "word " * 30_000, "en", "web")]
     assert as_dict(apply_changes(store, "first", "byte_bpe_50k", inserted=documents(*old))) == plain_totals(old)
     revised = [(1, "one much longer text", "en", "books")]
