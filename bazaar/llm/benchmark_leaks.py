@@ -3,8 +3,8 @@
 Texts are reduced to templates: numbers, units and names become typed placeholders,
 all other words are lower-cased.  Runs of template words are hashed, and the runs
 of documents that occur in a benchmark item are joined with the item's runs by hash.
-Runs that line up are one finding if every value of the item was
-replaced by one and the same value throughout.  So a question is found again
+Runs that line up, apart from some words put in or left out, are one finding if every
+value of the item was replaced by one and the same value throughout.  So a question is found again
 with other numbers in it, while texts that merely share a pattern are not.
 """
 
@@ -16,11 +16,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 8  # template words in a run
 LEAST_WORDS = 5  # shorter benchmark items say too little to be found
+DRIFT = 0.25  # words put in or left out, as a share of the item, over which runs still line up
 PROBE_WINDOWS = 2_000_000  # benchmark runs that tasks hold at a time
 KNOWN_WORDS = 200_000  # words whose template a task remembers
 
@@ -33,11 +34,13 @@ UNITS = frozenset(
     "minute minutes hour hours day days week weeks month months year years dollar dollars cent cents euro "
     "euros meter meters metre metres kilometer kilometers kilometre kilometres degree degrees".split())
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+NAME_CODE = np.uint64(xxhash.xxh3_64_intdigest(NAME))
+SENTENCE_START = ".!?: \t\r\n\v\f"
 
 
 def template_word(token: str) -> str:
     """Placeholder or lower-cased word; a capitalised word inside a sentence is a name."""
-    word = token.lstrip(".!?: \t\r\n\v\f")
+    word = token.lstrip(SENTENCE_START)
     if word[0].isdigit():
         return NUMBER
     if word.lower() in UNITS:
@@ -67,9 +70,19 @@ def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
-def slots(tokens: list[str]) -> list[str]:
+def units(tokens: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of a text's template words, and the token each starts at; names in a row are one."""
+    coded = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
+    is_name = coded == NAME_CODE
+    starts = np.flatnonzero(~(is_name & np.concatenate([[False], is_name[:-1]])))
+    return coded[starts], starts
+
+
+def slots(tokens: list[str], starts: np.ndarray, at: int, size: int) -> list[str]:
     """The values behind a run's placeholders, in order."""
-    return [token for token in tokens if template_word(token) in (NUMBER, UNIT, NAME)]
+    ends = [*starts[at + 1:at + size + 1], len(tokens)]
+    return [" ".join(tokens[start:end]).lstrip(SENTENCE_START) for start, end in zip(starts[at:at + size], ends)
+            if template_word(tokens[start]) in (NUMBER, UNIT, NAME)]
 
 
 def tokens_of(text: str | None) -> list[str]:
@@ -77,7 +90,7 @@ def tokens_of(text: str | None) -> list[str]:
 
 
 def benchmark_runs(benchmark: DataFrame, window: int) -> DataFrame:
-    """Runs of all items: ``hash, item_id, item_at, item_slots, size, runs`` (the item's number of runs).
+    """Runs of all items: ``hash, item_id, item_at, item_slots, size, words`` (template words in the item's runs).
 
     An item shorter than the window is one run.  Runs with more placeholders than words are left out.
     """
@@ -87,17 +100,19 @@ def benchmark_runs(benchmark: DataFrame, window: int) -> DataFrame:
             rows = []
             for item_id, text in zip(batch["item_id"], batch["text"]):
                 tokens = tokens_of(text)
-                size = min(window, len(tokens))
+                coded, starts = units(tokens, codes)
+                size = min(window, len(coded))
                 if size < min(LEAST_WORDS, window):
                     continue
-                hashes = run_hashes(np.array([codes[token] for token in tokens], np.uint64), size)
-                runs = [(at, slots(tokens[at:at + size])) for at in range(len(hashes))]
+                hashes = run_hashes(coded, size)
+                runs = [(at, slots(tokens, starts, at, size)) for at in range(len(hashes))]
                 runs = [(at, values) for at, values in runs if 2 * len(values) <= size]
-                rows += [(int(hashes[at].view(np.int64)), item_id, at, values, size, len(runs)) for at, values in runs]
-            yield pd.DataFrame(rows, columns=["hash", "item_id", "item_at", "item_slots", "size", "runs"])
+                words = len({word for at, _ in runs for word in range(at, at + size)})
+                rows += [(int(hashes[at].view(np.int64)), item_id, at, values, size, words) for at, values in runs]
+            yield pd.DataFrame(rows, columns=["hash", "item_id", "item_at", "item_slots", "size", "words"])
 
     return (benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text").distinct()
-            .mapInPandas(explode, "hash long, item_id long, item_at int, item_slots array<string>, size int, runs int"))
+            .mapInPandas(explode, "hash long, item_id long, item_at int, item_slots array<string>, size int, words int"))
 
 
 def matching_runs(docs: DataFrame, hashes: np.ndarray, sizes: list[int]) -> DataFrame:
@@ -113,12 +128,12 @@ def matching_runs(docs: DataFrame, hashes: np.ndarray, sizes: list[int]) -> Data
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 tokens = tokens_of(text)
-                coded = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
+                coded, starts = units(tokens, codes)
                 for size in sizes:
                     found = run_hashes(coded, size)
                     at = np.flatnonzero(marks[found & low])
                     near = np.searchsorted(known, found[at]).clip(max=len(known) - 1)
-                    rows += [(int(found[one].view(np.int64)), doc_id, int(one), slots(tokens[one:one + size]))
+                    rows += [(int(found[one].view(np.int64)), doc_id, int(one), slots(tokens, starts, one, size))
                              for one in at[known[near] == found[at]]]
             yield pd.DataFrame(rows, columns=["hash", "doc_id", "doc_at", "doc_slots"])
 
@@ -127,10 +142,10 @@ def matching_runs(docs: DataFrame, hashes: np.ndarray, sizes: list[int]) -> Data
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_share: float = 0.5) -> DataFrame:
-    """Documents that contain a benchmark item, at least ``least_share`` of its runs in a row.
+    """Documents that contain a benchmark item, at least ``least_share`` of its words in matching runs.
 
     Returns one row per document and item found: ``doc_id``, ``item_id``,
-    ``share`` (of the item's runs) and ``reworded`` (true if a number, unit or name
+    ``share`` (of the item's words) and ``reworded`` (true if a number, unit or name
     differs).  Rows with a NULL id or text cannot be found; repeated rows count once; items under
     five words are not looked for.  An empty table gives no rows.
     """
@@ -144,13 +159,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
         found = found.union(matching_runs(docs, np.sort(own.to_numpy(np.int64).view(np.uint64)), sizes))
     pairs = F.arrays_zip("item_slots", "doc_slots")
     aligned = (found.join(runs, "hash").withColumn("shift", F.col("doc_at") - F.col("item_at"))
-               .groupBy("doc_id", "item_id", "shift")
-               .agg((F.count_distinct("item_at") / F.max("runs")).alias("share"),
+               .groupBy("doc_id", "item_id", "size", "words", "shift")
+               .agg(F.collect_set("item_at").alias("places"),
                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
+    near = (Window.partitionBy("doc_id", "item_id", "size", "words")
+            .orderBy((1000 * F.col("shift") / F.col("words")).cast("long")).rangeBetween(0, int(1000 * DRIFT)))
+    stretch = F.struct(*[F.array_distinct(F.flatten(F.collect_list(name).over(near))).alias(name)
+                         for name in ("places", "pairs")])
+    # One offset alone counts too: a chance match beside it may hold other values.
+    stretches = (aligned.withColumn("wide", stretch)
+                 .withColumn("stretch", F.explode(F.array(F.struct("places", "pairs"), "wide")))
+                 .select("doc_id", "item_id", "size", "words", "stretch.*"))
+    words = F.flatten(F.transform("places", lambda at: F.sequence(at, at + F.col("size") - 1)))
     consistent = F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))
     reworded = F.exists("pairs", lambda pair: pair["item_slots"] != pair["doc_slots"])
-    return (aligned.where(consistent & (F.col("share") >= least_share))
-            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min(reworded).alias("reworded")))
+    return (stretches.withColumns({"share": F.size(F.array_distinct(words)) / F.col("words"), "reworded": reworded})
+            .where(consistent & (F.col("share") >= least_share)).groupBy("doc_id", "item_id")
+            .agg(F.max("share").alias("share"),
+                 F.max_by("reworded", F.struct("share", ~F.col("reworded"))).alias("reworded")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_share: float = 0.5) -> DataFrame:

@@ -39,3 +39,13 @@ def test_items_shorter_than_a_window(spark, documents):
     items = ((1, "Who wrote the great novel?"),)
     assert leaks(spark, documents, (1, "He asked: who wrote the great novel?"), (2, "who wrote the novel"), items=items) == {
         (1, 1): False}
+
+
+def test_words_put_in_or_left_out(spark, documents):
+    longer = QUESTION.replace("on Sunday", "early on Sunday")
+    renamed = QUESTION.replace("Tom", "Mary Ann")
+    changed = "Explain in your own words why the sky seems blue at noon and red when the sun goes down."
+    short = "Explain in your own words why the sky looks blue at noon and red when the sun goes down."
+    found = leaks(spark, documents, (1, longer), (2, QUESTION.replace("at the village market ", "")), (3, renamed),
+                  (4, changed), items=((1, QUESTION), (2, short)))
+    assert found == {(1, 1): False, (2, 1): False, (3, 1): True, (4, 2): False}
