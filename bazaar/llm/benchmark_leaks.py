@@ -4,7 +4,8 @@ Texts are reduced to templates: numbers, units and names become typed placeholde
 all other words are lower-cased.  Runs of template words are hashed, and the runs
 of documents that occur in a benchmark item are joined with the item's runs by hash.
 Runs that line up, apart from some words put in or left out, are one finding if every
-value of the item was replaced by one and the same value throughout.  So a question is found again
+value of the item was replaced by one and the same value throughout.  Runs of plain words, without placeholders, are
+compared in the same way and find exact copies of any text.  So a question is found again
 with other numbers in it, while texts that merely share a pattern are not.
 """
 
@@ -25,8 +26,10 @@ DRIFT = 0.25  # words put in or left out, as a share of the item, over which run
 PROBE_WINDOWS = 2_000_000  # benchmark runs that tasks hold at a time
 KNOWN_WORDS = 200_000  # words whose template a task remembers
 
+# Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 # A number, a currency or percent sign, or a word with the sentence end before it, if any.
-TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[$€£¥%]|(?:[.!?:\n]\s*)?[^\W\d_]+")
+TOKEN = re.compile(rf"\d+(?:[.,]\d+)*|[$€£¥%]|(?:[.!?:\n]\s*)?(?:[{SPACELESS}]|[^\W\d_{SPACELESS}]+)")
 # Units of measure and currencies that count as a unit placeholder.
 UNITS = frozenset(
     "$ € £ ¥ % percent mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram "
@@ -51,10 +54,15 @@ def template_word(token: str) -> str:
 
 
 class WordCodes(dict):
-    """64-bit code of each token's template word, remembered up to a bound."""
+    """64-bit code of each token's template word or plain word, remembered up to a bound."""
+
+    def __init__(self, plain: bool):
+        super().__init__()
+        self.plain = plain
 
     def __missing__(self, token: str) -> int:
-        code = xxhash.xxh3_64_intdigest(template_word(token))
+        word = token.lstrip(SENTENCE_START).lower() if self.plain else template_word(token)
+        code = xxhash.xxh3_64_intdigest(word, seed=int(self.plain))
         if len(self) < KNOWN_WORDS and len(token) < 40:
             self[token] = code
         return code
@@ -71,7 +79,7 @@ def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
 
 
 def units(tokens: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of a text's template words, and the token each starts at; names in a row are one."""
+    """Codes of a text's words, and the token each starts at; name placeholders in a row are one."""
     coded = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
     is_name = coded == NAME_CODE
     starts = np.flatnonzero(~(is_name & np.concatenate([[False], is_name[:-1]])))
@@ -90,29 +98,32 @@ def tokens_of(text: str | None) -> list[str]:
 
 
 def benchmark_runs(benchmark: DataFrame, window: int) -> DataFrame:
-    """Runs of all items: ``hash, item_id, item_at, item_slots, size, words`` (template words in the item's runs).
+    """Runs of all items: ``hash, item_id, item_at, item_slots, size, words`` (in the item's runs), ``plain``.
 
-    An item shorter than the window is one run.  Runs with more placeholders than words are left out.
+    An item shorter than the window is one run.  Runs with more placeholders than words are looked
+    for as plain words only.
     """
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordCodes()
+        forms = WordCodes(plain=False), WordCodes(plain=True)
         for batch in batches:
             rows = []
-            for item_id, text in zip(batch["item_id"], batch["text"]):
+            for item_id, text, codes in ((*item, codes) for item in zip(batch["item_id"], batch["text"]) for codes in forms):
                 tokens = tokens_of(text)
                 coded, starts = units(tokens, codes)
                 size = min(window, len(coded))
                 if size < min(LEAST_WORDS, window):
                     continue
                 hashes = run_hashes(coded, size)
-                runs = [(at, slots(tokens, starts, at, size)) for at in range(len(hashes))]
+                runs = [(at, [] if codes.plain else slots(tokens, starts, at, size)) for at in range(len(hashes))]
                 runs = [(at, values) for at, values in runs if 2 * len(values) <= size]
                 words = len({word for at, _ in runs for word in range(at, at + size)})
-                rows += [(int(hashes[at].view(np.int64)), item_id, at, values, size, words) for at, values in runs]
-            yield pd.DataFrame(rows, columns=["hash", "item_id", "item_at", "item_slots", "size", "words"])
+                rows += [(int(hashes[at].view(np.int64)), item_id, at, values, size, words, codes.plain)
+                         for at, values in runs]
+            yield pd.DataFrame(rows, columns=["hash", "item_id", "item_at", "item_slots", "size", "words", "plain"])
 
     return (benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text").distinct()
-            .mapInPandas(explode, "hash long, item_id long, item_at int, item_slots array<string>, size int, words int"))
+            .mapInPandas(explode, "hash long, item_id long, item_at int, item_slots array<string>, size int, words int, "
+                                  "plain boolean"))
 
 
 def matching_runs(docs: DataFrame, hashes: np.ndarray, sizes: list[int]) -> DataFrame:
@@ -120,7 +131,7 @@ def matching_runs(docs: DataFrame, hashes: np.ndarray, sizes: list[int]) -> Data
     shared = docs.sparkSession.sparkContext.broadcast(hashes)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, codes = shared.value, WordCodes()
+        known, forms = shared.value, (WordCodes(plain=False), WordCodes(plain=True))
         marks = np.zeros(1 << 22, bool)  # most runs are ruled out by one look at their hash's last bits
         low = np.uint64(len(marks) - 1)
         marks[known & low] = True
@@ -128,12 +139,12 @@ def matching_runs(docs: DataFrame, hashes: np.ndarray, sizes: list[int]) -> Data
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 tokens = tokens_of(text)
-                coded, starts = units(tokens, codes)
-                for size in sizes:
+                for (coded, starts), size, plain in ((units(tokens, codes), size, codes.plain)
+                                                     for codes in forms for size in sizes):
                     found = run_hashes(coded, size)
                     at = np.flatnonzero(marks[found & low])
                     near = np.searchsorted(known, found[at]).clip(max=len(known) - 1)
-                    rows += [(int(found[one].view(np.int64)), doc_id, int(one), slots(tokens, starts, one, size))
+                    rows += [(int(found[one].view(np.int64)), doc_id, int(one), [] if plain else slots(tokens, starts, one, size))
                              for one in at[known[near] == found[at]]]
             yield pd.DataFrame(rows, columns=["hash", "doc_id", "doc_at", "doc_slots"])
 
@@ -147,7 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     Returns one row per document and item found: ``doc_id``, ``item_id``,
     ``share`` (of the item's words) and ``reworded`` (true if a number, unit or name
     differs).  Rows with a NULL id or text cannot be found; repeated rows count once; items under
-    five words are not looked for.  An empty table gives no rows.
+    five words (characters, in scripts without spaces) are not looked for.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     runs = benchmark_runs(benchmark, window)
@@ -159,10 +170,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
         found = found.union(matching_runs(docs, np.sort(own.to_numpy(np.int64).view(np.uint64)), sizes))
     pairs = F.arrays_zip("item_slots", "doc_slots")
     aligned = (found.join(runs, "hash").withColumn("shift", F.col("doc_at") - F.col("item_at"))
-               .groupBy("doc_id", "item_id", "size", "words", "shift")
+               .groupBy("doc_id", "item_id", "plain", "size", "words", "shift")
                .agg(F.collect_set("item_at").alias("places"),
                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    near = (Window.partitionBy("doc_id", "item_id", "size", "words")
+    near = (Window.partitionBy("doc_id", "item_id", "plain", "size", "words")
             .orderBy((1000 * F.col("shift") / F.col("words")).cast("long")).rangeBetween(0, int(1000 * DRIFT)))
     stretch = F.struct(*[F.array_distinct(F.flatten(F.collect_list(name).over(near))).alias(name)
                          for name in ("places", "pairs")])

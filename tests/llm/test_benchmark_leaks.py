@@ -49,3 +49,10 @@ def test_words_put_in_or_left_out(spark, documents):
     found = leaks(spark, documents, (1, longer), (2, QUESTION.replace("at the village market ", "")), (3, renamed),
                   (4, changed), items=((1, QUESTION), (2, short)))
     assert found == {(1, 1): False, (2, 1): False, (3, 1): True, (4, 2): False}
+
+
+def test_exact_copies_of_items_without_common_words(spark, documents):
+    items = ((1, "Compute 17 + 25 - 8 + 4 + 12"), (2, "Anna, Boris, Clara, David, Emil, Frida"), (3, "今天的天气怎么样？"))
+    rows = [(n, f"Next task. {text} And so on.") for n, text in items]
+    rows += [(4, "Compute 18 + 26 - 9 + 5 + 13"), (5, "Gustav, Hanna, Igor, Julia, Karl, Lena")]
+    assert leaks(spark, documents, *rows, items=items) == {(1, 1): False, (2, 2): False, (3, 3): False}
