@@ -101,7 +101,8 @@ def benchmark_runs(benchmark: DataFrame, window: int) -> DataFrame:
     """Runs of all items: ``hash, item_id, item_at, item_slots, size, words`` (in the item's runs), ``plain``.
 
     An item shorter than the window is one run.  Runs with more placeholders than words are looked
-    for as plain words only.
+    for as plain words only.  The first run is also listed with its first word as a name, which a
+    capitalised word is after a quote or a bracket; ``same_first`` says that it must be the same word.
     """
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forms = WordCodes(plain=False), WordCodes(plain=True)
@@ -117,13 +118,18 @@ def benchmark_runs(benchmark: DataFrame, window: int) -> DataFrame:
                 runs = [(at, [] if codes.plain else slots(tokens, starts, at, size)) for at in range(len(hashes))]
                 runs = [(at, values) for at, values in runs if 2 * len(values) <= size]
                 words = len({word for at, _ in runs for word in range(at, at + size)})
-                rows += [(int(hashes[at].view(np.int64)), item_id, at, values, size, words, codes.plain)
+                rows += [(int(hashes[at].view(np.int64)), item_id, at, values, size, words, codes.plain, False)
                          for at, values in runs]
-            yield pd.DataFrame(rows, columns=["hash", "item_id", "item_at", "item_slots", "size", "words", "plain"])
+                inside = [tokens[0].lstrip(SENTENCE_START), *tokens[1:]]
+                coded, starts = units(inside, codes)
+                if not codes.plain and runs and runs[0][0] == 0 and coded[0] == NAME_CODE and len(coded) >= size:
+                    first = int(run_hashes(coded[:size], size)[0].view(np.int64))
+                    rows.append((first, item_id, 0, slots(inside, starts, 0, size), size, words, False, True))
+            yield pd.DataFrame(rows, columns=["hash", "item_id", "item_at", "item_slots", "size", "words", "plain", "same_first"])
 
     return (benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text").distinct()
             .mapInPandas(explode, "hash long, item_id long, item_at int, item_slots array<string>, size int, words int, "
-                                  "plain boolean"))
+                                  "plain boolean, same_first boolean"))
 
 
 def matching_runs(docs: DataFrame, hashes: np.ndarray, sizes: list[int]) -> DataFrame:
@@ -169,7 +175,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
         own = runs.where(F.pmod("hash", F.lit(blocks)) == block).select("hash").distinct().toPandas()["hash"]
         found = found.union(matching_runs(docs, np.sort(own.to_numpy(np.int64).view(np.uint64)), sizes))
     pairs = F.arrays_zip("item_slots", "doc_slots")
-    aligned = (found.join(runs, "hash").withColumn("shift", F.col("doc_at") - F.col("item_at"))
+    same = ~F.col("same_first") | (F.get("item_slots", F.lit(0)) == F.get("doc_slots", F.lit(0)))
+    aligned = (found.join(runs, "hash").where(same).withColumn("shift", F.col("doc_at") - F.col("item_at"))
                .groupBy("doc_id", "item_id", "plain", "size", "words", "shift")
                .agg(F.collect_set("item_at").alias("places"),
                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))

@@ -56,3 +56,10 @@ def test_exact_copies_of_items_without_common_words(spark, documents):
     rows = [(n, f"Next task. {text} And so on.") for n, text in items]
     rows += [(4, "Compute 18 + 26 - 9 + 5 + 13"), (5, "Gustav, Hanna, Igor, Julia, Karl, Lena")]
     assert leaks(spark, documents, *rows, items=items) == {(1, 1): False, (2, 2): False, (3, 3): False}
+
+
+def test_first_word_after_a_quote(spark, documents):
+    items = ((1, "Who wrote the great novel?"), (2, "How many legs have 3 spiders?"))
+    rows = ((1, 'He asked "Who wrote the great novel?"'), (2, 'She asked (How many legs have 5 spiders?)'),
+            (3, 'Then "Tom wrote the great novel"'))
+    assert leaks(spark, documents, *rows, items=items) == {(1, 1): False, (2, 2): True}
