@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.benchmark_leaks import find_leaks
+from bazaar.llm.byte_pairs import encode_documents
 from bazaar.llm.languages import fit_languages, identify_languages
 from bazaar.llm.line_copies import drop_repeated_lines
 from bazaar.llm.near_copies import near_copy_groups
@@ -108,3 +109,11 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shard of every document among 64, by its id."""
     return assign_shards(table(spark, source_dir, "documents").select("doc_id"), "doc_id", SHARDS)
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of every document under a vocabulary for many languages, with digests of its ids and of their decoding."""
+    docs = encode_documents(table(spark, source_dir, "documents").select("doc_id", "text"), "byte_bpe_multi_50k")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                       F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
