@@ -87,27 +87,35 @@ class PieceIds(dict):
         return ids
 
 
+def as_ranges(characters: set[str]) -> str:
+    """Characters as ranges of a pattern's class."""
+    codes = sorted(map(ord, characters))
+    starts = [code for at, code in enumerate(codes) if at == 0 or codes[at - 1] != code - 1]
+    ends = [code for at, code in enumerate(codes) if at + 1 == len(codes) or codes[at + 1] != code + 1]
+    return "".join(rf"\U{start:08x}-\U{end:08x}" for start, end in zip(starts, ends))
+
+
 @lru_cache(maxsize=1)
-def split_patterns() -> tuple[regex.Pattern, regex.Pattern, regex.Pattern]:
-    """The split pattern, one for texts with disputed characters, and a pattern that finds these.
+def split_patterns() -> tuple[regex.Pattern, regex.Pattern, regex.Pattern, str]:
+    """The split pattern, one for texts with disputed characters, a pattern that finds these, and the first of them.
 
     The pattern's letters and numbers are those of tiktoken.  ``regex`` follows a later Unicode
     version, so characters that only one of the two takes for a letter or number are named one by one.
     """
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
     single_bytes = {bytes([value]): value for value in range(256)}
-    exact, disputed = {}, ""
+    exact, disputed = {}, set()
     for name in ("L", "N"):
         kind = rf"\p{{{name}}}"
         taken = tiktoken.Encoding(name, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
         known = set(bytes(taken.encode_ordinary(every)).decode())
-        differing = "".join(map(regex.escape, sorted(set(regex.findall(kind, every)) - known)))
-        exact[name] = rf"[^\P{{{name}}}{differing}]"
-        disputed += differing
+        differing = set(regex.findall(kind, every)) - known
+        exact[name] = rf"[^\P{{{name}}}{as_ranges(differing)}]"
+        disputed |= differing
     other = rf"(?:(?!{exact['L']}|{exact['N']})\S)"
     careful = (PATTERN.replace(r"[^\s\p{L}\p{N}]", other).replace(r"\p{L}", exact["L"])
                .replace(r"\p{N}", exact["N"]))
-    return regex.compile(PATTERN), regex.compile(careful), regex.compile(f"[{disputed}]")
+    return regex.compile(PATTERN), regex.compile(careful), regex.compile(f"[{as_ranges(disputed)}]"), min(disputed)
 
 
 @lru_cache(maxsize=2)
@@ -118,9 +126,10 @@ def load_pieces(folder: str, vocabulary: str) -> PieceIds:
 
 def encode_text(text: str | None, pieces: PieceIds) -> bytes:
     """Ids of a whole text as little-endian 32-bit numbers; none for NULL."""
-    plain, careful, disputed = split_patterns()
-    pattern = careful if disputed.search(text or "") else plain
-    return b"".join(map(pieces.__getitem__, pattern.findall(text or "")))
+    text = text or ""
+    plain, careful, disputed, first_disputed = split_patterns()
+    pattern = careful if max(text, default="") >= first_disputed and disputed.search(text) else plain
+    return b"".join(map(pieces.__getitem__, pattern.findall(text)))
 
 
 def encode(text: Column | str, vocabulary: str, folder: str | None = None) -> Column:
