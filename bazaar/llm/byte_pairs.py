@@ -11,6 +11,7 @@ So a piece of n bytes takes n log n steps, also where a text has no spaces.
 from __future__ import annotations
 
 import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.tokens import PATTERN, load_encoding, tokenizer_folder
 
-KEPT_PIECES = 1 << 20  # encoded pieces that a worker remembers
+KEPT_PIECES = 1 << 19  # encoded pieces that a worker remembers
 LONGEST_KEPT = 64  # characters of the longest one
 
 
@@ -70,7 +71,7 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PieceIds(dict):
-    """Ids of pieces as little-endian bytes, encoded when first asked for; frequent pieces repeat a lot."""
+    """Ids of pieces as 32-bit numbers in bytes, encoded when first asked for; frequent pieces repeat a lot."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -79,7 +80,7 @@ class PieceIds(dict):
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.ranks.get(data)
-        ids = np.array([whole] if whole is not None else merge_pairs(data, self.ranks), "<i4").tobytes()
+        ids = array("i", [whole] if whole is not None else merge_pairs(data, self.ranks)).tobytes()
         if len(piece) <= LONGEST_KEPT:
             if len(self) >= KEPT_PIECES:
                 self.clear()
@@ -125,7 +126,7 @@ def load_pieces(folder: str, vocabulary: str) -> PieceIds:
 
 
 def encode_text(text: str | None, pieces: PieceIds) -> bytes:
-    """Ids of a whole text as little-endian 32-bit numbers; none for NULL."""
+    """Ids of a whole text as 32-bit numbers; none for NULL."""
     text = text or ""
     plain, careful, disputed, first_disputed = split_patterns()
     pattern = careful if max(text, default="") >= first_disputed and disputed.search(text) else plain
@@ -145,7 +146,7 @@ def encode(text: Column | str, vocabulary: str, folder: str | None = None) -> Co
         for texts in batches:
             encoded = [encode_text(text.as_py(), pieces) for text in texts]
             ends = np.cumsum([0, *map(len, encoded)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(encoded), "<i4"))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(encoded), "i4"))
 
     return ids(text)
 
