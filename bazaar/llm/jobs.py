@@ -6,11 +6,14 @@ The folder holds ``documents``, ``pages``, ``benchmark`` and ``embeddings`` as
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.benchmark_leaks import find_leaks
 from bazaar.llm.byte_pairs import encode_documents
+from bazaar.llm.clusters import cluster_vectors
 from bazaar.llm.languages import fit_languages, identify_languages
 from bazaar.llm.line_copies import drop_repeated_lines
 from bazaar.llm.near_copies import near_copy_groups
@@ -117,3 +120,13 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every vector among eight, with the sums of squared distances and a digest of the final centroid."""
+    found = cluster_vectors(table(spark, source_dir, "embeddings"))
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    rows = [(at, inertia, sum(found.inertia), digest) for at, (inertia, digest) in enumerate(zip(found.inertia, digests))]
+    totals = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.members.join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
