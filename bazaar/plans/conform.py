@@ -48,13 +48,15 @@ class Mart:
     def customers(self) -> DataFrame:
         return unique_rows(self.raw["customers"], "customers")
 
+    # One product or seller may hold a large share of all lines.  Deduplicated on a column more than
+    # the id, these tables are shuffled for a join by id, which lets Spark split the lines of a hot id.
     @cached_property
     def products(self) -> DataFrame:
-        return unique_rows(self.raw["products"], "products")
+        return self.raw["products"].dropDuplicates(["product_id", "product_category_name"])
 
     @cached_property
     def sellers(self) -> DataFrame:
-        return unique_rows(self.raw["sellers"], "sellers")
+        return self.raw["sellers"].dropDuplicates(["seller_id", "seller_zip_code_prefix"])
 
     @cached_property
     def translation(self) -> DataFrame:
@@ -114,8 +116,8 @@ class Mart:
         before any shuffle.
         """
         return (unique_rows(self.raw["order_items"], "order_items")
-                .join(self.products.select("product_id"), "product_id", "left_semi")
-                .join(self.sellers.select("seller_id"), "seller_id", "left_semi"))
+                .join(self.raw["products"].select("product_id"), "product_id", "left_semi")
+                .join(self.raw["sellers"].select("seller_id"), "seller_id", "left_semi"))
 
     def items_of(self, orders: DataFrame) -> DataFrame:
         """Items of the given orders (a semi join on order_id)."""

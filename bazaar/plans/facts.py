@@ -135,10 +135,7 @@ FROM o
 
 def flat_order_items(mart: Mart) -> DataFrame:
     """Lines with a known product and seller, whether or not their order exists."""
-    return (unique_rows(mart.raw["order_items"], "order_items")
-            .join(mart.products.select("product_id"), "product_id", "left_semi")
-            .join(mart.sellers.select("seller_id"), "seller_id", "left_semi")
-            .select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"))
+    return mart.items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
 
 
 FLAT_ORDER_ITEMS_SQL = """
