@@ -3,8 +3,8 @@
 Alternates two rewrites of the link table until it stops changing: first every
 node links its larger neighbours to its smallest one, then its smaller
 neighbours and itself.  The table ends as one star per component, whose
-centre is the smallest node.  Neighbour minima are partial aggregations and the
-joins split hot nodes, so no component has to fit into one task.
+centre is the smallest node.  Neighbour minima are partial aggregations, stored before
+the join so that Spark can split a hot node's links; no component has to fit into one task.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def _relink(links: DataFrame, larger: bool) -> DataFrame:
         around = links.union(links.select("b", "a")).toDF("node", "other")
     else:
         around = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    least = around.groupBy("node").agg(F.min("other").alias("least"))
+    least = around.groupBy("node").agg(F.min("other").alias("least")).checkpoint()
     joined = around.join(least, "node").withColumn("least", F.least("least", "node"))
     if larger:
         moved = joined.where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))

@@ -2,7 +2,7 @@
 
 Lines are compared by a normal form (white space stripped at both ends, A-Z
 lower-cased) through its 128-bit hash.  Only hashes are shuffled: they are
-counted per document, the frequent ones are joined back to the places where
+counted by documents, the frequent ones are joined back to the places where
 they stand, and each document is put together again without those lines.
 """
 
@@ -51,15 +51,18 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
     present): ``n_lines``, the lines before dropping, and ``n_dropped``.  Lines
     are separated by ``\\n``; those shorter than ``min_length`` characters
     after stripping always stay.  The largest doc_id holding a line keeps it.
-    A NULL or empty text is one empty line and stays as it is.  Every row
-    with a doc_id counts as a document; rows that repeat a doc_id must be copies
-    and are rewritten alike.  Rows without a doc_id are not counted and stay whole.
+    A NULL or empty text is one empty line and stays as it is.  Rows that
+    repeat a doc_id must be copies; they count as one document and are rewritten alike.  Rows without a doc_id are not counted and stay whole.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     places = line_places(docs, min_length).checkpoint()
-    frequent = (places.groupBy("line").agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"))
-                .where(F.col("holders") >= min_documents))
-    dropped = (places.join(frequent, "line").where("doc_id <> keeper")
+    # Stored before they are joined, lines are shuffled anew, which lets Spark split the places of a very common one.
+    repeated = places.groupBy("line").count().where(F.col("count") >= min_documents).select("line").checkpoint()
+    held = places.join(repeated, "line").checkpoint()
+    frequent = (held.select("line", "doc_id").distinct()
+                .groupBy("line").agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"))
+                .where(F.col("holders") >= min_documents).checkpoint())
+    dropped = (held.join(frequent, "line").where("doc_id <> keeper")
                .groupBy("doc_id").agg(F.flatten(F.collect_set("positions")).alias("_dropped")))
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, at: ~F.array_contains("_dropped", at))

@@ -44,8 +44,9 @@ def apply_changes(store: TableStore, batch: str, tokenizer: str, inserted: DataF
                   deleted: DataFrame | None = None, folder: str | None = None) -> DataFrame:
     """Add one named batch of changes to the stored totals and return all totals.
 
-    Returns ``source, lang, tokenizer, documents, tokens``; keys whose
-    documents are all deleted are left out.  Tables without rows change
+    Returns ``source, lang, tokenizer, documents, tokens``; keys without
+    documents are left out.  Batches may come in any order: a delete that arrives before the
+    insert it refers to leaves sums that the insert then completes.  Tables without rows change
     nothing but still record the batch.  A store takes one batch at a time.
     """
     if inserted is None and deleted is None:
@@ -61,6 +62,6 @@ def apply_changes(store: TableStore, batch: str, tokenizer: str, inserted: DataF
         changed = parts[0]
         for part in parts[1:]:
             changed = changed.unionByName(part)
-        totals = changed.groupBy(*KEYS).agg(*[F.sum(name).alias(name) for name in SUMS]).where("documents <> 0")
+        totals = changed.groupBy(*KEYS).agg(*[F.sum(name).alias(name) for name in SUMS]).where("documents <> 0 OR tokens <> 0")
         store.publish({TABLE: totals}, batch=batch)
-    return store.read(TABLE)
+    return store.read(TABLE).where("documents <> 0")

@@ -43,8 +43,11 @@ def test_odd_rows(documents):
     line = "a line that is long enough to be looked at, and repeated"
     rows = documents(*[(n, line) for n in range(4)], (None, line), (None, line))
     assert [r.n_dropped for r in drop_repeated_lines(rows).collect()] == [0] * 6
-    again = documents(*[(n, line) for n in (1, 1, 2, 3, 4)]).withColumnRenamed("source", "n_lines")
+    again = documents(*[(n, line) for n in (1, 1, 2, 3, 4, 5)]).withColumnRenamed("source", "n_lines")
     result = drop_repeated_lines(again)
     assert result.columns == ["doc_id", "text", "lang", "n_chars", "n_lines", "n_dropped"]
-    assert sorted((r.doc_id, r.text) for r in result.collect()) == [(1, ""), (1, ""), (2, ""), (3, ""), (4, line)]
+    assert sorted((r.doc_id, r.text) for r in result.collect()) == [
+        (1, ""), (1, ""), (2, ""), (3, ""), (4, ""), (5, line)]
+    copies = drop_repeated_lines(documents(*[(n, line) for n in (1, 1, 2, 3, 4)]))
+    assert [r.text for r in copies.collect()] == [line] * 5  # only four documents hold it
     assert drop_repeated_lines(rows.limit(0)).count() == 0

@@ -1,6 +1,7 @@
 """Token totals under inserts, deletes, revisions and replays."""
 
 import os
+from itertools import permutations
 
 import pytest
 from tokenizers import Tokenizer
@@ -48,3 +49,14 @@ def test_first_batch_may_be_empty(store, documents):
     assert apply_changes(store, "none", "byte_bpe_50k", inserted=documents((1, "a")).limit(0)).count() == 0
     with pytest.raises(ValueError):
         apply_changes(store, "nothing given", "byte_bpe_50k")
+
+
+def test_order_of_batches_does_not_matter(spark, documents):
+    draft, final, other = (1, "two words", "en", "web"), (1, "now there are five words", "en", "web"), (2, "b", "de", "web")
+    batches = {"load": {"inserted": documents(draft, other)}, "withdrawal": {"deleted": documents(other)},
+               "revision": {"inserted": documents(final), "deleted": documents(draft)}}
+    for order in permutations(batches):
+        store = TableStore(spark, new_work_dir(spark, "token_totals_test"))
+        for name in order:
+            totals = apply_changes(store, name, "byte_bpe_50k", **batches[name])
+        assert as_dict(totals) == plain_totals([final])
