@@ -1,8 +1,8 @@
 """Warehouse build, publication and maintenance jobs.
 
 ``publish_star`` builds the twelve warehouse tables from one set of raw tables,
-and ``load_delivery`` adds to the published tables what they lack.  Both check
-the stored tables and publish them together through a
+and ``load_delivery`` brings the published tables up to date.  Both check
+the written rows and publish them together through a
 :class:`~bazaar.sources.store.TableStore`, or not at all.  The other jobs export
 tables as CSV, keep a stored aggregate fresh, lay facts out for key joins, load
 orders incrementally and migrate dimensions to snowflaked lookups.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import quality as q
 from bazaar.operators.keys import append_keys, assign_keys
+from bazaar.operators.upsert import upsert
 from bazaar.plans import analytics, dimensions, facts, profiling
 from bazaar.plans.conform import DELIVERED, UNKNOWN, Mart, unique_rows
 from bazaar.plans.history import customer_merge, customer_versions
@@ -62,41 +63,61 @@ class ValidationFailed(RuntimeError):
     """The stored star breaks a key rule; nothing was published."""
 
 
-def star_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, rule) of orphan references and repeated keys; empty when the star is sound."""
-    orphans = [q.orphan_keys(tables[c], c, cc, tables[p], pc)
+def star_violations(parts: dict[str, DataFrame], tables: dict[str, DataFrame],
+                    kept: dict[str, DataFrame] | None = None) -> DataFrame:
+    """(table_name, rule) of orphan references and repeated keys among the rows just written; empty if they are sound.
+
+    ``parts`` holds these rows, ``tables`` the whole tables and ``kept`` what was stored before and stays.
+    Rows stored before keep their parents, so they are only looked up, not checked again.
+    """
+    orphans = [q.orphan_keys(parts[c], c, cc, tables[p], pc)
                .select(F.lit(c).alias("table_name"), F.lit(f"orphan {cc}").alias("rule"))
-               for c, cc, p, pc in STAR_REFERENCES]
-    repeats = [tables[name].groupBy(*natural).count().where("count > 1")
-               .select(F.lit(name).alias("table_name"), F.lit("repeated key").alias("rule"))
-               for name, (_, natural) in STAR_KEYS.items()]
-    return q.union_all(orphans + repeats)
+               for c, cc, p, pc in STAR_REFERENCES if c in parts]
+    repeats = [parts[name].groupBy(*STAR_KEYS[name][1]).count().where("count > 1") for name in parts]
+    repeats += [parts[name].join(rows, STAR_KEYS[name][1], "left_semi") for name, rows in (kept or {}).items() if name in parts]
+    names = [*parts, *[name for name in kept or {} if name in parts]]
+    return q.union_all(orphans + [found.select(F.lit(name).alias("table_name"), F.lit("repeated key").alias("rule"))
+                                  for name, found in zip(names, repeats)])
+
+
+# Rows of these facts change for a while after they are loaded: orders are delivered, shipments arrive.
+# Stored by date, later deliveries find them in few files.
+CHANGING = {"fact_orders": "order_purchase_date", "fact_shipments": "ship_date"}
+GROWTH = "table_name string, rows_added long, rows_updated long, rows_total long"
 
 
 def _load_star(mart: Mart, store: TableStore, stored: dict[str, list[str]], batch: str | None) -> DataFrame:
-    """Add the rows that the ``stored`` tables lack, check the whole tables and publish them.
+    """Bring the ``stored`` tables up to date with the mart, check what was written and publish all tables together.
 
     Lookups come first, then the dimensions that point to them and the orders,
     then the facts that need the loaded orders, so nothing is derived twice.
-    Returns (table_name, rows_added, rows_total).
+    Returns (table_name, rows_added, rows_updated, rows_total).
     """
-    version = store.new_version()
-    tables, paths, added = {}, {}, {}
+    spark, version = mart.spark, store.new_version()
+    surrogates = [key for key, _ in STAR_KEYS.values()]
+    tables, paths, parts, kept, growth = {}, {}, {}, {}, []
 
-    def lacking(name: str, rows: DataFrame) -> DataFrame:
-        if not stored.get(name):
-            return rows
+    def load(name: str, rows: DataFrame) -> None:
         key, natural = STAR_KEYS[name]
-        old = mart.spark.read.parquet(*stored[name])
-        return append_keys(old, rows.drop(key), natural, key).select(*old.columns)
+        before, added, updated = stored.get(name) or [], None, 0
+        if before:
+            change = upsert(spark, before, rows, natural, key, surrogates)
+            rows, before, added, updated = change.rows, change.kept, change.added, change.updated
+            if before:
+                kept[name] = spark.read.parquet(*before)
+        if added != 0 or updated or before != (stored.get(name) or []):
+            rows = rows.repartitionByRange(CHANGING[name]) if name in CHANGING else rows
+            path = store.write(name, rows, version)
+            parts[name] = spark.read.parquet(path)
+            before = [*before, path]
+        paths[name], tables[name] = before, spark.read.parquet(*before)
+        total = tables[name].count()
+        growth.append((name, total if added is None else added, updated, total))
 
     def add(rows: dict[str, DataFrame]) -> None:
-        for name, path in store.write_all({n: lacking(n, df) for n, df in rows.items()}, version).items():
-            added[name] = mart.spark.read.parquet(path)
-            old = stored.get(name, [])
-            # A part without rows would only lengthen the list of files to read.
-            paths[name] = old if old and added[name].isEmpty() else [*old, path]
-            tables[name] = mart.spark.read.parquet(*paths[name])
+        # Independent tables: loaded as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(rows)) as pool:
+            list(pool.map(load, rows.keys(), rows.values()))
 
     add({"dim_category": dimensions.dim_category(mart), "dim_geolocation": dimensions.dim_geolocation(mart)})
     add({"dim_customer": dimensions.dim_customer(mart),
@@ -109,19 +130,13 @@ def _load_star(mart: Mart, store: TableStore, stored: dict[str, list[str]], batc
     add({"fact_order_items": facts.fact_order_items(loaded), "fact_payments": facts.fact_payments(loaded),
          "fact_reviews": facts.fact_reviews(loaded), "fact_shipments": facts.fact_shipments(loaded)})
 
-    if not star_violations(tables).isEmpty():
+    if parts and not star_violations(parts, tables, kept).isEmpty():
         raise ValidationFailed(f"star version {version} has orphan or repeated keys; not published")
     report = profiling.check_violations(mart.raw).unionByName(
         profiling.key_violations(mart.raw).select(
             "table_name", "column_name", (F.col("repeated_values") + F.col("null_rows")).alias("violations")))
     store.commit(version, {**paths, "load_report": [store.write("load_report", report, version)]}, batch)
-    return _growth(added, tables)
-
-
-def _growth(added: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
-    new = q.row_counts(added).select("table_name", F.col("row_count").alias("rows_added"))
-    total = q.row_counts(tables).select("table_name", F.col("row_count").alias("rows_total"))
-    return new.join(total, "table_name")
+    return spark.createDataFrame(growth, GROWTH)
 
 
 def publish_star(mart: Mart, store: TableStore) -> DataFrame:
@@ -135,13 +150,13 @@ def publish_star(mart: Mart, store: TableStore) -> DataFrame:
 def load_delivery(mart: Mart, store: TableStore, delivery: str) -> DataFrame:
     """Bring the published star up to date with the next delivery of the raw tables.
 
-    Published rows and their keys stay as they are; rows whose natural key is
-    new are appended with keys above the published ones.  A delivery that was
-    published before is not read again.  Returns (table_name, rows_added, rows_total).
+    Rows whose natural key is new are added with keys above the published ones.  Rows that changed, such as
+    orders delivered since, take their new values and keep their key.  Only files that hold
+    a changed row are written again.  A delivery that was published before is not read again.
+    Returns (table_name, rows_added, rows_updated, rows_total).
     """
     if store.batch_published(delivery):
-        tables = {name: store.read(name) for name in STAR_TABLES}
-        return _growth({name: df.limit(0) for name, df in tables.items()}, tables)
+        return mart.spark.createDataFrame([(name, 0, 0, store.read(name).count()) for name in STAR_TABLES], GROWTH)
     return _load_star(mart, store, {name: store.current_paths(name) for name in STAR_TABLES}, delivery)
 
 

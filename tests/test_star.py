@@ -149,6 +149,34 @@ def test_next_delivery_adds_what_is_missing_and_keeps_keys(spark):
         assert store.current_paths("fact_orders") == folders
 
 
+def test_changed_rows_take_new_values_in_place(spark):
+    """An order delivered after it was loaded changes; its key and the files without changed rows stay."""
+    seller = dict(seller_id="s1", seller_zip_code_prefix="01001", seller_city="city", seller_state="ST")
+    days = [dt.datetime(2024, month, 5) for month in range(1, 9)]
+    people = [customer(f"c{n}") for n in range(len(days))]
+    fixed = {"customers": people, "products": [product("p1")], "sellers": [seller]}
+    before = [order(f"o{n}", f"c{n}", "shipped" if n == 6 else "delivered", day, day) for n, day in enumerate(days)]
+    # Delivered on a day that only the new order brings into the calendar.
+    late = dt.datetime(2024, 9, 20)
+    after = [*before[:6], order("o6", "c6", "delivered", days[6], late), before[7], order("o8", "c1", bought=late)]
+    marts = [jobs.mart(spark, write_source(spark, {**fixed, "shop_orders": orders})) for orders in (before, after)]
+    store = new_store(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        warehouse.load_delivery(marts[0], store, "first")
+        old = {r.order_id: r for r in store.read("fact_orders").collect()}
+        files = set(store.read("fact_orders").inputFiles())
+        growth = {r.table_name: tuple(r)[1:] for r in warehouse.load_delivery(marts[1], store, "second").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert growth["fact_orders"] == (1, 1, 9) and growth["dim_date"] == (1, 0, 9) and growth["dim_customer"] == (0, 0, 8)
+    new = {r.order_id: r for r in store.read("fact_orders").collect()}
+    assert len(files) > 2 and len(files - set(store.read("fact_orders").inputFiles())) == 1
+    assert new.pop("o8").order_key == 9
+    assert new["o6"].order_key == old["o6"].order_key and new["o6"].order_delivered_date == late.date()
+    assert {k: v for k, v in new.items() if k != "o6"} == {k: v for k, v in old.items() if k != "o6"}
+
+
 def test_star_with_broken_keys_is_not_published(spark, monkeypatch):
     build = dimensions.dim_seller
     monkeypatch.setattr(dimensions, "dim_seller", lambda mart, **lookups: build(mart, **lookups).limit(0))
