@@ -233,7 +233,7 @@ def customer_scd2_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer change feed applied as Type 2 history and published as one table version."""
     store = TableStore(spark, new_work_dir(spark, "customer-history"))
     merged = history.customer_merge(mart(spark, source_dir))
-    return history.customer_versions(history.publish_history(store, "dim_customer", merged))
+    return history.customer_versions(history.publish_history(store, "dim_customer", merged, "customer_id"))
 
 
 def customer_change_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,12 +18,12 @@ Every change gets an outcome, in whatever order it arrives.  ``seq`` orders the
 changes of one delivery; to run a delivery again safely, pass the outcomes that
 are already stored for it as ``applied``.
 
-Most keys receive their changes in date order.  None of these can be
-rejected, so comparing each change with the one before it decides everything,
-in window functions.  Only for keys with a change dated before an earlier one does
-the outcome depend on which changes were accepted; a small scan walks those keys'
-changes in order, in Arrow batches, and returns the rejected ones.  Keys the
-change table does not touch pass through.
+What a change does depends on the changes accepted before it, so each key's changes are
+judged in order.  They are sorted over all partitions, which also splits a key with very many changes.
+A partition that starts in the middle of a key needs the version that is current by then.
+It is first taken from the partition before, judged as if nothing came before it; where that turns out
+different, the partition is judged again.  A version soon depends on its own partition's changes alone, so this
+ends after a round or two, and at worst after as many rounds as a key has partitions.  Keys the change table does not touch pass through.
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ import datetime as _dt
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from bazaar.settings import ensure_checkpoint_dir
 
@@ -80,19 +81,88 @@ class MergeResult:
     outcomes: DataFrame  # one row per change: key, seq, outcome, reason, version after it
 
 
-def _rejections(batches: Iterator[pd.DataFrame], null_safe: bool) -> Iterator[pd.DataFrame]:
-    """Changes dated before the version that is current when they arrive, from rows sorted by key and order."""
-    key, start, values, has_null = None, None, None, False
+@dataclass(frozen=True)
+class Current:
+    """A key's current version while its changes are judged; ``opened`` counts versions, of the history or new."""
+
+    key: object
+    start: _dt.date | None = None
+    values: str | None = None
+    has_null: bool = False
+    opened: int = 0
+
+    def same_values(self, other: Current) -> bool:
+        return (self.start, self.values, self.has_null) == (other.start, other.values, other.has_null)
+
+    def judged(self, turn: int, start: _dt.date, base: int, values: str, has_null: bool,
+               null_safe: bool) -> tuple[str, Current]:
+        """Outcome of the next row, and the version current after it."""
+        if turn == 0:
+            return "state", Current(self.key, start, values, has_null, base)
+        following = Current(self.key, start, values, has_null, self.opened + 1)
+        if self.values is None:
+            return "new", following
+        if start is not None and self.start is not None and start < self.start:
+            return "rejected", self
+        if values == self.values and (null_safe or not (has_null or self.has_null)):
+            return "unchanged", self
+        return "changed", following
+
+
+def _judge(batches: Iterator[pa.RecordBatch], carried: dict[int, Current], null_safe: bool,
+           last_only: bool) -> Iterator[pa.RecordBatch]:
+    """Rows with their outcome and version, or only the version current at the end of each partition."""
+    current, part = None, None
     for batch in batches:
-        rejected = []
-        for row in batch.itertuples(index=False):
-            if row.k != key:
-                key, start = row.k, None
-            if start is not None and row.dt < start:
-                rejected.append((row.k, row.ord))
-            elif start is None or row.fp != values or not (null_safe or not (row.has_null or has_null)):
-                start, values, has_null = row.dt, row.fp, row.has_null
-        yield pd.DataFrame(rejected, columns=["k", "ord"])
+        outcomes, versions = [], []
+        for part, key, *row in zip(*[batch.column(name).to_pylist() for name in JUDGED]):
+            if current is None:
+                current = carried.get(part, Current(key))
+            if key != current.key:
+                current = Current(key)
+            outcome, current = current.judged(*row, null_safe)
+            outcomes.append(outcome)
+            versions.append(current.opened)
+        if not last_only:
+            columns = [*batch.columns, pa.array(outcomes, pa.string()), pa.array(versions, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "outcome", "version"])
+    if last_only and current:
+        yield pa.RecordBatch.from_pylist([{"part": part, "start": current.start, "fp": current.values,
+                                           "has_null": current.has_null, "opened": current.opened}], LAST_SCHEMA)
+
+
+JUDGED = ("part", "k", "turn", "dt", "base", "fp", "has_null")
+LAST_SCHEMA = pa.schema([("part", pa.int32()), ("start", pa.date32()), ("fp", pa.string()), ("has_null", pa.bool_()),
+                         ("opened", pa.int32())])
+
+
+def _carried_versions(ordered: DataFrame, null_safe: bool) -> dict[int, Current]:
+    """The version current at the start of every partition that begins in the middle of a key.
+
+    The driver holds one row per partition.
+    """
+    bounds = ordered.groupBy("part").agg(F.min("k").alias("first"), F.max("k").alias("last")).orderBy("part").collect()
+    before = {here.part: there for there, here in zip(bounds, bounds[1:]) if there["last"] == here["first"]}
+    if not before:
+        return {}
+    split = ordered.where(F.col("k").isin(list({there["last"] for there in before.values()}))).select(*JUDGED)
+    carried: dict[int, Current] = {}
+    while True:
+        ends = {row.part: row for row in split.mapInArrow(
+            lambda rows: _judge(rows, carried, null_safe, True),
+            "part int, start date, fp string, has_null boolean, opened int").collect()}
+        found: dict[int, Current] = {}
+        for part, there in before.items():
+            end, opened = ends[there.part], ends[there.part].opened
+            if there.part in found and there["first"] == there["last"]:
+                # This partition counted on from what it was given, which may not be the true number yet.
+                given = carried[there.part].opened if there.part in carried else 0
+                opened += found[there.part].opened - given
+            found[part] = Current(there["last"], end.start, end.fp, end.has_null, opened)
+        settled = all(part in carried and carried[part].same_values(one) for part, one in found.items())
+        if settled:
+            return found
+        carried = found
 
 
 def scd2_merge(history: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str],
@@ -111,7 +181,7 @@ def scd2_merge(history: DataFrame, changes: DataFrame, key: str, tracked: Sequen
         F.col(key), F.col(seq).cast("bigint").alias(seq), F.lit("rejected").alias("outcome"),
         F.lit("null_key").alias("reason"), F.lit(None).cast("int").alias("version"))
     changes = changes.where(F.col(key).isNotNull())
-    touched = changes.select(key).distinct()
+    touched = changes.select(key)
 
     state = (history.where(F.col("is_current")).join(touched, key, "left_semi")
              .select(F.col(key).alias("k"), F.lit(0).alias("turn"), F.lit(0).cast("bigint").alias("ord"),
@@ -122,44 +192,27 @@ def scd2_merge(history: DataFrame, changes: DataFrame, key: str, tracked: Sequen
         F.col(effective).cast("date").alias("dt"), F.lit(None).cast("int").alias("base"),
         F.col(seq).cast("bigint").alias("source_seq"), fingerprint.alias("fp"), has_null.alias("has_null"),
         *[c for c in attributes if c in changes.columns])
-    ordered = Window.partitionBy("k").orderBy("turn", "ord")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     ensure_checkpoint_dir(history.sparkSession)
-    lined_up = (state.unionByName(events, allowMissingColumns=True)
-                .withColumn("late", F.coalesce(F.col("dt") < F.max("dt").over(before), F.lit(False))).checkpoint())
-
-    key_type = history.schema[key].dataType.simpleString()
-    rejected = (lined_up.join(lined_up.where("late").select("k").distinct(), "k", "left_semi")
-                .select("k", "turn", "ord", "dt", "fp", "has_null")
-                .repartition("k").sortWithinPartitions("k", "turn", "ord").drop("turn")
-                .mapInPandas(lambda rows: _rejections(rows, null_safe), f"k {key_type}, ord bigint")
-                .withColumns({"turn": F.lit(1), "is_rejected": F.lit(True)}))
-
-    # The last accepted row before each change holds the current version's tracked values.
-    accepted = F.when(F.col("is_rejected").isNull(), F.struct("fp", "has_null"))
-    same = (F.col("current.fp") == F.col("fp")) & (
-        F.lit(null_safe) | ~(F.col("has_null") | F.col("current.has_null")))
-    outcome = (F.when(F.col("turn") == 0, F.lit("state")).when(F.col("is_rejected"), "rejected")
-               .when(F.col("current").isNull(), "new").when(same, "unchanged").otherwise("changed"))
-    opens = F.col("outcome").isin("new", "changed")
-    carried = {c: F.first(c).over(so_far) for c in attributes if c not in changes.columns}
-    judged = (lined_up.join(rejected, ["k", "turn", "ord"], "left")
-              .withColumn("current", F.last(accepted, ignorenulls=True).over(before))
-              .withColumn("outcome", outcome)
-              .withColumns({"version": (F.coalesce(F.first("base").over(so_far), F.lit(0))
-                                        + F.sum(opens.cast("int")).over(so_far)).cast("int"), **carried})
-              .checkpoint())
-
-    end = F.lead("dt").over(Window.partitionBy("k").orderBy("version"))
-    versions = (judged.where(opens | (F.col("turn") == 0))
-                .withColumns({"effective_start_date": F.col("dt"), "effective_end_date": end})
-                .withColumn("is_current", F.col("effective_end_date").isNull())
-                .withColumnRenamed("k", key))
+    ordered = (state.unionByName(events, allowMissingColumns=True).orderBy("k", "turn", "ord").checkpoint()
+               .withColumn("part", F.spark_partition_id()))
+    carried = _carried_versions(ordered, null_safe)
+    schema = StructType([*ordered.schema, StructField("outcome", StringType()), StructField("version", IntegerType())])
+    judged = ordered.mapInArrow(lambda rows: _judge(rows, carried, null_safe, False), schema).checkpoint()
+
+    versions = judged.where(F.col("outcome").isin("state", "new", "changed"))
+    # A version ends when the next one starts.
+    ends = versions.select("k", (F.col("version") - 1).alias("version"), F.col("dt").alias("effective_end_date"))
+    versions = (versions.join(ends, ["k", "version"], "left").withColumnRenamed("dt", "effective_start_date")
+                .withColumn("is_current", F.col("effective_end_date").isNull()))
+    lacking = [c for c in attributes if c not in changes.columns]
+    if lacking:
+        versions = versions.drop(*lacking).join(
+            history.where("is_current").select(F.col(key).alias("k"), *lacking), "k", "left")
+    versions = versions.withColumnRenamed("k", key)
     kept = history.join(touched, key, "left_anti").unionByName(
         history.where(~F.col("is_current")).join(touched, key, "left_semi"))
     columns = history.columns
     outcomes = judged.where("turn = 1").select(
         F.col("k").alias(key), F.col("ord").alias(seq), "outcome",
-        F.when(F.col("is_rejected"), "before_current_start").alias("reason"), "version")
+        F.when(F.col("outcome") == "rejected", "before_current_start").alias("reason"), "version")
     return MergeResult(kept.select(*columns).unionByName(versions.select(*columns)), outcomes.unionByName(without_key))

@@ -13,9 +13,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.operators.asof import as_of_join
 from bazaar.operators.cleanse import clean_products
 from bazaar.operators.keys import append_keys, assign_keys
 from bazaar.operators.scd import MergeResult, scd2_as_of, scd2_current, scd2_history, scd2_merge
+from bazaar.operators.upsert import upsert
 from bazaar.plans.conform import UNKNOWN, Mart, unique_rows
 from bazaar.plans.dimensions import dim_category, lookup_key
 from bazaar.settings import CUSTOMERS_AS_OF, LOAD_DATE
@@ -50,15 +52,30 @@ def customer_merge(mart: Mart) -> MergeResult:
     return apply_customer_changes(customer_history_start(mart), mart.raw["customer_updates"])
 
 
-def publish_history(store: TableStore, name: str, result: MergeResult, batch: str | None = None) -> DataFrame:
+def publish_history(store: TableStore, name: str, result: MergeResult, natural: str,
+                    batch: str | None = None) -> DataFrame:
     """Publish the new history and the change outcomes (rejections with their reason) together.
 
+    Every version has a surrogate key, ``customer_key`` for ``dim_customer``; published versions keep theirs, and
+    only files that hold a changed version are written again.
     ``store.read_all(f"{name}_changes")`` returns the outcomes of all batches.
     """
-    store.publish({name: result.history, f"{name}_changes": result.outcomes}, batch=batch)
+    key, identity, version = surrogate_key(name), [natural, "version"], store.new_version()
+    rows, kept = result.history.drop(key), store.current_paths(name)
+    if kept:
+        change = upsert(store.spark, kept, rows, identity, key)
+        rows, kept = change.rows, change.kept
+    else:
+        rows = assign_keys(rows, identity, key)
+    written = store.write_all({name: rows, f"{name}_changes": result.outcomes}, version)
+    store.commit(version, {name: [*kept, written[name]], f"{name}_changes": [written[f"{name}_changes"]]}, batch)
     return store.read(name)
 
 
+def surrogate_key(dimension: str) -> str:
+    return dimension.removeprefix("dim_") + "_key"
+
+
 def customer_second_delivery(mart: Mart, store: TableStore) -> DataFrame:
     """Apply two deliveries of customer changes one after the other; the outcome of every change of both.
 
@@ -68,10 +85,11 @@ def customer_second_delivery(mart: Mart, store: TableStore) -> DataFrame:
     deliveries = {1: "customer_updates", 2: "customer_corrections"}
     for number, name in deliveries.items():
         if not store.batch_published(name):
-            history = store.read("dim_customer") or customer_history_start(mart)
+            published = store.read("dim_customer")
+            history = published.drop("customer_key") if published else customer_history_start(mart)
             merged = apply_customer_changes(history, mart.raw[name])
             outcomes = merged.outcomes.withColumn("delivery", F.lit(number))
-            publish_history(store, "dim_customer", MergeResult(merged.history, outcomes), batch=name)
+            publish_history(store, "dim_customer", MergeResult(merged.history, outcomes), "customer_id", name)
     return store.read_all("dim_customer_changes").select("delivery", "seq", "customer_id", "outcome", "version")
 
 
@@ -134,6 +152,19 @@ def apply_warehouse_changes(history: DataFrame, changes: DataFrame) -> MergeResu
     return scd2_merge(history, changes, "warehouse_id", ["warehouse_location", "capacity"])
 
 
+def shipments_by_warehouse_version(mart: Mart, warehouses: DataFrame) -> DataFrame:
+    """Each shipment with the location and capacity its warehouse had when it left.
+
+    ``warehouses`` is the published dimension with ``warehouse_key`` and version.  Shipments of loaded orders count,
+    if their warehouse has a version.
+    """
+    shipments = (unique_rows(mart.raw["shipments"], "shipments").join(mart.order_ids, "order_id", "left_semi")
+                 .select("shipment_id", "warehouse_id", F.to_date("ship_date").alias("shipped_on")))
+    return as_of_join(shipments, warehouses, "warehouse_id", "shipped_on",
+                      ["warehouse_key", "version", "warehouse_location", "capacity"]).select(
+        "shipment_id", "warehouse_key", "warehouse_id", "version", "shipped_on", "warehouse_location", "capacity")
+
+
 def warehouse_versions(history: DataFrame) -> DataFrame:
     return history.select(*WAREHOUSE_VERSION_COLUMNS)
 
@@ -149,6 +180,19 @@ def apply_product_changes(history: DataFrame, changes: DataFrame) -> MergeResult
     return scd2_merge(history, changes, "product_id", ["product_category_name", "product_weight_g"])
 
 
+def order_items_by_product_version(mart: Mart, products: DataFrame) -> DataFrame:
+    """Each loaded order line with the category and weight its product had when sold.
+
+    ``products`` is the published dimension with ``product_key`` and version.
+    """
+    bought = mart.orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+    lines = mart.items.select("order_id", "order_item_id", "product_id").join(bought, "order_id")
+    return as_of_join(lines, products, "product_id", "purchase_date",
+                      ["product_key", "version", "product_category_name", "product_weight_g"]).select(
+        "order_id", "order_item_id", "product_key", "product_id", "version", "purchase_date", "product_category_name",
+        "product_weight_g")
+
+
 def product_versions(history: DataFrame) -> DataFrame:
     return history.select(*PRODUCT_VERSION_COLUMNS)
 

@@ -86,12 +86,13 @@ CHANGING = {"fact_orders": "order_purchase_date", "fact_shipments": "ship_date"}
 GROWTH = "table_name string, rows_added long, rows_updated long, rows_total long"
 
 
-def _load_star(mart: Mart, store: TableStore, stored: dict[str, list[str]], batch: str | None) -> DataFrame:
+def _load_star(mart: Mart, store: TableStore, stored: dict[str, list[str]], batch: str | None,
+               after: int | None = None) -> DataFrame | None:
     """Bring the ``stored`` tables up to date with the mart, check what was written and publish all tables together.
 
     Lookups come first, then the dimensions that point to them and the orders,
     then the facts that need the loaded orders, so nothing is derived twice.
-    Returns (table_name, rows_added, rows_updated, rows_total).
+    Returns (table_name, rows_added, rows_updated, rows_total), or None if ``after`` is no longer the newest publication.
     """
     spark, version = mart.spark, store.new_version()
     surrogates = [key for key, _ in STAR_KEYS.values()]
@@ -135,8 +136,8 @@ def _load_star(mart: Mart, store: TableStore, stored: dict[str, list[str]], batc
     report = profiling.check_violations(mart.raw).unionByName(
         profiling.key_violations(mart.raw).select(
             "table_name", "column_name", (F.col("repeated_values") + F.col("null_rows")).alias("violations")))
-    store.commit(version, {**paths, "load_report": [store.write("load_report", report, version)]}, batch)
-    return spark.createDataFrame(growth, GROWTH)
+    paths["load_report"] = [store.write("load_report", report, version)]
+    return spark.createDataFrame(growth, GROWTH) if store.commit(version, paths, batch, after) else None
 
 
 def publish_star(mart: Mart, store: TableStore) -> DataFrame:
@@ -155,9 +156,13 @@ def load_delivery(mart: Mart, store: TableStore, delivery: str) -> DataFrame:
     a changed row are written again.  A delivery that was published before is not read again.
     Returns (table_name, rows_added, rows_updated, rows_total).
     """
-    if store.batch_published(delivery):
-        return mart.spark.createDataFrame([(name, 0, 0, store.read(name).count()) for name in STAR_TABLES], GROWTH)
-    return _load_star(mart, store, {name: store.current_paths(name) for name in STAR_TABLES}, delivery)
+    while not store.batch_published(delivery):
+        newest = store.latest()
+        stored = {name: store.current_paths(name) for name in STAR_TABLES}
+        growth = _load_star(mart, store, stored, delivery, newest)
+        if growth is not None:  # else another delivery came first, and this one starts from its result
+            return growth
+    return mart.spark.createDataFrame([(name, 0, 0, store.read(name).count()) for name in STAR_TABLES], GROWTH)
 
 
 # -- exports ------------------------------------------------------------------
@@ -262,10 +267,12 @@ def merge_order_batch(loaded: DataFrame | None, batch: DataFrame, customers: Dat
 
 
 def load_order_batch(store: TableStore, batch_name: str, batch: DataFrame, customers: DataFrame) -> DataFrame:
-    """Append a batch to the published order table; a batch already published is skipped."""
-    if not store.batch_published(batch_name):
-        added = merge_order_batch(store.read("orders_loaded"), batch, customers)
-        store.append("orders_loaded", added.select("order_key", *ORDER_LOAD_COLUMNS), batch=batch_name)
+    """Append a batch to the published order table; a batch already published is skipped.
+
+    Several loads may run at once: each adds the orders that are not yet published when it gets its turn.
+    """
+    store.append("orders_loaded", lambda loaded: merge_order_batch(loaded, batch, customers).select(
+        "order_key", *ORDER_LOAD_COLUMNS), batch=batch_name)
     return store.read("orders_loaded").select(*ORDER_LOAD_COLUMNS, "order_key")
 
 

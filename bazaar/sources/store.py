@@ -1,9 +1,9 @@
 """Versioned table publishing on plain files.
 
 Every write goes to a fresh version folder that no reader uses yet.  A
-publication names the folders of each table, in rows appended to a small
-``_publications`` table in a single write; readers look up the newest
-publication and read the folders it names.  A table that grows keeps its earlier
+publication is one small numbered file that names the folders of each table; readers look up the newest
+publication of a table and read the folders it names.  Only one writer can create the file of a number, so
+two writers never publish over each other: the later one starts again from what the earlier one has published.  A table that grows keeps its earlier
 folders and gains one with the new rows.  So a set of tables is published together or not at all,
 a reader never sees a half-written version, and a rerun after a stop simply
 writes a new version: leftovers of the stopped run are never referenced.
@@ -13,14 +13,21 @@ Nothing is updated in place and nothing is deleted.
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import threading
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PUBLICATIONS = "_publications"
+PUBLICATION = "number long, version string, table_name string, path string, batch string, published_at timestamp_ntz"
+# A local disk checks for a file and creates it in two steps; writers of one process take turns.
+_one_at_a_time = threading.Lock()
 
 
 class TableStore:
@@ -65,38 +72,72 @@ class TableStore:
         self.commit(version, {name: [path] for name, path in paths.items()}, batch)
         return version
 
-    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
-        """Publish ``name`` with ``rows`` added; only these are written."""
-        version = self.new_version()
-        earlier = self.current_paths(name)
-        self.commit(version, {name: [*earlier, self.write(name, rows, version)]}, batch)
-
-    def commit(self, version: str, paths: dict[str, list[str]], batch: str | None = None) -> None:
-        """Publish tables whose rows lie in the given folders."""
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(version, name, path, batch, now) for name, parts in paths.items() for path in parts]
-        schema = "version string, table_name string, path string, batch string, published_at timestamp_ntz"
-        # A handful of rows: one small file, appended in one job.
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{PUBLICATIONS}")
+    def append(self, name: str, rows: Callable[[DataFrame | None], DataFrame], batch: str | None = None) -> None:
+        """Publish ``name`` with rows added; only these are written.
+
+        ``rows`` derives them from the table as published.  If another writer publishes meanwhile, they are derived
+        again from its result.  A batch that was published before adds nothing.
+        """
+        while not (batch and self.batch_published(batch)):
+            number, version, earlier = self.latest(), self.new_version(), self.current_paths(name)
+            added = rows(self.spark.read.parquet(*earlier) if earlier else None)
+            paths = {name: [*earlier, self.write(name, added, version)]}
+            if self._create(number + 1, version, paths, batch):
+                return
+
+    def commit(self, version: str, paths: dict[str, list[str]], batch: str | None = None,
+               after: int | None = None) -> bool:
+        """Publish tables whose rows lie in the given folders.
+
+        With ``after`` this only succeeds while that is the newest publication.
+        """
+        while not (created := self._create((self.latest() if after is None else after) + 1, version, paths, batch)):
+            if after is not None:
+                break
+        return created
+
+    def _create(self, number: int, version: str, paths: dict[str, list[str]], batch: str | None) -> bool:
+        """Create the publication of this number, whole or not at all; False if there is one already."""
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()
+        rows = [{"number": number, "version": version, "table_name": name, "path": path, "batch": batch,
+                 "published_at": now} for name, parts in paths.items() for path in parts]
+        hadoop, conf = self.spark._jvm.org.apache.hadoop.fs, self.spark._jsc.hadoopConfiguration()
+        folder = f"{self.root}/{PUBLICATIONS}"
+        draft, final = hadoop.Path(f"{folder}/.{version}"), hadoop.Path(f"{folder}/{number:012d}.json")
+        out = draft.getFileSystem(conf).create(draft)
+        out.write("\n".join(map(json.dumps, rows)).encode())
+        out.close()
+        without_overwriting = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            with _one_at_a_time:
+                hadoop.FileContext.getFileContext(final.toUri(), conf).rename(draft, final, without_overwriting)
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                return False
+            raise
+        return True
 
     # -- reading ---------------------------------------------------------
     def publications(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/{PUBLICATIONS}")
+            return self.spark.read.schema(PUBLICATION).json(f"{self.root}/{PUBLICATIONS}")
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc):
                 return None  # nothing published yet
             raise
 
+    def latest(self) -> int:
+        """Number of the newest publication; 0 before the first."""
+        pubs = self.publications()
+        return 0 if pubs is None else pubs.agg(F.max("number")).first()[0] or 0
+
     def current_paths(self, name: str) -> list[str]:
         """Folders of the newest publication of ``name``; none if it was never published."""
         pubs = self.publications()
         if pubs is None:
             return []
-        newest = (pubs.where(F.col("table_name") == name).groupBy("published_at", "version")
-                  .agg(F.sort_array(F.collect_list("path")).alias("paths"))
-                  .orderBy(F.col("published_at").desc(), F.col("version").desc()).first())
+        newest = (pubs.where(F.col("table_name") == name).groupBy("number")
+                  .agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy(F.col("number").desc()).first())
         return newest["paths"] if newest else []
 
     def read(self, name: str) -> DataFrame | None:

@@ -1,6 +1,7 @@
 """Type 2 merge against a plain sequential model of the rules, on built and given rows."""
 
 import datetime as dt
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,6 +90,22 @@ def test_merge_matches_sequential_model(spark, null_safe):
     assert outcomes == want_outcomes
 
 
+@pytest.mark.parametrize("null_safe", [True, False])
+def test_a_key_spread_over_many_partitions(spark, null_safe):
+    """One key holds most changes, many dated before the version current by then."""
+    rng = random.Random(12)
+    changes = [dict(k="hot" if rng.random() < 0.7 else f"c{rng.randrange(9)}", city=rng.choice("AB") if rng.random() < 0.9 else None,
+                    state="X", uid="u", seq=seq, eff=D(2022, 1, 1) + dt.timedelta(seq // 4 + rng.randrange(40)))
+               for seq in range(2500)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows, outcomes, _ = run_merge(spark, START, changes, ["city", "state"], ATTRS, null_safe)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert (rows, outcomes) == sequential(START, changes, ["city", "state"], ATTRS, null_safe)
+    assert sum(outcome == "rejected" for outcome in outcomes.values()) > 500
+
+
 def test_merge_rules_on_built_rows(spark):
     rows, outcomes, _ = run_merge(spark, START, CHANGES, ["city", "state"], ATTRS)
     assert outcomes[2] == "unchanged" and outcomes[4] == "rejected" and outcomes[5] == "unchanged"

@@ -1,11 +1,13 @@
 """Typed reads, CSV round trips and versioned publishing."""
 
+import threading
 import datetime as dt
 import os
 import tempfile
 import uuid
 
 import pytest
+from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import functions as F
 
 from bazaar.operators.scd import scd2_current, scd2_history
@@ -103,3 +105,28 @@ def test_a_log_keeps_every_publication(spark):
     for number in (1, 2):
         store.publish({"log": spark.range(number)})
     assert store.read_all("log").count() == 3
+
+
+def test_writers_at_the_same_time_lose_nothing(spark):
+    """Each of four writers adds the next free numbers to one table."""
+    store = TableStore(spark, scratch())
+    together, ready = threading.Barrier(4), set()
+
+    def write(writer):
+        def rows(published):
+            if writer not in ready:  # at first all derive their rows from the same state
+                ready.add(writer)
+                together.wait()
+            taken = 0 if published is None else published.count()
+            return spark.range(taken, taken + 5).selectExpr("id", f"{writer} AS writer")
+
+        store.append("numbers", rows, batch=f"writer {writer}")
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(4)))
+    found = store.read("numbers").collect()
+    assert sorted(r.id for r in found) == list(range(20)) and {r.writer for r in found} == {0, 1, 2, 3}
+    store.append("numbers", lambda published: published, batch="writer 1")
+    assert store.read("numbers").count() == 20
+    newest = store.latest()
+    assert not store.commit("late", {"numbers": []}, after=newest - 1) and store.latest() == newest

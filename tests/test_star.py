@@ -225,6 +225,6 @@ def test_backup_keeps_the_rows_it_copied(spark):
     assert store.snapshot("numbers", "a") is None
     store.publish({"numbers": spark.range(3)})
     path = store.snapshot("numbers", "a")
-    store.append("numbers", spark.range(3, 5))
+    store.append("numbers", lambda published: spark.range(3, 5))
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
     assert sorted(r.id for r in store.read("numbers").collect()) == [0, 1, 2, 3, 4]
