@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import cleanse, keys
-from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, operations, profiling, reports, warehouse
+from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, operations, profiling, reports, slices, \
+    warehouse
 from bazaar.plans.conform import Mart
 from bazaar.settings import new_work_dir, store_dir
 from bazaar.sources.raw import RawTables
@@ -382,6 +383,18 @@ def warehouse_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.warehouse_reports(store)
 
 
+def fact_key_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the facts for lookups by any foreign key; rows found and files opened by one lookup per key."""
+    return warehouse.fact_key_lookups(mart(spark, source_dir), new_work_dir(spark, "lookups"))
+
+
+def slice_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct delivered orders and buyers by span of years and category, answered from a stored summary."""
+    store = TableStore(spark, store_dir(spark, "slices"))
+    store.publish({"distinct_summary": slices.distinct_summary(mart(spark, source_dir))})
+    return slices.slice_distinct_counts(store.read("distinct_summary"))
+
+
 def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star, then export raw and warehouse tables as headed CSV folders."""
     root = new_work_dir(spark, "export")

@@ -23,6 +23,7 @@ from bazaar.plans.conform import DELIVERED, UNKNOWN, Mart, unique_rows
 from bazaar.plans.history import customer_merge, customer_versions
 from bazaar.schemas import BUILD_TABLES, raw_schema
 from bazaar.sources.csv import read_csv, write_csv
+from bazaar.sources.layout import candidates, write_by_keys
 from bazaar.sources.store import TableStore, write_clustered, write_partitioned
 
 # Surrogate key and natural key of each warehouse table.
@@ -236,6 +237,41 @@ def delivered_read_report(mart: Mart, root: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("opened"), F.col("rows"))), F.lit(0)).alias("touched_rows"))
 
 
+# Foreign keys by which each fact is looked up.
+LOOKUP_KEYS = {
+    "fact_orders": ("customer_id", *facts.ORDER_DATE_ROLES),
+    "fact_order_items": ("order_id", "product_id", "seller_id"),
+    "fact_payments": ("order_id",),
+    "fact_reviews": ("order_id", "review_creation_date"),
+    "fact_shipments": ("order_id", "warehouse_id"),
+}
+
+
+def fact_key_lookups(mart: Mart, root: str) -> DataFrame:
+    """Store the five facts for lookups by any foreign key, and look up the smallest value of each.
+
+    The rows of a lookup name every file that it opened, before they are compared with the value.
+    Returns (table_name, key_column, rows_found, stored_files, touched_files).
+    """
+    def store(name: str) -> DataFrame:
+        return write_by_keys(getattr(facts, name)(mart), f"{root}/{name}", LOOKUP_KEYS[name])
+
+    with ThreadPoolExecutor(max_workers=len(LOOKUP_KEYS)) as pool:
+        stored = dict(zip(LOOKUP_KEYS, pool.map(store, LOOKUP_KEYS)))
+    lookups = []
+    for name, keys in LOOKUP_KEYS.items():
+        smallest = stored[name].agg(*[F.min(key).alias(key) for key in keys]).first()
+        files = len(stored[name].inputFiles())
+        for key in keys:
+            opened = candidates(stored[name], keys, key, smallest[key])
+            lookups.append(opened.select(key, F.col("_metadata.file_path").alias("file")).agg(
+                F.count_if(F.col(key) == F.lit(smallest[key])).alias("rows_found"),
+                F.count_distinct("file").alias("touched_files")).select(
+                F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "rows_found",
+                F.lit(files).cast("bigint").alias("stored_files"), "touched_files"))
+    return q.union_all(lookups)
+
+
 def write_partitioned_tables(mart: Mart, root: str) -> DataFrame:
     """Store orders by status and customer history by current flag; count each partition."""
     orders = write_partitioned(facts.fact_orders(mart), f"{root}/fact_orders", "order_status")
