@@ -5,8 +5,11 @@ number of buckets; a linear layer with softmax turns the average into
 language probabilities.  The model is trained by stochastic gradient descent on
 a bounded sample of labelled documents.  Since averaging and the layer are
 both linear, the trained model is one table of scores per bucket, and a prediction
-adds up table rows.  Held-back documents of the sample set the softmax
-temperature and the confidence below which a prediction is rejected.
+adds up table rows.  Held-back documents of the sample set the softmax temperature.
+
+Softmax is just as sure of a text in a language it never saw.  So the model also knows which subwords
+occur in several documents of the sample, and rejects a text with more unfamiliar ones than
+the held-back documents have.
 """
 
 from __future__ import annotations
@@ -24,12 +27,14 @@ UNKNOWN = "und"
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 NGRAMS = (2, 3, 4)
+FAMILIAR = 1 << 22  # places of the table of familiar subwords, which are the longest ones
+FAMILIAR_IN = 3  # documents of the sample that hold a familiar subword, at least
 BLOCK = 1 << 20  # bytes whose n-grams are held at a time
 LETTER = regex.compile(r"\p{L}")
 
 
-def subwords(text: str) -> Iterator[np.ndarray]:
-    """Buckets of all byte n-grams of a text, lower-cased and framed by spaces, block by block."""
+def subwords(text: str) -> Iterator[tuple[int, np.ndarray]]:
+    """Sizes and hashes of all byte n-grams of a text, lower-cased and framed by spaces, block by block."""
     data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint32)
     for start in range(0, len(data), BLOCK):
         for n in NGRAMS:
@@ -39,7 +44,7 @@ def subwords(text: str) -> Iterator[np.ndarray]:
             code = np.full(len(block) - n + 1, n, np.uint32)
             for at in range(n):
                 code = (code ^ block[at:len(block) - n + 1 + at]) * np.uint32(0x01000193)
-            yield (code ^ (code >> np.uint32(15))) & np.uint32(BUCKETS - 1)
+            yield n, code ^ (code >> np.uint32(15))
 
 
 @dataclass(frozen=True)
@@ -49,24 +54,29 @@ class LanguageModel:
     languages: tuple[str, ...]
     scores: np.ndarray  # buckets x languages
     bias: np.ndarray
+    familiar: np.ndarray  # whether a subword is
     temperature: float = 1.0
-    least_score: float = 0.0
-
-    def raw_scores(self, text: str) -> np.ndarray:
-        total, count = np.zeros(len(self.languages)), 0
-        for buckets in subwords(text):
-            total += self.scores[buckets].sum(0, dtype=np.float64)
-            count += len(buckets)
-        return total / max(count, 1) + self.bias
+    most_unfamiliar: float = 1.0
+
+    def raw_scores(self, text: str) -> tuple[np.ndarray, float]:
+        """Scores by language, and the share of unfamiliar subwords."""
+        total, count, longest, unfamiliar = np.zeros(len(self.languages)), 0, 0, 0
+        for n, hashes in subwords(text):
+            total += self.scores[hashes & np.uint32(BUCKETS - 1)].sum(0, dtype=np.float64)
+            count += len(hashes)
+            if n == NGRAMS[-1]:
+                longest += len(hashes)
+                unfamiliar += len(hashes) - np.count_nonzero(self.familiar[hashes & np.uint32(FAMILIAR - 1)])
+        return total / max(count, 1) + self.bias, unfamiliar / max(longest, 1)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether the prediction is accepted."""
         if not text or not LETTER.search(text):
             return UNKNOWN, 0.0, False
-        probabilities = softmax(self.raw_scores(text) / self.temperature)
+        scores, unfamiliar = self.raw_scores(text)
+        probabilities = softmax(scores / self.temperature)
         best = int(probabilities.argmax())
-        score = float(probabilities[best])
-        return self.languages[best], score, score >= self.least_score
+        return self.languages[best], float(probabilities[best]), unfamiliar <= self.most_unfamiliar
 
 
 def softmax(values: np.ndarray) -> np.ndarray:
@@ -76,26 +86,32 @@ def softmax(values: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 2.0,
           kept_share: float = 0.999, seed: int = 7) -> LanguageModel:
-    """Fit on four fifths of the rows and calibrate on the rest.
+    """Fit on four fifths of the rows and calibrate on the rest; with fewer than five rows, on these.
 
-    The temperature is the one with the best likelihood.  Predictions are
-    rejected below the score that ``kept_share`` of the right ones reach, and
-    never at one half or at one and a half times chance.
+    The temperature is the one with the best likelihood.  Texts are rejected if a larger share of
+    their subwords is unfamiliar than in ``kept_share`` of the rows held back.
     """
     languages = tuple(sorted(set(labels)))
     truth = np.array([languages.index(label) for label in labels])
     random = np.random.default_rng(seed)
-    features = []
-    for text in texts:
-        counts = sum((np.bincount(buckets, minlength=BUCKETS) for buckets in subwords(text)), np.zeros(BUCKETS, int))
+    order = random.permutation(len(texts))
+    held = order[::5]
+    fitted = np.setdiff1d(order, held) if len(texts) >= 5 else order
+    features, holders = [], np.zeros(FAMILIAR, np.int32)
+    used_to_fit = np.isin(np.arange(len(texts)), fitted)
+    for text, fits in zip(texts, used_to_fit):
+        counts, longest = np.zeros(BUCKETS, int), []
+        for n, hashes in subwords(text):
+            counts += np.bincount(hashes & np.uint32(BUCKETS - 1), minlength=BUCKETS)
+            if n == NGRAMS[-1] and fits:
+                longest.append(np.unique(hashes & np.uint32(FAMILIAR - 1)))
+        if longest:
+            holders[np.unique(np.concatenate(longest))] += 1
         used = np.flatnonzero(counts)
         features.append((used, (counts[used] / max(counts.sum(), 1)).astype(np.float32)))
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer = np.zeros((DIMENSIONS, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
-    order = random.permutation(len(texts))
-    held = order[::5] if len(texts) >= 50 else order
-    fitted = np.setdiff1d(order, held) if len(texts) >= 50 else order
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for row in random.permutation(fitted):
@@ -107,15 +123,15 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 2.
             layer -= step * np.outer(average, error)
             bias -= np.float32(0.1) * step * error
             embeddings[used] -= step * np.outer(weights, pull) * len(used) ** 0.5
-    model = LanguageModel(languages, (embeddings @ layer).astype(np.float32), bias.astype(np.float64))
-    raw = np.array([model.raw_scores(texts[row]) for row in held])
+    familiar = holders >= min(FAMILIAR_IN, len(fitted))
+    model = LanguageModel(languages, (embeddings @ layer).astype(np.float32), bias.astype(np.float64), familiar)
+    found = [model.raw_scores(texts[row]) for row in held]
+    raw = np.array([scores for scores, _ in found])
     rows = np.arange(len(held))
     temperature = min((2.0 ** (power / 4) for power in range(-20, 13)),
                       key=lambda t: -np.log(softmax(raw / t)[rows, truth[held]] + 1e-12).sum())
-    chances = softmax(raw / temperature)
-    right = chances.max(1)[chances.argmax(1) == truth[held]]
-    least = min(0.5, 1.5 / len(languages), float(np.quantile(right, 1 - kept_share))) if len(right) else 0.0
-    return LanguageModel(languages, model.scores, model.bias, temperature, least)
+    most = float(np.quantile([unfamiliar for _, unfamiliar in found], kept_share))
+    return LanguageModel(languages, model.scores, model.bias, familiar, temperature, most)
 
 
 def labelled_sample(docs: DataFrame, per_language: int, max_languages: int) -> DataFrame:

@@ -1,8 +1,10 @@
 """Language identification: accuracy on texts it has not seen, and defined odd cases."""
 
+import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.llm.languages import fit_languages, identify_languages
 
@@ -50,3 +52,13 @@ def test_without_labels_all_is_unknown(documents):
     assert fit_languages(rows) is None
     assert identify_languages(rows, None).first().lang_pred == "und"
     assert identify_languages(rows.limit(0), None).count() == 0
+
+
+@pytest.mark.parametrize("missing", ["en", "de", "fr", "es"])
+def test_languages_that_were_not_learned_are_rejected(spark, missing):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("lang is not null")
+    learned = (F.col("lang") != missing) & (F.col("doc_id") % 4 != 2)
+    found = identify_languages(docs.where(~learned), fit_languages(docs.where(learned))).where("lang_pred <> 'und'")
+    shares = {r.known: r.accepted for r in found.groupBy((F.col("lang") != missing).alias("known")).agg(
+        F.avg(F.col("accepted").cast("int")).alias("accepted")).collect()}
+    assert shares[False] <= 0.1 and shares[True] >= 0.98
