@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import cleanse, keys
-from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, operations, profiling, reports, slices, \
-    warehouse
+from bazaar.plans import analytics, dashboard, dimensions, facts, history, insights, late_risk, operations, places, \
+    profiling, reports, slices, warehouse
 from bazaar.plans.conform import Mart
 from bazaar.settings import new_work_dir, store_dir
 from bazaar.sources.raw import RawTables
@@ -505,3 +505,23 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Freight and delivery time by distance between seller and customer."""
     return operations.freight_by_distance(mart(spark, source_dir))
+
+
+def warehouse_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most shipments waiting at once per warehouse and month, against capacity."""
+    return operations.warehouse_utilization(mart(spark, source_dir))
+
+
+def product_assortment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and revenue class of every product, unsold ones too."""
+    return insights.product_assortment(mart(spark, source_dir))
+
+
+def standardize_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unify city spellings, store the tables with them, and list every spelling with its standard name."""
+    return places.standardize_cities(mart(spark, source_dir), TableStore(spark, store_dir(spark, "cities")))
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit and store a model of late deliveries; the risk of every order bought since."""
+    return late_risk.late_delivery_risk(mart(spark, source_dir), store_dir(spark, "late-risk"))

@@ -437,3 +437,60 @@ SELECT seller_id, CAST(SUM(rev) AS DECIMAL(20,2)) AS revenue, COUNT(*) AS orders
 FROM so JOIN od USING (order_id) LEFT JOIN rv USING (order_id)
 GROUP BY 1
 """)
+
+
+# --------------------------------------------------------------------------
+def product_assortment(mart: Mart, as_of: _dt.date = CHURN_AS_OF) -> DataFrame:
+    """Every product with its delivered sales and a revenue class.
+
+    Products that together bring the first 80% of revenue are class A, the next 15% class B, the rest C; a product's
+    share counts only products with strictly more revenue, so equal revenues share a class.
+    """
+    day = F.to_date("order_purchase_timestamp")
+    sold = (mart.per_order(mart.delivered_orders.select("order_id", day.alias("day")), F.count("*").alias("n"),
+                           F.sum("price").alias("price"), by=("product_id",))
+            .groupBy("product_id").agg(F.sum("n").alias("units"), F.sum("price").cast("decimal(20,2)").alias("revenue"),
+                                       F.max("day").alias("last_sale")))
+    least = revenue_limits(sold, {"A": 80, "B": 95}).first()
+    revenue = F.col("revenue")
+    grade = (F.when(F.col("units").isNull(), "unsold").when(revenue >= F.lit(least["A"]), "A")
+             .when(revenue >= F.lit(least["B"]), "B").otherwise("C"))
+    return (mart.product_english(untranslated_as_unknown=True).join(sold, "product_id", "left")
+            .select("product_id", F.col("english").alias("category"), F.coalesce("units", F.lit(0)).alias("units"),
+                    F.coalesce(revenue, F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+                    F.datediff(F.lit(as_of), "last_sale").alias("days_since_sale"), grade.alias("revenue_class")))
+
+
+def revenue_limits(sold: DataFrame, shares: dict[str, int]) -> DataFrame:
+    """One row: per name the least revenue with less than that percentage of all revenue above it.
+
+    Equal revenues are summed first.  They are then added up within bands of equal leading digits and over these few
+    bands, so no task sorts all products.
+    """
+    cents = (F.col("revenue") * 100).cast("bigint")
+    unit = F.pow(F.lit(10), F.greatest(F.length(F.abs(cents).cast("string")) - 3, F.lit(0))).cast("bigint")
+    values = sold.groupBy("revenue").agg(F.sum("revenue").alias("amount")).withColumn("band", cents - cents % unit)
+    bands = values.groupBy("band").agg(F.sum("amount").alias("amount"))
+    higher = Window.orderBy(F.desc("band"))
+    placed = bands.select("band", (F.sum("amount").over(higher) - F.col("amount")).alias("over_band"),
+                          F.sum("amount").over(Window.partitionBy()).alias("total"))
+    in_band = F.sum("amount").over(Window.partitionBy("band").orderBy(F.desc("revenue"))) - F.col("amount")
+    # At most 900 bands per number of digits: safe to broadcast.
+    above = values.withColumn("in_band", in_band).join(F.broadcast(placed), "band").withColumn(
+        "above", F.col("over_band") + F.col("in_band"))
+    return above.agg(*[F.min(F.when(F.col("above") * 100 < F.col("total") * share, F.col("revenue"))).alias(name)
+                       for name, share in shares.items()])
+
+
+PRODUCT_ASSORTMENT_SQL = with_loaded("""
+, sold AS (SELECT product_id, COUNT(*) AS units, SUM(price) AS revenue, MAX(CAST(order_purchase_timestamp AS DATE)) AS last
+           FROM lo WHERE order_status = 'delivered' GROUP BY 1),
+ranked AS (SELECT *, SUM(revenue) OVER () AS total,
+                  COALESCE(SUM(revenue) OVER (ORDER BY revenue DESC RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 0) AS above
+           FROM sold)
+SELECT product_id, english AS category, COALESCE(units, 0) AS units, COALESCE(revenue, 0) AS revenue,
+       DATE '2024-09-01' - last AS days_since_sale,
+       CASE WHEN units IS NULL THEN 'unsold' WHEN above * 100 < total * 80 THEN 'A'
+            WHEN above * 100 < total * 95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM pe_all LEFT JOIN ranked USING (product_id)
+""")

@@ -13,7 +13,7 @@ from tests.oracle import assert_same, data_dir
 
 MODULES = ["bazaar.plans.analytics", "bazaar.plans.profiling", "bazaar.plans.dimensions",
            "bazaar.plans.facts", "bazaar.plans.dashboard", "bazaar.plans.insights", "bazaar.plans.operations",
-           "bazaar.plans.warehouse", "bazaar.plans.reports", "bazaar.plans.slices", "bazaar.streaming.order_ingest", "bazaar.streaming.monthly_sales"]
+           "bazaar.plans.warehouse", "bazaar.plans.reports", "bazaar.plans.slices", "bazaar.plans.places", "bazaar.streaming.order_ingest", "bazaar.streaming.monthly_sales"]
 
 
 def _cases():
