@@ -24,7 +24,7 @@ from bazaar.plans.history import customer_merge, customer_versions
 from bazaar.schemas import BUILD_TABLES, raw_schema
 from bazaar.sources.csv import read_csv, write_csv
 from bazaar.sources.layout import candidates, write_by_keys
-from bazaar.sources.store import TableStore, write_clustered, write_partitioned
+from bazaar.sources.store import PUBLICATIONS, TableStore, write_clustered, write_partitioned
 
 # Surrogate key and natural key of each warehouse table.
 STAR_KEYS = {
@@ -312,6 +312,26 @@ def load_order_batch(store: TableStore, batch_name: str, batch: DataFrame, custo
     return store.read("orders_loaded").select(*ORDER_LOAD_COLUMNS, "order_key")
 
 
+def storage_report(store: TableStore, name: str, keep: int) -> DataFrame:
+    """What the newest ``keep`` publications of a table hold, and how many of its stored files none of them needs.
+
+    Returns (batch, row_count, stored_files, unneeded_files).
+    """
+    kept = [row for row in store.kept_publications(keep) if row.table_name == name]
+    parts = {}
+    for row in kept:
+        parts.setdefault((row.number, row.batch), []).append(row.path)
+    publications = {f"{number:012d}.json" for number, _ in parts}
+    unneeded = len(store.unneeded_files(f"{store.root}/{name}", kept)) + sum(
+        path.rsplit("/", 1)[-1] not in publications for path in store.files(f"{store.root}/{PUBLICATIONS}"))
+    tables = {batch: store.spark.read.parquet(*paths) for (_, batch), paths in parts.items()}
+    return q.union_all(
+        table.agg(F.count("*").alias("row_count")).select(
+            F.lit(batch).alias("batch"), "row_count", F.lit(len(table.inputFiles())).cast("bigint").alias("stored_files"),
+            F.lit(unneeded).cast("bigint").alias("unneeded_files"))
+        for batch, table in tables.items())
+
+
 # -- snowflake migration ------------------------------------------------------------
 def migrate_snowflake_keys(mart: Mart, store: TableStore, backup_suffix: str) -> DataFrame:
     """Give products a category key and sellers a location key, with unknown members.

@@ -7,7 +7,8 @@ two writers never publish over each other: the later one starts again from what
 folders and gains one with the new rows.  So a set of tables is published together or not at all,
 a reader never sees a half-written version, and a rerun after a stop simply
 writes a new version: leftovers of the stopped run are never referenced.
-Nothing is updated in place and nothing is deleted.
+Nothing is updated in place.  A table that grew by many small parts has these merged into a new folder, and
+``clean_up`` removes what no kept publication names, among the files that the same store object has written.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PUBLICATIONS = "_publications"
-PUBLICATION = "number long, version string, table_name string, path string, batch string, published_at timestamp_ntz"
+PUBLICATION = "number long, version string, table_name string, path string, batch string, published_at timestamp_ntz, " \
+    "earlier_batches array<string>"
+# From this many parts on, small ones are merged as a table grows.
+MANY_PARTS = 8
+MERGED_FILE_BYTES = 128 << 20
 # A local disk checks for a file and creates it in two steps; writers of one process take turns.
 _one_at_a_time = threading.Lock()
 
@@ -36,6 +42,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()  # folders made by this object
+        self._settled: set[str] = set()  # those of them that were published or given up
+        self._created: dict[int, str] = {}  # publications made by this object
 
     # -- writing ---------------------------------------------------------
     def version_path(self, name: str, version: str) -> str:
@@ -49,6 +58,7 @@ class TableStore:
     def write(self, name: str, df: DataFrame, version: str, partition_by=None) -> str:
         """Write one table version (never over an existing folder)."""
         path = self.version_path(name, version)
+        self._written.add(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -81,10 +91,28 @@ class TableStore:
         while not (batch and self.batch_published(batch)):
             number, version, earlier = self.latest(), self.new_version(), self.current_paths(name)
             added = rows(self.spark.read.parquet(*earlier) if earlier else None)
-            paths = {name: [*earlier, self.write(name, added, version)]}
-            if self._create(number + 1, version, paths, batch):
+            parts = self._merge_small(name, [*earlier, self.write(name, added, version)])
+            created = self._create(number + 1, version, {name: parts}, batch)
+            self._settled |= {self.version_path(name, version), parts[-1]} & self._written
+            if created:
                 return
 
+    def _merge_small(self, name: str, parts: list[str]) -> list[str]:
+        """The parts, the latest of them merged if there are many.
+
+        A part joins the merged one unless it is at least twice as large, so a row is written again only as
+        often as the table doubles.
+        """
+        if len(parts) <= MANY_PARTS:
+            return parts
+        first, size = len(parts) - 1, self._bytes(parts[-1])
+        while first and (before := self._bytes(parts[first - 1])) < 2 * size:
+            first, size = first - 1, size + before
+        if first == len(parts) - 1:
+            return parts
+        rows = self.spark.read.parquet(*parts[first:]).coalesce(max(1, size // MERGED_FILE_BYTES))
+        return [*parts[:first], self.write(name, rows, self.new_version())]
+
     def commit(self, version: str, paths: dict[str, list[str]], batch: str | None = None,
                after: int | None = None) -> bool:
         """Publish tables whose rows lie in the given folders.
@@ -101,6 +129,8 @@ class TableStore:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()
         rows = [{"number": number, "version": version, "table_name": name, "path": path, "batch": batch,
                  "published_at": now} for name, parts in paths.items() for path in parts]
+        if rows:  # batches stay known when their publications are removed
+            rows[0]["earlier_batches"] = self._batches()
         hadoop, conf = self.spark._jvm.org.apache.hadoop.fs, self.spark._jsc.hadoopConfiguration()
         folder = f"{self.root}/{PUBLICATIONS}"
         draft, final = hadoop.Path(f"{folder}/.{version}"), hadoop.Path(f"{folder}/{number:012d}.json")
@@ -115,8 +145,74 @@ class TableStore:
             if "FileAlreadyExists" in error.java_exception.getClass().getName():
                 return False
             raise
+        self._created[number] = final.toString()
+        self._settled |= {path for parts in paths.values() for path in parts} & self._written
         return True
 
+    # -- removing --------------------------------------------------------
+    def _fs(self, path: str):
+        """Hadoop's path object and its file system."""
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _full(self, path: str) -> str:
+        found, fs = self._fs(path)
+        return fs.makeQualified(found).toString()
+
+    def _bytes(self, path: str) -> int:
+        found, fs = self._fs(path)
+        return fs.getContentSummary(found).getLength()
+
+    def files(self, folder: str) -> list[str]:
+        """Every file below a folder."""
+        found, fs = self._fs(folder)
+        entries, names = fs.listFiles(found, True), []
+        while entries.hasNext():
+            names.append(entries.next().getPath().toString())
+        return names
+
+    def kept_publications(self, keep: int) -> list:
+        """Rows of the publications that are among the newest ``keep`` of any of their tables."""
+        pubs = self.publications()
+        newest = Window.partitionBy("table_name").orderBy(F.desc("number"))
+        numbers = pubs.withColumn("age", F.dense_rank().over(newest)).where(F.col("age") <= keep).select("number").distinct()
+        return pubs.join(numbers, "number", "left_semi").collect()
+
+    def unneeded_files(self, folder: str, kept: list) -> list[str]:
+        """Files below a folder that the given publications don't name, by themselves or by their folder."""
+        named = {unquote(self._full(row.path)) for row in kept}
+        folders = named | {path.rsplit("/", 1)[0] for path in named if path.endswith(".parquet")}
+
+        def needed(path: str) -> bool:
+            above, _, file = unquote(path).rpartition("/")
+            marker = file.startswith("_") and above in folders  # such as _SUCCESS
+            return marker or any(unquote(path) == name or unquote(path).startswith(name + "/") for name in named)
+
+        return [path for path in self.files(folder) if not needed(path)]
+
+    def clean_up(self, keep: int) -> None:
+        """Remove older publications and the files that only they name.
+
+        The newest ``keep`` publications of each table stay as they are, and so do their readers.  Only what this object
+        has written itself is removed, so files of earlier runs and of other writers stay.  A log read with
+        ``read_all`` loses the rows of removed publications.
+        """
+        kept = self.kept_publications(keep)
+        numbers = {row.number for row in kept}
+        for number in sorted(self._created.keys() - numbers):
+            path, fs = self._fs(self._created.pop(number))
+            fs.delete(path, False)
+        for folder in sorted(self._settled):
+            unneeded = self.unneeded_files(folder, kept)
+            path, fs = self._fs(folder)
+            if len(unneeded) == len(self.files(folder)):
+                fs.delete(path, True)
+                self._settled.remove(folder)
+            else:
+                for file in unneeded:
+                    path, fs = self._fs(file)
+                    fs.delete(path, False)
+
     # -- reading ---------------------------------------------------------
     def publications(self) -> DataFrame | None:
         try:
@@ -163,9 +259,16 @@ class TableStore:
             self.read(name).createOrReplaceTempView(prefix + name)
         return [prefix + n for n in names]
 
-    def batch_published(self, batch: str) -> bool:
+    def _batches(self) -> list[str]:
+        """Names of all batches published so far."""
         pubs = self.publications()
-        return pubs is not None and pubs.where(F.col("batch") == batch).limit(1).count() > 0
+        if pubs is None:
+            return []
+        names = F.array_append(F.coalesce("earlier_batches", F.array().cast("array<string>")), F.col("batch"))
+        return sorted(row.name for row in pubs.select(F.explode(names).alias("name")).where("name is not null").distinct().collect())
+
+    def batch_published(self, batch: str) -> bool:
+        return batch in self._batches()
 
     def snapshot(self, name: str, suffix: str) -> str | None:
         """Copy the current version of ``name`` to a dated backup folder."""

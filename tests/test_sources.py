@@ -15,6 +15,7 @@ from bazaar.schemas import ddl_schema
 from bazaar.settings import new_work_dir
 from bazaar.sources.csv import read_csv, write_csv
 from bazaar.sources.raw import SchemaMismatch, read_raw
+from bazaar.plans.warehouse import storage_report
 from bazaar.sources.store import TableStore, write_clustered, write_partitioned
 from tests.oracle import data_dir
 
@@ -130,3 +131,30 @@ def test_writers_at_the_same_time_lose_nothing(spark):
     assert store.read("numbers").count() == 20
     newest = store.latest()
     assert not store.commit("late", {"numbers": []}, after=newest - 1) and store.latest() == newest
+
+
+def test_a_growing_table_stays_in_few_files_and_sheds_old_publications(spark):
+    store = TableStore(spark, scratch())
+    other = TableStore(spark, store.root)
+    other.append("numbers", lambda _: spark.range(1).coalesce(1), batch="0")
+    for number in range(1, 30):
+        store.append("numbers", lambda _, n=number: spark.range(n, n + 1).coalesce(1), batch=str(number))
+    reader = store.read("numbers")
+    for _ in range(2):  # the second time changes nothing
+        store.clean_up(keep=2)
+        report = sorted(storage_report(store, "numbers", keep=2).collect())
+        assert [(r.batch, r.row_count) for r in report] == [("28", 29), ("29", 30)]
+        assert all(r.stored_files < 15 for r in report)
+        # What another writer has stored is left alone: its folder with two files, and its publication.
+        assert {r.unneeded_files for r in report} == {3}
+    assert sorted(r.id for r in reader.collect()) == list(range(30))
+    assert store.batch_published("3") and not store.batch_published("30")
+
+
+def test_clean_up_keeps_single_files_of_older_folders(spark):
+    store = TableStore(spark, scratch())
+    store.publish({"t": spark.range(4).repartitionByRange(2, "id")})
+    first, second = sorted(store.read("t").inputFiles())
+    store.commit(store.new_version(), {"t": [second]})
+    store.clean_up(keep=1)
+    assert store.read("t").count() == 2 and first not in spark.read.parquet(store.root + "/t").inputFiles()
