@@ -20,6 +20,7 @@ from bazaar.operators.scd import MergeResult, scd2_as_of, scd2_current, scd2_his
 from bazaar.operators.upsert import upsert
 from bazaar.plans.conform import UNKNOWN, Mart, unique_rows
 from bazaar.plans.dimensions import dim_category, lookup_key
+from bazaar.plans.erasure import ERASED_CUSTOMERS, without_erased
 from bazaar.settings import CUSTOMERS_AS_OF, LOAD_DATE
 from bazaar.sources.store import TableStore
 
@@ -61,7 +62,7 @@ def publish_history(store: TableStore, name: str, result: MergeResult, natural:
     ``store.read_all(f"{name}_changes")`` returns the outcomes of all batches.
     """
     key, identity, version = surrogate_key(name), [natural, "version"], store.new_version()
-    rows, kept = result.history.drop(key), store.current_paths(name)
+    rows, kept = without_erased(result.history.drop(key), name, store.read(ERASED_CUSTOMERS)), store.current_paths(name)
     if kept:
         change = upsert(store.spark, kept, rows, identity, key)
         rows, kept = change.rows, change.kept

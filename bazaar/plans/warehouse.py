@@ -20,6 +20,7 @@ from bazaar.operators.keys import append_keys, assign_keys
 from bazaar.operators.upsert import upsert
 from bazaar.plans import analytics, dimensions, facts, profiling
 from bazaar.plans.conform import DELIVERED, UNKNOWN, Mart, unique_rows
+from bazaar.plans.erasure import ERASED_CUSTOMERS, without_erased
 from bazaar.plans.history import customer_merge, customer_versions
 from bazaar.schemas import BUILD_TABLES, raw_schema
 from bazaar.sources.csv import read_csv, write_csv
@@ -98,9 +99,11 @@ def _load_star(mart: Mart, store: TableStore, stored: dict[str, list[str]], batc
     spark, version = mart.spark, store.new_version()
     surrogates = [key for key, _ in STAR_KEYS.values()]
     tables, paths, parts, kept, growth = {}, {}, {}, {}, []
+    erased = store.read(ERASED_CUSTOMERS)
 
     def load(name: str, rows: DataFrame) -> None:
         key, natural = STAR_KEYS[name]
+        rows = without_erased(rows, name, erased, tables.get("fact_orders"))
         before, added, updated = stored.get(name) or [], None, 0
         if before:
             change = upsert(spark, before, rows, natural, key, surrogates)

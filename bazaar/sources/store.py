@@ -242,19 +242,23 @@ class TableStore:
 
     def read_all(self, name: str) -> DataFrame | None:
         """Rows of every published version of ``name``: a log to which each publication adds."""
+        paths = self.all_paths(name)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def all_paths(self, name: str) -> list[str]:
+        """Folders of every publication of ``name``."""
         pubs = self.publications()
-        paths = [] if pubs is None else [
+        return [] if pubs is None else [
             r.path for r in pubs.where(F.col("table_name") == name).select("path").distinct().collect()]
-        return self.spark.read.parquet(*paths) if paths else None
+
+    def table_names(self) -> list[str]:
+        pubs = self.publications()
+        return [] if pubs is None else sorted(r.table_name for r in pubs.select("table_name").distinct().collect())
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register the current version of every published table as a temporary view,
         so the star can be queried with ``spark.sql``."""
-        pubs = self.publications()
-        if pubs is None:
-            return []
-        names = sorted(r.table_name for r in pubs.select("table_name").distinct().collect()
-                       if not r.table_name.startswith("_"))
+        names = [name for name in self.table_names() if not name.startswith("_")]
         for name in names:
             self.read(name).createOrReplaceTempView(prefix + name)
         return [prefix + n for n in names]
