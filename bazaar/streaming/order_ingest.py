@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bazaar.plans.conform import unique_rows
 from bazaar.plans.facts import FACT_ORDER_ITEMS_SQL
+from bazaar.schemas import raw_schema
 from bazaar.streaming.sources import run_available, table_stream
 
 LINE_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
@@ -49,7 +51,8 @@ def ingest_order_lines(spark: SparkSession, landing_dir: str, customers: DataFra
     """Consume every file available now, then return the fact as stored."""
     run_available(start_order_ingest(spark, landing_dir, customers, products, sellers, sink_dir,
                                      checkpoint_dir, files_per_trigger))
-    return spark.read.parquet(sink_dir).select(*LINE_COLUMNS)
+    lines = StructType([raw_schema("order_items")[name] for name in LINE_COLUMNS])
+    return spark.read.schema(lines).parquet(sink_dir)  # named, since there may be no line yet
 
 
 # The final fact equals the batch order-line load without its surrogate key.

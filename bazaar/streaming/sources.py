@@ -1,7 +1,8 @@
 """File streams of raw tables.
 
-A raw table arrives as Parquet files named ``<table>*.parquet`` in a landing
-folder; each stream picks up only its own table's files, in arrival order.
+A raw table arrives in a landing folder as Parquet files named ``<table>*.parquet``,
+or as folders of that name with files of any name in them.  Each stream picks up
+only its own table's files, in arrival order.
 """
 
 from __future__ import annotations
@@ -13,11 +14,10 @@ from bazaar.schemas import raw_schema
 
 def table_stream(spark: SparkSession, landing_dir: str, table: str,
                  files_per_trigger: int | None = None) -> DataFrame:
-    reader = (spark.readStream.schema(raw_schema(table)).format("parquet")
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(raw_schema(table)).format("parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.load(landing_dir)
+    return reader.load(f"{landing_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run_available(query) -> None:

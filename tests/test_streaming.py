@@ -11,6 +11,7 @@ from bazaar.sources.store import TableStore
 from bazaar.streaming.customer_changes import stream_customer_changes
 from bazaar.streaming.monthly_sales import stream_monthly_sales
 from bazaar.streaming.order_ingest import ingest_order_lines
+from tests.builder import D, customer, line, money, order, product, write_source
 from tests.oracle import data_dir
 
 
@@ -83,6 +84,21 @@ def test_monthly_sales_counts_late_rows(spark):
     assert sorted_rows(got.select(*want.columns)) == sorted_rows(want)
 
 
+def test_streams_read_tables_stored_as_folders(spark):
+    source = write_source(spark, {
+        "customers": [customer("c1")], "products": [product("p1")], "sellers": [dict(seller_id="s1")],
+        "shop_orders": [order("o1", "c1")], "order_items": [line("o1", 1, "p1", 5), line("o2", 1, "p1", 7)],
+        "customer_updates": [dict(customer_id="c2", customer_unique_id="u2", customer_city="city", customer_state="ST",
+                                  seq=1, effective_date=D(2024, 2, 1))]})
+    assert [(r.order_id, r.price) for r in jobs.stream_order_ingest(spark, source).collect()] == [("o1", money(5))]
+    assert sorted_rows(jobs.stream_monthly_sales(spark, source)) == sorted_rows(jobs.monthly_sales_by_region(spark, source)) != []
+    assert {r.customer_id for r in jobs.stream_customer_changes(spark, source).collect()} == {"c1", "c2"}
+
+
+def test_ingest_without_a_loaded_line_is_empty(spark):
+    assert jobs.stream_order_ingest(spark, write_source(spark, {"order_items": [line("o1", 1, "p1", 5)]})).count() == 0
+
+
 def test_jobs_continue_from_a_fixed_store(spark):
     source = data_dir("odd")
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
