@@ -7,6 +7,7 @@ from bazaar.operators import quality as q
 from bazaar.operators.cleanse import clean_products, exact_median
 from bazaar.plans import profiling
 from bazaar.sources.raw import RawTables
+from tests.builder import line, order, product, write_source
 from tests.oracle import data_dir
 
 
@@ -60,3 +61,15 @@ def test_validation_finds_every_kind_of_defect(spark):
     for expected in [("order_items", "negative"), ("order_items", "orphan"), ("shop_orders", "repeat"),
                      ("shipments", "orphan"), ("shop_orders", "orphan")]:
         assert expected in rules
+
+
+def test_rows_are_judged_once_and_keep_their_copies(spark):
+    lines = [line("o1", 1, "p1", 5), line("o1", 1, "p1", 5), line("o1", 1, "p1", 5), line("lost", 1, "p1", -1),
+             line("lost", 1, "p1", -1), line("o1", 2, "p1", 5)]
+    folder = write_source(spark, {"order_items": lines, "shop_orders": [order("o1", "c1")], "products": [product("p1")],
+                                  "sellers": [dict(seller_id="s1")]})
+    judged = profiling.annotate_rules(RawTables(spark, folder), "order_items")
+    assert sorted((r.order_id, r.order_item_id, r.rules) for r in judged.collect()) == [
+        ("lost", 1, ["negative", "orphan"]), ("lost", 1, ["negative", "orphan", "repeat"]),
+        ("o1", 1, []), ("o1", 1, ["repeat"]), ("o1", 1, ["repeat"]), ("o1", 2, [])]
+    assert "Exchange" not in judged._jdf.queryExecution().toString()  # each use only reads the stored rows
