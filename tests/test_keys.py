@@ -88,3 +88,13 @@ def test_keys_do_not_depend_on_partitioning_randomised(spark):
         assert sorted(one.values()) == list(range(1, len(ids) + 1))
 
     check()
+
+
+def test_rows_are_shuffled_once_to_be_numbered(spark):
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("nid"), (F.col("id") % 7).alias("v"))
+    keyed = assign_keys(rows.groupBy("nid").agg(F.first("v").alias("v")), ["nid"], "k")
+    assert sorted(r.k for r in keyed.collect()) == list(range(1, 2001))
+    final = keyed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange [nid" in final
+    # Without the key nothing is numbered.
+    assert "Window" not in keyed.drop("k")._jdf.queryExecution().optimizedPlan().toString()
