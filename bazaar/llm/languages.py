@@ -89,7 +89,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 2.
     """Fit on four fifths of the rows and calibrate on the rest; with fewer than five rows, on these.
 
     The temperature is the one with the best likelihood.  Texts are rejected if a larger share of
-    their subwords is unfamiliar than in ``kept_share`` of the rows held back.
+    their subwords is unfamiliar than in ``kept_share`` of the rows held back, with a margin that shrinks as these grow.
     """
     languages = tuple(sorted(set(labels)))
     truth = np.array([languages.index(label) for label in labels])
@@ -131,6 +131,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 2.
     temperature = min((2.0 ** (power / 4) for power in range(-20, 13)),
                       key=lambda t: -np.log(softmax(raw / t)[rows, truth[held]] + 1e-12).sum())
     most = float(np.quantile([unfamiliar for _, unfamiliar in found], kept_share))
+    most += (1 - most) * min(1.0, 3 / len(held))  # few rows don't show how unfamiliar a text can be
     return LanguageModel(languages, model.scores, model.bias, familiar, temperature, most)
 
 
