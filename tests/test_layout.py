@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from bazaar import jobs
+from bazaar.plans import warehouse
 from bazaar.plans.warehouse import LOOKUP_KEYS
 from bazaar.settings import new_work_dir
 from bazaar.sources.layout import look_up, write_by_keys
@@ -22,6 +23,19 @@ def test_every_foreign_key_of_the_facts(spark):
             assert row.stored_files >= 8 and 1 <= row.touched_files <= row.stored_files / 2, row
 
 
+def test_loaded_orders_are_derived_once(spark, monkeypatch):
+    read, write = {}, warehouse.write_by_keys
+
+    def watched(df, path, keys):
+        read[path.rsplit("/", 1)[-1]] = " ".join(df.inputFiles())
+        return write(df, path, keys)
+
+    monkeypatch.setattr(warehouse, "write_by_keys", watched)
+    jobs.fact_key_lookups(spark, data_dir("sf0.001"))
+    assert set(read) == set(LOOKUP_KEYS)
+    assert [name for name, files in read.items() if "customers.parquet" in files] == ["fact_orders"]
+
+
 def test_a_lookup_returns_whole_rows(spark):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id % 50) AS seller", "CAST(id % 7 AS STRING) AS day")
     keys = ["seller", "day"]
