@@ -11,9 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.plans.conform import Mart, zip_points
+from bazaar.plans.conform import DELIVERED, Mart, zip_points
 from bazaar.plans.dashboard import micros_between
 from bazaar.plans.operations import great_circle_km
+from bazaar.settings import ensure_checkpoint_dir
 from bazaar.sources.store import TableStore
 
 LEARN_BEFORE = _dt.datetime(2024, 3, 1)
@@ -72,18 +73,29 @@ def late_delivery_risk(mart: Mart, model_root: str, learn_before: _dt.datetime =
     arrived, promised = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
     recent = F.col("order_purchase_timestamp") >= F.lit(learn_before)
     # Only orders whose outcome was known by then can teach anything.
-    known = mart.delivered_orders.where(arrived < F.lit(learn_before)).withColumn("late", (arrived > promised).cast("double"))
-    scored = mart.orders.where(recent)
+    taught = (F.col("order_status") == DELIVERED) & (arrived < F.lit(learn_before))
+    orders = mart.orders.where(recent | taught).withColumns({
+        "recent": F.coalesce(recent, F.lit(False)), "late": F.when(taught, (arrived > promised).cast("double")),
+        "taught": F.coalesce(taught, F.lit(False))})
+    # Stored, since counting, fitting and scoring all read them: lines and places are joined to the orders once.
+    ensure_checkpoint_dir(mart.spark)
+    features = purchase_features(mart, orders).select("order_id", "recent", "taught", "late", *FEATURES).checkpoint()
+    known, scored = features.where("taught"), features.where("recent")
     seen = known.agg(F.count("*").alias("orders"), F.coalesce(F.sum("late"), F.lit(0.0)).alias("late")).first()
     if seen["late"] in (0, seen["orders"]):
         share = (seen["late"] + 1) / (seen["orders"] + 2)
         return scored.select("order_id", F.lit(share).alias("late_probability"))
     path = f"{model_root}/model-{TableStore.new_version()}"
-    fit_late_model(purchase_features(mart, known)).save(path)
-    return score_orders(mart, scored, path)
+    fit_late_model(known).save(path)
+    return rate(scored, path)
+
+
+def rate(features: DataFrame, model_path: str) -> DataFrame:
+    """(order_id, late_probability) of orders with their purchase features, by a stored model."""
+    rated = PipelineModel.load(model_path).transform(features)
+    return rated.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
 
 
 def score_orders(mart: Mart, orders: DataFrame, model_path: str) -> DataFrame:
     """(order_id, late_probability) by a stored model."""
-    rated = PipelineModel.load(model_path).transform(purchase_features(mart, orders))
-    return rated.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
+    return rate(purchase_features(mart, orders), model_path)

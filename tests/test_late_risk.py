@@ -39,3 +39,16 @@ def test_one_outcome_gives_its_smoothed_share(spark, tmp_path):
     source = write_source(spark, {"shop_orders": rows, "customers": [customer("c")]})
     risk = late_risk.late_delivery_risk(Mart(RawTables(spark, source)), str(tmp_path)).collect()
     assert [tuple(r) for r in risk] == [("new", 1 / 3)]
+
+
+def test_lines_and_places_are_joined_to_the_orders_once(spark, tmp_path, monkeypatch):
+    joined, features = [], late_risk.purchase_features
+    monkeypatch.setattr(late_risk, "purchase_features", lambda mart, orders: joined.append(orders) or features(mart, orders))
+    past = [order(f"p{i}", "c", bought=T(2024, 1, 1), delivered=T(2024, 1, 15), estimate=T(2024, 1, 5 + i)) for i in range(20)]
+    # Delivered after the day up to which outcomes are known: scored if bought since, and never learned from.
+    across = order("across", "c", bought=T(2024, 2, 20), delivered=T(2024, 3, 9), estimate=T(2024, 3, 1))
+    source = write_source(spark, {"shop_orders": [*past, across, order("new", "c", "created", T(2024, 4, 1))],
+                                  "customers": [customer("c")]})
+    risk = late_risk.late_delivery_risk(Mart(RawTables(spark, source)), str(tmp_path)).collect()
+    assert [row.order_id for row in risk] == ["new"] and len(joined) == 1
+    assert {row.order_id for row in joined[0].collect()} == {f"p{i}" for i in range(20)} | {"new"}
