@@ -46,11 +46,12 @@ def upsert(spark: SparkSession, stored: list[str], rows: DataFrame, natural: Seq
     columns = old.columns
     compared = [name for name in columns if name != key]
     plain = [name for name in compared if name not in surrogates]
-    known = old.select(*natural, key, row_digest(compared).alias("_all"), row_digest(plain).alias("_plain"),
+    known = old.select(*natural, key, row_digest(compared).alias("_all"),
+                       *([] if plain == compared else [row_digest(plain).alias("_plain")]),
                        F.col("_metadata.file_name").alias("_file"))
     changes = (rows.select(*compared).join(known, list(natural), "left")
                .where(F.col("_file").isNull() | (F.col("_all") != row_digest(compared)))
-               .withColumn("_updated", F.col("_file").isNotNull() & (F.col("_plain") != row_digest(plain)))
+               .withColumn("_updated", F.col("_file").isNotNull() & (F.col("_all" if plain == compared else "_plain") != row_digest(plain)))
                .drop("_all", "_plain").checkpoint())
     count = changes.agg(F.count_if(F.col("_file").isNull()).alias("added"), F.count_if("_updated").alias("updated")).first()
     # Names of files, not rows.

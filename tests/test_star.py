@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar import jobs
-from bazaar.plans import dimensions, history, warehouse
+from bazaar.plans import dimensions, facts, history, warehouse
+from bazaar.plans.conform import LoadingMart
 from bazaar.sources.store import TableStore
 from tests.builder import customer, line, order, product, write_source
 from tests.oracle import data_dir
@@ -228,3 +229,21 @@ def test_backup_keeps_the_rows_it_copied(spark):
     store.append("numbers", lambda published: spark.range(3, 5))
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
     assert sorted(r.id for r in store.read("numbers").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_loads_shuffle_each_fact_row_once(spark):
+    seller = dict(seller_id="s1", seller_zip_code_prefix="01001", seller_city="city", seller_state="ST")
+    lines = [line("o1", 1, "p1", 5), line("o1", 2, "p1", 6), line("o1", 2, "p1", 6), line("o1", 3, "gone", 7),
+             line("gone", 1, "p1", 8), line("o2", 1, "p1", 9)]
+    raw = jobs.mart(spark, write_source(spark, {
+        "customers": [customer("c1")], "products": [product("p1")], "sellers": [seller],
+        "shop_orders": [order("o1", "c1"), order("o1", "c1"), order("o2", "gone")], "order_items": lines})).raw
+    stored = facts.fact_orders(LoadingMart(raw))
+    assert [r.order_id for r in stored.collect()] == ["o1"]
+    for numbered in (True, False):
+        items = facts.fact_order_items(LoadingMart(raw, numbered, stored))
+        items = items if numbered else items.drop("order_item_key")
+        assert sorted((r.order_id, r.order_item_id, int(r.price)) for r in items.collect()) == [("o1", 1, 5), ("o1", 2, 6)]
+        final = items._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        shuffles = [at for at in final.splitlines() if " Exchange hashpartitioning" in at and "ReusedExchange" not in at]
+        assert len(shuffles) == 1
